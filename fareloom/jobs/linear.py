@@ -45,10 +45,14 @@ def line_moments(points: DataFrame) -> Moments | None:
     return moments(points.where(is_finite("x", "y")), ["x", "y"])
 
 
-def load_line(spark: SparkSession, location: str) -> LinearModel | None:
-    """The line that ``fit_line`` left at ``location``; None if it had nothing to fit."""
-    line = Store(spark, location).read("line").first()
-    return LinearModel(np.array([line.weight]), line.bias) if line else None
+def score_points(spark: SparkSession, points: str, model: str) -> DataFrame:
+    """Predict every point with the line kept at ``model``.
+
+    The prediction is null where ``x`` isn't finite, and everywhere if there was nothing to fit.
+    """
+    line = Store(spark, model).read("line").first()
+    prediction = LinearModel(np.array([line.weight]), line.bias).predict("x") if line else F.lit(None)
+    return read_input(spark, points, "points").withColumn("prediction", prediction.cast("double"))
 
 
 def fit_baseline(spark: SparkSession, trips: str, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -63,11 +67,6 @@ def fit_baseline(spark: SparkSession, trips: str, output: str, seed: int = DEFAU
     schema = "feature string, level string, coefficient double"
     coefficients = local_table(spark, model.coefficients() if model else [], schema)
     store = Store(spark, output)
-    store.commit(
-        {
-            "coefficients": Replace(coefficients),
-            "predictions": Replace(scored),
-            "metrics": Replace(fit_by(scored.where(F.col("prediction").isNotNull()), "split")),
-        }
-    )
+    store.commit({"coefficients": Replace(coefficients), "predictions": Replace(scored)})
+    store.commit({"metrics": Replace(fit_by(store.read("predictions").dropna(), "split"))})
     return store.read("predictions")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.models.scoring import SignatureError, score, score_with_each
+from fareloom.models.scoring import check_columns, score, score_with_each
 from fareloom.operators.keyed import broadcast_if_small
 from fareloom.operators.trips import with_features
 from fareloom.registry.aliases import CHAMPION, current_aliases, with_run
@@ -48,7 +48,5 @@ def score_by_alias(spark: SparkSession, trips: str, registry: str, output: str,
 
 def _read_features(spark: SparkSession, trips: str) -> DataFrame:
     rows = read_input(spark, trips, "trips")
-    missing = [name for name in ("trip_id", "pickup_datetime", *COORDINATES) if name not in rows.columns]
-    if missing:
-        raise SignatureError(f"the trips lack the columns {missing}")
+    check_columns(rows, present=["trip_id"], numeric=COORDINATES, times=["pickup_datetime"])
     return with_features(spread(rows, "trip_id"))
