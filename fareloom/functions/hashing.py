@@ -27,11 +27,6 @@ def seeded_hash(seed: int, *keys: Column | str) -> Column:
     return F.xxhash64(F.lit(seed), *keys)
 
 
-def seeded_uniform(seed: int, *keys: Column | str) -> Column:
-    """A draw from 0 up to, but not including, 1."""
-    return F.shiftrightunsigned(seeded_hash(seed, *keys), 11) / float(2**53)
-
-
 def seeded_integer(seed: int, key: Column | str, lowest: int, highest: int) -> Column:
     """A draw from ``lowest`` to ``highest``, both included."""
     return (F.pmod(seeded_hash(seed, key), F.lit(highest - lowest + 1)) + lowest).cast("int")

@@ -28,6 +28,11 @@ def wall_clock(utc_time: Column | str, zone: str = LOCAL_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)
 
 
+def in_utc(instant: Column | str) -> Column:
+    """A zoned ``timestamp`` as the ``timestamp_ntz`` that UTC clocks show at that instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+
+
 def day_of_week(time: Column | str) -> Column:
     return literal(WEEKDAYS, "array<string>")[F.weekday(time)]
 

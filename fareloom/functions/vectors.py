@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fareloom.functions.hashing import seeded_uniform
+from fareloom.functions.hashing import seeded_hash
 from fareloom.functions.numeric import as_column
 
 UNKNOWN_CODE = -1
@@ -38,13 +38,17 @@ def unpack_features(vector: Column | str, n_codes: int) -> list[Column]:
     ]
 
 
-def dropout(vector: Column | str, key: Column | str, probability: float, seed: int) -> Column:
-    """Zero each element with the given probability, and scale the rest so that the mean stays."""
+def dropout(vector: Column | str, width: int, key: Column | str, probability: float, seed: int) -> Column:
+    """Zero each of ``width`` elements with the given probability, and scale the rest so that the mean stays.
+
+    The elements are spelt out one by one because ``transform`` would run outside generated code.
+    """
     if not 0 <= probability < 1:
         raise ValueError("the dropout probability must be at least 0 and below 1")
-
-    def thinned(element: Column, position: Column) -> Column:
-        kept = seeded_uniform(seed, key, position) >= probability
-        return F.when(kept, element / (1 - probability)).otherwise(0).cast("float")
-
-    return F.transform(vector, thinned)
+    vector, key = as_column(vector), as_column(key)
+    lowest_kept = round((probability - 0.5) * 2**64)
+    elements = [
+        F.when(seeded_hash(seed, key, F.lit(index)) >= lowest_kept, vector[index] / (1 - probability)).otherwise(0)
+        for index in range(width)
+    ]
+    return F.array(*elements).cast("array<float>")

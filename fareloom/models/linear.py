@@ -23,11 +23,8 @@ from fareloom.operators.keyed import fetch_if_small
 from fareloom.schema import DEFAULT_SEED, ColumnRoles
 from fareloom.sources.tables import local_table
 
-# Directions of the correlation matrix that are weaker than this count as linear dependence.
-DEPENDENCE_TOLERANCE = 1e-12
-
-# A standard deviation below this share of the mean is floating-point residue of a constant.
-CONSTANT_TOLERANCE = 1e-13
+# A quantity below this share of the terms that it came from is taken for floating-point residue of zero.
+RESIDUE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -49,6 +46,15 @@ class Moments:
     mean: np.ndarray
     covariance: np.ndarray
 
+    @staticmethod
+    def around(origin: np.ndarray, n: int, sums: Sequence[float], products: Sequence[float]) -> Moments:
+        """From sums of the offsets from ``origin``, and the upper triangle of the sums of their products."""
+        shift, second = np.array(sums) / n, np.zeros((len(origin), len(origin)))
+        second[np.triu_indices(len(origin))] = np.array(products) / n
+        covariance = second + np.triu(second, 1).T - np.outer(shift, shift)
+        varies = np.diag(covariance) > RESIDUE * np.diag(second)
+        return Moments(n, origin + shift, covariance * np.outer(varies, varies))
+
     @staticmethod
     def pooled(parts: Iterable[Moments]) -> Moments:
         """The moments of the union of disjoint sets of rows."""
@@ -75,9 +81,8 @@ class Moments:
         """The coefficient of determination, with the special cases of ``functions.metrics.r2``."""
         if self.n < 2:
             return None
-        negligible = (CONSTANT_TOLERANCE * self.mean[-1]) ** 2
-        if self.covariance[-1, -1] <= negligible:
-            return float(self.loss(model) <= negligible)
+        if self.covariance[-1, -1] == 0:
+            return float(math.sqrt(self.loss(model)) <= RESIDUE * abs(self.mean[-1]))
         return float(1 - self.loss(model) / self.covariance[-1, -1])
 
     def descend(self, rate: float, steps: int) -> list[LinearModel]:
@@ -95,10 +100,10 @@ class Moments:
     def least_squares(self) -> LinearModel:
         """A model with the least loss. Constant and linearly dependent features are allowed."""
         deviation = np.sqrt(np.diag(self.covariance)[:-1])
-        varies = deviation > CONSTANT_TOLERANCE * np.abs(self.mean[:-1])
+        varies = deviation > RESIDUE * np.abs(self.mean[:-1])
         scale = np.divide(1.0, deviation, out=np.zeros_like(deviation), where=varies)
         correlation = self.covariance[:-1, :-1] * np.outer(scale, scale)
-        solution = np.linalg.lstsq(correlation, self.covariance[:-1, -1] * scale, rcond=DEPENDENCE_TOLERANCE)
+        solution = np.linalg.lstsq(correlation, self.covariance[:-1, -1] * scale, rcond=RESIDUE)
         weights = solution[0] * scale
         return LinearModel(weights, float(self.mean[-1] - weights @ self.mean[:-1]))
 
@@ -107,25 +112,30 @@ class Moments:
 
 
 def moments_by(rows: DataFrame, columns: Sequence[str], groups: Sequence[Column | str]) -> dict[tuple, Moments]:
-    """The moments of finite ``columns`` for each of a few groups, from a single aggregation."""
-    pairs = list(combinations_with_replacement(columns, 2))
+    """The moments of finite ``columns`` for each of a few groups, from one aggregation over all rows.
+
+    So many ``covar_pop`` states would overflow Spark's generated code, which plain sums of products don't.
+    Those lose no precision as long as they are taken around a typical row; any typical row will do.
+    """
+    typical = rows.select(*columns).head(31)
+    if not typical:
+        return {}
+    origin = np.median(np.array(typical, float), axis=0)
     keys = [f"group_{index}" for index in range(len(groups))]
-    values = rows.select(*groups, *columns).toDF(*keys, *columns)
-    summary = values.groupBy(*keys).agg(
+    offsets = rows.select(*groups, *[F.col(name) - value for name, value in zip(columns, origin.tolist())])
+    terms = [F.col(name) for name in columns]
+    summary = offsets.toDF(*keys, *columns).groupBy(*keys).agg(
         F.count("*").alias("n"),
-        F.array(*map(F.avg, columns)).alias("mean"),
-        F.array(*[F.var_pop(a) if a == b else F.covar_pop(a, b) for a, b in pairs]).alias("covariance"),
+        F.array(*map(F.sum, terms)).alias("sums"),
+        F.array(*[F.sum(a * b) for a, b in combinations_with_replacement(terms, 2)]).alias("products"),
     )
-    table = fetch_if_small(summary.where(F.col("n") > 0))
+    table = fetch_if_small(summary)
     if table is None:
         raise ValueError("too many groups to fit a linear model over")
-    found = {}
-    for row in table.to_pylist():
-        upper = np.zeros((len(columns), len(columns)))
-        upper[np.triu_indices(len(columns))] = row["covariance"]
-        group = tuple(row[key] for key in keys)
-        found[group] = Moments(row["n"], np.array(row["mean"]), upper + np.triu(upper, 1).T)
-    return found
+    return {
+        tuple(row[key] for key in keys): Moments.around(origin, row["n"], row["sums"], row["products"])
+        for row in table.to_pylist()
+    }
 
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> Moments | None:

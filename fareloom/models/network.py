@@ -69,6 +69,10 @@ class Network:
         """The columns that the network reads, in packing order."""
         return (*self.levels, *self.numerics)
 
+    @property
+    def embedded_width(self) -> int:
+        return sum(self.weights[f"vectors_{feature}"].shape[1] for feature in self.levels)
+
     @property
     def n_parameters(self) -> int:
         return sum(values.size for values in self.weights.values())
@@ -165,26 +169,31 @@ class Network:
     def predict(self, packed: np.ndarray) -> np.ndarray:
         """Predictions for packed feature rows, in double arithmetic, with stored statistics and no dropout."""
         tables = [self.vectors(feature) for feature in self.levels]
+        *hidden, (out_weights, out_bias) = [self._folded(layer) for layer in range(1, self.depth + 2)]
+        gain = self.weights["scale0"] / self.statistics[0].deviation
         padded = np.pad(packed, ((0, -len(packed) % TILE_ROWS), (0, 0)))
         predictions = np.empty(len(padded))
         with np.errstate(over="ignore", invalid="ignore"):
             for start in range(0, len(padded), TILE_ROWS):
-                tile = padded[start : start + TILE_ROWS].astype(float)
-                embedded = [table[codes] for table, codes in zip(tables, tile[:, : len(tables)].T.astype(int))]
-                values = np.hstack([*embedded, self._normalize(0, tile[:, len(tables) :])])
-                for layer in range(1, self.depth + 1):
-                    values = values @ self.weights[f"dense{layer}"]
-                    values += self.weights[f"bias{layer}"]
-                    values = self._normalize(layer, np.maximum(values, 0, out=values))
-                values *= self.weights[f"dense{self.depth + 1}"][:, 0]
+                codes, numerics = np.hsplit(padded[start : start + TILE_ROWS], [len(tables)])
+                embedded = [table[own] for table, own in zip(tables, codes.T.astype(int))]
+                values = np.hstack([*embedded, (numerics - self.statistics[0].mean) * gain + self.weights["shift0"]])
+                for dense, bias in hidden:
+                    values = values @ dense
+                    values += bias
+                    values.clip(0, np.inf, out=values)
+                values *= out_weights.T
                 predictions[start : start + TILE_ROWS] = values.sum(axis=1)
-        return predictions[: len(packed)] + self.weights[f"bias{self.depth + 1}"]
-
-    def _normalize(self, layer: int, values: np.ndarray) -> np.ndarray:
-        values -= self.statistics[layer].mean
-        values *= self.weights[f"scale{layer}"] / self.statistics[layer].deviation
-        values += self.weights[f"shift{layer}"]
-        return values
+        return predictions[: len(packed)] + out_bias
+
+    def _folded(self, layer: int) -> tuple[np.ndarray, np.ndarray]:
+        """A layer's weights and bias, with the normalisation of the hidden layer below it multiplied in."""
+        dense, bias, below = self.weights[f"dense{layer}"], self.weights[f"bias{layer}"], layer - 1
+        if below == 0:
+            return dense, bias
+        gain = self.weights[f"scale{below}"] / self.statistics[below].deviation
+        offset = self.weights[f"shift{below}"] - self.statistics[below].mean * gain
+        return gain[:, None] * dense, bias + offset @ dense
 
 
 def _grouped(entries: Sequence[Mapping], key: str) -> dict:

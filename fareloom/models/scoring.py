@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType, TimestampNTZType
 
 from fareloom.functions.numeric import is_finite, standardized
 from fareloom.functions.vectors import UNKNOWN_CODE, code_among, literal, pack_features
@@ -31,14 +31,13 @@ class SignatureError(ValueError):
     """The input doesn't have the columns or the width that a network was trained on."""
 
 
-def check_columns(rows: DataFrame, network: Network) -> None:
-    """Raise unless ``rows`` have every input of the network, with numbers where it expects numbers."""
-    missing = [name for name in network.inputs if name not in rows.columns]
-    if missing:
-        raise SignatureError(f"the input lacks the columns {missing}")
-    mistyped = [name for name in network.numerics if not isinstance(rows.schema[name].dataType, NumericType)]
-    if mistyped:
-        raise SignatureError(f"the columns {mistyped} must be numeric")
+def check_columns(rows: DataFrame, present: Iterable[str], numeric: Iterable[str], times: Iterable[str] = ()) -> None:
+    """Raise unless ``rows`` have all the columns named, with numbers and times where those are expected."""
+    kinds = {DataType: present, NumericType: numeric, TimestampNTZType: times}
+    found = {field.name: field.dataType for field in rows.schema}
+    misfits = [name for kind, names in kinds.items() for name in names if not isinstance(found.get(name), kind)]
+    if misfits:
+        raise SignatureError(f"the input columns {misfits} are missing or of the wrong type")
 
 
 def codes(network: Network) -> list[Column]:
@@ -129,7 +128,7 @@ def _score_group(rows: DataFrame, networks: Mapping[str, Network], keep: tuple[s
 
 
 def _predict_named(rows: DataFrame, network: Network) -> Column:
-    check_columns(rows, network)
+    check_columns(rows, network.levels, network.numerics)
     return predict_packed(rows.sparkSession, network, F.when(is_complete(network), packed(network)))
 
 

@@ -56,9 +56,9 @@ def beside_labels(predictions: DataFrame, trips: DataFrame) -> DataFrame:
     return paired.select("trip_id", "run_id", "label", "prediction", known.alias("residual"))
 
 
-def finite_quotes(predictions: DataFrame, *keep: str) -> DataFrame:
+def finite_quotes(predictions: DataFrame) -> DataFrame:
     """The finite quotes, each once. Copies of a row collapse before they are shuffled."""
-    return predictions.where(is_finite("prediction")).select("trip_id", "run_id", "prediction", *keep).distinct()
+    return predictions.where(is_finite("prediction")).select("trip_id", "run_id", "prediction").distinct()
 
 
 def paid_fares(trips: DataFrame, *keep: Column | str) -> DataFrame:

@@ -49,10 +49,12 @@ def fetch_if_small(rows: DataFrame) -> pa.Table | None:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows`` computed and marked for broadcast if they measure small, else unchanged, for a shuffle join.
+    """``rows``, computed and marked for broadcast if they measure small, else marked for a shuffle join.
 
-    This is for summaries of large tables, whose size the planner overestimates until the other side
-    of the join has been shuffled already.
+    This is for derived tables, whose size the planner can only guess until the other side of the join has
+    been shuffled already.
     """
     small = fetch_if_small(rows)
-    return rows if small is None else F.broadcast(rows.sparkSession.createDataFrame(small, rows.schema))
+    if small is None:
+        return rows.hint("merge")
+    return F.broadcast(rows.sparkSession.createDataFrame(small, rows.schema))

@@ -44,7 +44,8 @@ def sort_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     """
     in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     places = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
-    return checkpoint(in_order.withColumns(places))
+    sliced = checkpoint(in_order.withColumns(places))
+    return sliced.withMetadata(SLICE, {"count": max(1, sliced.rdd.getNumPartitions())})
 
 
 def scan_groups(rows: DataFrame, keys: Sequence[str], **scans: Scan) -> DataFrame:
@@ -62,7 +63,9 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], **scans: Scan) -> DataFram
     same_slice = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in slice_keys]
     within = Window.partitionBy(*slice_keys).orderBy(POSITION)
     results = {name: scan.result(F.col(f"_{name}"), within) for name, scan in scans.items()}
-    return rows.join(carries, same_slice, "left").withColumns(results).drop(*carries.columns)
+    # Left to itself the window would hash the slices, and put several of one large group into the same task.
+    one_per_task = rows.repartitionById(rows.schema[SLICE].metadata["count"], SLICE)
+    return one_per_task.join(carries, same_slice, "left").withColumns(results).drop(*carries.columns)
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -14,7 +14,7 @@ from fareloom.operators.profile import present_values
 from fareloom.schema import DEFAULT_SEED
 from fareloom.sources.tables import local_table
 
-# 2**14 registers give distinct counts a standard error of 0.8 percent.
+# A sketch of 2**14 hashes counts that many values exactly, and more with a standard error of 0.8 percent.
 DISTINCT_SKETCH_BITS = 14
 
 
@@ -53,7 +53,7 @@ def distinct_profile(rows: DataFrame) -> DataFrame:
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("non_missing"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)).alias("n_distinct"),
+            F.theta_sketch_estimate(F.theta_sketch_agg(hashed, DISTINCT_SKETCH_BITS)).alias("n_distinct"),
         )
 
     lines = F.array(*map(line, rows.columns))

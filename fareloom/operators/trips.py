@@ -1,7 +1,12 @@
-"""Which trips a model can use, and the features that it sees of them."""
+"""Which trips a model can use, and the features that it sees of them.
+
+The larger expressions are cached, since building one takes hundreds of calls to the JVM.
+"""
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +23,7 @@ SERVICE_LONGITUDES = (-75, -72)
 MIN_DISTANCE_SPREAD_KM = 0.001
 
 
+@cache
 def distance() -> Column:
     return haversine_km("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude")
 
@@ -43,6 +49,7 @@ def with_features(trips: DataFrame) -> DataFrame:
     return with_calendar(trips.withColumn("distance", distance()))
 
 
+@cache
 def is_scorable() -> Column:
     """Whether a trip has everything that a prediction needs. The fare doesn't matter."""
     present = F.col("pickup_datetime").isNotNull() & F.col("passenger_count").isNotNull()
@@ -72,10 +79,12 @@ def fare_lines(trips: DataFrame, *groups: Column | str) -> DataFrame:
     )
 
 
+@cache
 def _is_complete() -> Column:
     return F.col("trip_id").isNotNull() & is_scorable() & is_finite("fare_amount")
 
 
+@cache
 def _in_service_area() -> Column:
     return (
         F.col("pickup_latitude").between(*SERVICE_LATITUDES)

@@ -60,8 +60,10 @@ def embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's embedding beside a copy with half its values zeroed, repeatably, and the rest doubled."""
-    dropped = dropout("embedded", "trip_id", Settings().dropout, DEFAULT_SEED)
-    return embedding_lookup(spark, data_dir).select("trip_id", "embedded", dropped.alias("dropped"))
+    network = _default_network(spark, data_dir)
+    trips = with_features(read_table(spark, data_dir, "trips"))
+    dropped = dropout("embedded", network.embedded_width, "trip_id", Settings().dropout, DEFAULT_SEED)
+    return trips.select("trip_id", scoring.embedded(network).alias("embedded")).withColumn("dropped", dropped)
 
 
 def model_input(spark: SparkSession, data_dir: str) -> DataFrame:

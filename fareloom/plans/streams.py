@@ -12,7 +12,7 @@ from fareloom.registry.saved_models import UnknownModelError
 from fareloom.session import scratch_folder
 from fareloom.sources.store import Store
 from fareloom.sources.tables import read_table
-from fareloom.streaming import ingest, learning, registry, trips
+from fareloom.streaming import errors, ingest, learning, registry, trips
 from fareloom.streaming.replay import as_arrivals, deliver_groups
 
 
@@ -52,7 +52,7 @@ def stream_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's daily error, from a stream of quotes matched with a stream of paid fares."""
     (paid, quoted), pace = as_arrivals(*tables(spark, data_dir, "trips", "predictions"))
     output = scratch_folder(spark, "stream")
-    trips.track_prediction_errors(spark, paid, quoted, output, pace).awaitTermination()
+    errors.track_prediction_errors(spark, paid, quoted, output, pace).awaitTermination()
     return Store(spark, output).read("daily_errors").drop(*SUMS)
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.models.network import Network
-from fareloom.operators.keyed import broadcast_if_small
 from fareloom.operators.trips import is_scorable, with_calendar
 from fareloom.schema import FARE_ROLES, TABLE_SCHEMAS
+from fareloom.session import checkpoint
 from fareloom.sources.store import Append, Change
 from fareloom.sources.tables import local_table
 
@@ -92,7 +92,7 @@ def trip_coverage(saved_models: DataFrame, trips: DataFrame) -> DataFrame:
     """
     features = FARE_ROLES.categorical
     levels = [F.when(is_scorable(), F.col(name)).cast("string").alias(name) for name in features]
-    combinations = broadcast_if_small(with_calendar(trips).groupBy(*levels).count())
+    combinations = checkpoint(with_calendar(trips).groupBy(*levels).count())
     n_scorable, n_trips = combinations.agg(
         F.zeroifnull(F.sum(F.when(F.col("hour").isNotNull(), F.col("count")))), F.zeroifnull(F.sum("count"))
     ).first()

@@ -15,13 +15,19 @@ from fareloom.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Training runs many short tasks. Over TCP, each of them may wait 40 ms for a delayed acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
+}
+
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Anything not given here comes from the cluster's own configuration."""
-    builder = SparkSession.builder.appName("fareloom").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("fareloom").config(map=SESSION_SETTINGS)
     if master:
         builder = builder.master(master)
     return builder.config(map=settings or {}).getOrCreate()

@@ -118,9 +118,10 @@ class Store:
         manifest["marks"].update(marks or {})
         self._publish(manifest)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table as one folder, after many appends or upserts."""
+    def compact(self, name: str) -> str:
+        """Rewrite a table as one folder, and return that folder."""
         self.commit({name: Replace(self.read(name).hint("rebalance"))})
+        return self._uri(*self._entry(name)["parts"])
 
     def _entry(self, name: str) -> dict:
         if name in self._manifest["tables"]:

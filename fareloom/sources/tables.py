@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fareloom.functions.times import in_utc
 from fareloom.schema import TABLE_SCHEMAS
 from fareloom.sources.store import Store
 
@@ -23,9 +24,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_input(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read a job's input: the table ``name`` if another job wrote ``location``, else Parquet files there."""
+    """Read a job's input: the table ``name`` if ``location`` is a store that has it, else Parquet files there.
+
+    Times that were written with a zone are turned into UTC times without one, like all others.
+    """
     store = Store(spark, location)
-    return store.read(name) if store.version else spark.read.parquet(str(location))
+    rows = store.read(name) if store.has(name) else spark.read.parquet(str(location))
+    zoned = [column for column, data_type in rows.dtypes if data_type == "timestamp"]
+    return rows.withColumns({column: in_utc(column) for column in zoned})
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareloom.jobs.ingest import parsed_files
@@ -27,11 +28,10 @@ def ingest_arriving_files(spark: SparkSession, source: str, output: str, pace: P
     def upsert(batch: Batch) -> None:
         lines = batch.rows if is_line_table(source) else number_lines(batch.rows)
         with parsed_files(lines) as (good, reports):
-            delivered = newest_deliveries(good)
+            rivals = good.withColumn("deliveries", F.lit(1))
             if batch.store.has("trips"):
-                rivals = batch.store.read("trips").join(delivered, "trip_id", "left_semi")
-                delivered = newest_deliveries(delivered.unionByName(rivals))
+                rivals = rivals.unionByName(batch.stored_for("trips", good, "trip_id"))
             appended = {name: Append(rows) for name, rows in reports.items()}
-            batch.commit({"trips": Upsert(delivered, ["trip_id"]), **appended})
+            batch.commit({"trips": Upsert(newest_deliveries(rivals), ["trip_id"]), **appended})
 
     return start_stream(arrivals, output, "trips", upsert, pace)

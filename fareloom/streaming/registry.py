@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareloom.registry.aliases import ALIAS_KEY, current_aliases, with_run
 from fareloom.sources.store import Store, Upsert
-from fareloom.streaming.runner import Batch, Pace, keep_upserted, read_stream, start_stream
+from fareloom.streaming.runner import Batch, Pace, keep_upserted, read_stream, start_stream, state_on_disk
 
 
 def track_run_metrics(spark: SparkSession, run_metrics: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -20,7 +20,8 @@ def track_run_metrics(spark: SparkSession, run_metrics: str, output: str, pace:
         F.max("seq").alias("seq"),
         F.count("*").alias("n_writes"),
     )
-    return keep_upserted(current, output, "current_metrics", ["run_id", "key"], pace)
+    with state_on_disk(spark):
+        return keep_upserted(current, output, "current_metrics", ["run_id", "key"], pace)
 
 
 def track_aliases(
@@ -33,4 +34,5 @@ def track_aliases(
         model_versions = Store(batch.rows.sparkSession, registry).read("model_versions")
         batch.commit({"current_aliases": Upsert(with_run(batch.rows, model_versions), ALIAS_KEY)})
 
-    return start_stream(aliases, output, "current_aliases", upsert, pace, mode="update")
+    with state_on_disk(spark):
+        return start_stream(aliases, output, "current_aliases", upsert, pace, mode="update")

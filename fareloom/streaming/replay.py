@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +16,13 @@ from fareloom.streaming.runner import Pace
 REPLAY_BATCHES = 3
 
 
-def as_arrivals(*tables: DataFrame, batches: int = REPLAY_BATCHES) -> tuple[list[str], Pace]:
-    """Lay tables out as folders of files, and give the pace at which they arrive in about ``batches`` batches."""
-    spark = tables[0].sparkSession
-    files_per_batch = max(1, *(table.rdd.getNumPartitions() for table in tables))
-    folders = [scratch_folder(spark, "arrivals") for _ in tables]
-    for table, folder in zip(tables, folders):
-        table.repartition(batches * files_per_batch).write.parquet(folder)
-    return folders, Pace(files_per_batch)
+def as_arrivals(*scans: DataFrame, batches: int = REPLAY_BATCHES) -> tuple[list[str], Pace]:
+    """For tables as read from Parquet: folders to stream them from, and the pace that makes ``batches`` batches.
+
+    A table that is one folder of enough files is streamed in place. Any other is first cut into files.
+    """
+    folders, counts = zip(*(_as_files(scan, batches) for scan in scans))
+    return list(folders), Pace(max(1, math.ceil(max(counts) / batches)))
 
 
 def deliver_groups(table: DataFrame, key: str, inbox: str, batches: int = REPLAY_BATCHES) -> Iterator[None]:
@@ -39,3 +40,13 @@ def deliver_groups(table: DataFrame, key: str, inbox: str, batches: int = REPLAY
         if delivery.exists():
             delivery.rename(Location(spark, inbox) / f"delivery-{number}")
             yield
+
+
+def _as_files(scan: DataFrame, batches: int) -> tuple[str, int]:
+    spark, files = scan.sparkSession, scan.inputFiles()
+    parents = {unquote(file.rpartition("/")[0]) for file in files}
+    if len(files) >= batches and len(parents) == 1:
+        return parents.pop(), len(files)
+    folder, n_files = scratch_folder(spark, "arrivals"), batches * max(1, scan.rdd.getNumPartitions())
+    scan.write.option("maxRecordsPerFile", math.ceil(scan.count() / n_files)).parquet(folder)
+    return folder, len(spark.read.schema(scan.schema).parquet(folder).inputFiles())

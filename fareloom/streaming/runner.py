@@ -7,17 +7,18 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from fareloom.schema import TABLE_SCHEMAS
 from fareloom.sources.store import Change, Store, Upsert
 
-# Rows may be late by any margin, so no watermark bounds the state. It is kept on disk, not in the heap.
-STATE_ON_DISK = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -40,6 +41,12 @@ class Batch:
     store: Store
     stream_name: str
 
+    def stored_for(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """The stored rows whose ``key`` occurs in ``rows``. Files outside the range of these keys are skipped."""
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        nearby = self.store.read(table).where(F.col(key).between(F.lit(low), F.lit(high)))
+        return nearby.join(rows.select(key).distinct(), key, "left_semi")
+
     def commit(self, changes: dict[str, Change]) -> None:
         """Apply the batch. Its number goes into the same commit, so that it can't be applied again."""
         self.store.commit(changes, marks={self.stream_name: self.number})
@@ -73,8 +80,7 @@ def start_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(on_batch)
-    with _unless_configured(stream.sparkSession, STATE_ON_DISK):
-        return writer.option("checkpointLocation", f"{output}/_streams/{name}").start()
+    return writer.option("checkpointLocation", f"{output}/_streams/{name}").start()
 
 
 def keep_upserted(aggregate: DataFrame, output: str, table: str, keys: list[str], pace: Pace) -> StreamingQuery:
@@ -87,11 +93,15 @@ def keep_upserted(aggregate: DataFrame, output: str, table: str, keys: list[str]
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream keeps its own copy of them once started."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, unless the session says otherwise.
+
+    Rows may be late by any margin, so no watermark bounds the state. Where it grows with the input, it
+    mustn't live in the executors' heap.
+    """
+    open_keys = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
     for key in open_keys:
-        spark.conf.set(key, settings[key])
+        spark.conf.set(key, _STATE_ON_DISK[key])
     try:
         yield
     finally:

@@ -9,11 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from fareloom.functions.numeric import finite_or_null
 from fareloom.functions.times import start_of_hour
 from fareloom.models.scoring import score
-from fareloom.operators.errors import finite_quotes, paid_fares, residual_sums, summary_from_sums
 from fareloom.operators.trips import fare_lines, usable_features, with_features
 from fareloom.registry.saved_models import load_network
-from fareloom.session import checkpoint
-from fareloom.sources.store import Append, Replace, Store, Upsert
+from fareloom.sources.store import Append, Replace, Store
 from fareloom.streaming.runner import Batch, Pace, keep_upserted, read_stream, start_stream
 
 
@@ -53,26 +51,3 @@ def track_fare_lines(spark: SparkSession, trips: str, output: str, pace: Pace =
         batch.commit({"fare_lines": Replace(batch.rows)})
 
     return start_stream(lines, output, "fare_lines", publish, pace, mode="complete")
-
-
-def track_prediction_errors(
-    spark: SparkSession, trips: str, predictions: str, output: str, pace: Pace = Pace()
-) -> StreamingQuery:
-    """Match arriving quotes with arriving fares, and keep each run's error per day in ``daily_errors``.
-
-    Either half of a match may come first, by any margin, and a repeated quote counts once. Spark can't
-    aggregate behind such a join, so each batch's sums are added to those in the stored table.
-    """
-    keys = ["run_id", "day"]
-    quotes = finite_quotes(read_stream(spark, predictions, "predictions", pace), "scored_at")
-    pairs = quotes.join(paid_fares(read_stream(spark, trips, "trips", pace)), "trip_id")
-
-    def add_up(batch: Batch) -> None:
-        sums = checkpoint(batch.rows.groupBy(*keys).agg(*residual_sums()))
-        if batch.store.has("daily_errors"):
-            earlier = batch.store.read("daily_errors").join(sums, keys, "left_semi")
-            sums = sums.unionByName(earlier.select(*sums.columns))
-        batch.commit({"daily_errors": Upsert(summary_from_sums(sums, keys), keys)})
-
-    dated = pairs.withColumn("day", F.col("scored_at").cast("date"))
-    return start_stream(dated, output, "daily_errors", add_up, pace)
