@@ -5,6 +5,7 @@ They are dense in ties, nulls, NaN, infinities, repeated rows, dangling links an
 
 import itertools
 from datetime import datetime, timedelta
+from pathlib import Path
 from random import Random
 
 from fareloom.functions.times import WEEKDAYS
@@ -27,7 +28,7 @@ ODD_FIELDS = {
         *("2024-01-01 00:00:00 EST", "2024-01-01 00:00:00 utc", "0000-01-01 00:00:00", "1500-06-01 12:00:00"),
     ],
     2: ["", "-0", "5", "5.", ".5", "1e3", "NaN", "Infinity", "5d", '"', '""5""', '"5', "5 ", "9" * 400, '"1,5"'],
-    7: ["", "2147483647", "2147483648", "-2147483648", "1.0", "1\r", "1\n", "1 ", "-"],
+    7: ["", "2147483647", "2147483648", "-2147483648", "1.0", "1\r", "1\n", "1\u2028", "-"],
 }
 
 
@@ -65,6 +66,11 @@ def csv_line(row: tuple) -> str:
     return ",".join("" if value is None else str(value) for value in row)
 
 
+def write_csv(path: Path, trips: list[tuple]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join([HEADER, *map(csv_line, trips)]) + "\n")
+
+
 def saved_model(run_id: str, layers: tuple[int, ...], random: Random, hours=range(24), weekdays=WEEKDAYS) -> tuple:
     """A row of ``saved_models`` with random weights."""
 

@@ -50,6 +50,11 @@ def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **tables)
 
 
+@pytest.fixture(params=["medium_data", "awkward_data"])
+def any_data(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def like_a_cluster(spark: SparkSession) -> Iterator[None]:
     """Treat small tables as large ones: shuffle every join, and leave groups cut over many partitions."""

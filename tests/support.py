@@ -1,10 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.schema import TABLE_SCHEMAS, TRIP_COLUMNS
+from fareloom.sources.store import Store
 
 NAN, INF = math.nan, math.inf
 
@@ -106,6 +109,26 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_commit(number: int, touching: str | None = None, after: bool = False) -> Iterator[None]:
+    """Stop a job at its n-th commit, once the files are written: just before they become visible, or just after."""
+    publish, commits = Store._publish, itertools.count(1)
+
+    def interrupted(store: Store, manifest: dict) -> None:
+        due = (touching is None or touching in manifest["tables"]) and next(commits) == number
+        if after or not due:
+            publish(store, manifest)
+        if due:
+            raise Stopped
+
+    with patch.object(Store, "_publish", interrupted):
+        yield
+
+
 def _sort_key(values: Iterable) -> list[tuple]:
     """Exact columns first, so that rounding in the others can't reorder rows."""
     ordered = sorted(values, key=lambda value: value is None or isinstance(value, float | list))
