@@ -12,6 +12,7 @@ from typing import get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.jobs import adapt, evaluate, explore, ingest, linear, prepare, release, score, tables, train
+from fareloom.plans.catalog import run_query
 from fareloom.session import create_session
 from fareloom.streaming import errors, learning, registry, trips
 from fareloom.streaming.ingest import ingest_arriving_files
@@ -53,6 +54,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-metrics": registry.track_run_metrics,
     "stream-aliases": registry.track_aliases,
     "stream-learn": learning.update_champion,
+    "query": run_query,
     "show": tables.show_table,
     "export": tables.export_table,
     "compact": tables.compact_table,

@@ -1,25 +1,22 @@
 """Every query that has a statement in DuckDB SQL returns exactly what that statement returns."""
 
 import importlib
-import pkgutil
+import importlib.util
 
 import pytest
 
-from fareloom import plans
+from fareloom.plans import catalog
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def stated_queries() -> list:
-    """Each query of a ``plans`` module, with the constant of the same name in the ``_sql`` module beside it."""
-    names = {module.name for module in pkgutil.iter_modules(plans.__path__)}
+    """Each query with the constant of the same name in the ``_sql`` module beside it, if there is one."""
     cases = []
-    for name in sorted(name for name in names if f"{name}_sql" in names):
-        queries, statements = (importlib.import_module(f"{plans.__name__}.{each}") for each in (name, f"{name}_sql"))
-        cases += [
-            pytest.param(query, getattr(statements, query_name.upper()), id=query_name)
-            for query_name, query in vars(queries).items()
-            if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, query_name.upper())
-        ]
+    for name, query in catalog.queries().items():
+        module = f"{query.__module__}_sql"
+        statements = vars(importlib.import_module(module)) if importlib.util.find_spec(module) else {}
+        if name.upper() in statements:
+            cases.append(pytest.param(query, statements[name.upper()], id=name))
     return cases
 
 
