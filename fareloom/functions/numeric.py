@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import and_
 
 from pyspark.sql import Column
@@ -14,16 +14,12 @@ VARIANCE_EPSILON = 1e-5
 
 
 def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+    return _named(value) if isinstance(value, str) else value
 
 
 def is_finite(*values: Column | str) -> Column:
-    """True when none of the values is null, NaN or infinite; never null.
-
-    Written as plain comparisons, which Parquet scans can take over. Spark sorts NaN above infinity.
-    """
-    columns = map(as_column, values)
-    return reduce(and_, (value.isNotNull() & (value > -math.inf) & (value < math.inf) for value in columns))
+    """True when none of the values is null, NaN or infinite; never null."""
+    return reduce(and_, (_named_is_finite(each) if isinstance(each, str) else _is_finite(each) for each in values))
 
 
 def finite_or_null(value: Column | str) -> Column:
@@ -37,3 +33,17 @@ def finite_log(value: Column | str) -> Column:
 
 def standardized(value: Column | str, mean: float, variance: float) -> Column:
     return (as_column(value).cast("double") - mean) / math.sqrt(variance + VARIANCE_EPSILON)
+
+
+def _is_finite(value: Column) -> Column:
+    """As plain comparisons, which Parquet scans can take over. Spark sorts NaN above infinity."""
+    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
+
+
+# Every operator on a column is a dozen calls to the JVM, so the commonest expressions are built only once.
+_named = lru_cache(F.col)
+
+
+@lru_cache
+def _named_is_finite(name: str) -> Column:
+    return _is_finite(_named(name))

@@ -17,6 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of each column operator more than doubles the time taken to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Training runs many short tasks. Over TCP, each of them may wait 40 ms for a delayed acknowledgement.
     "spark.python.unix.domain.socket.enabled": "true",
 }

@@ -10,7 +10,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        raw = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        raw = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = raw.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(raw)
         self.uri: str = self._path.toString()

@@ -158,8 +158,10 @@ class Store:
             return self.spark.read.parquet(*map(self._uri, parts))
         columns = StructType.fromDDL(schema)
         rows = self.spark.read.schema(columns).parquet(*map(self._uri, parts))
-        # Spark lists partition columns last.
-        return rows.select(*columns.names) if parts else rows.limit(0)
+        if rows.columns != columns.names:
+            # Spark lists partition columns last.
+            rows = rows.select(*columns.names)
+        return rows if parts else rows.limit(0)
 
     def _write(self, name: str, change: Change) -> str:
         part = f"{name}/{uuid.uuid4().hex}"
