@@ -1,4 +1,4 @@
-"""Aggregates that judge predictions or fit a line. All of them combine on the map side."""
+"""Aggregates that measure errors or fit a line. All of them combine on the map side."""
 
 from __future__ import annotations
 

@@ -10,7 +10,6 @@ from fareloom.models.training_set import NoTrainingRowsError, TrainingSet
 from fareloom.operators.trips import usable_features
 from fareloom.registry.saved_models import load_network
 from fareloom.registry.tracking import Run, experiment_of, log_runs, run_id_for
-from fareloom.schema import ColumnRoles
 from fareloom.sources.store import Store
 from fareloom.sources.tables import local_table, read_input
 
@@ -56,8 +55,7 @@ def _adapt(
     parent = load_network(store.read("saved_models"), parent_id)
     training = Training(Settings(epochs, rate, parent.layers, dropout=0.0), parent)
     rows = usable_features(read_input(spark, trips, "trips"))
-    roles = ColumnRoles(tuple(parent.levels), parent.numerics)
-    with TrainingSet(rows, roles, levels=parent.levels, dtype=np.float64) as data:
+    with TrainingSet(rows, parent.roles, parent.levels, dtype=np.float64) as data:
         train_full_batch(data, [training], epochs)
         losses = training.losses + measure(data, [training])
     run_id = run_id_for(parent_id, data.n_rows, data.fingerprint, training.settings)

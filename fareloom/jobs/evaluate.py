@@ -17,7 +17,7 @@ from fareloom.sources.tables import read_input
 def log_evaluations(
     spark: SparkSession, trips: str, predictions: str, registry: str, suffix: str = "-eval"
 ) -> DataFrame:
-    """Judge every run's logged quotes on the train and test sides, and log each evaluation as a new run.
+    """Evaluate every run's logged quotes on the train and test sides, and log each evaluation as a new run.
 
     The new run stands in the same experiment, is named by the old id and ``suffix``, and has the old run's
     epoch count and rate. Runs logged before are left alone. Returns one row per new run and param or metric.

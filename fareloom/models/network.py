@@ -7,13 +7,13 @@ hidden layer is linear, then ReLU, then batch normalisation. A last linear layer
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 
 from fareloom.functions.numeric import VARIANCE_EPSILON
-from fareloom.schema import FARE_ROLES
+from fareloom.schema import FARE_ROLES, ColumnRoles
 
 MAX_EMBEDDING_WIDTH = 50
 
@@ -64,6 +64,11 @@ class Network:
         """The number of units in each hidden layer."""
         return tuple(len(statistics.mean) for statistics in self.statistics[1:])
 
+    @property
+    def roles(self) -> ColumnRoles:
+        """The roles of trip columns when this network is trained further."""
+        return ColumnRoles(tuple(self.levels), self.numerics)
+
     @property
     def inputs(self) -> tuple[str, ...]:
         """The columns that the network reads, in packing order."""
@@ -162,6 +167,14 @@ class Network:
         statistics = tuple(Statistics(*map(_rounded, pair)) for pair in self.statistics)
         return Network(self.levels, self.numerics, weights, statistics)
 
+    def without(self, feature: str) -> Network:
+        """The network blind to one input: it takes every level for unknown, or the numeric for its stored mean."""
+        if feature in self.levels:
+            name, keep = f"vectors_{feature}", False
+        else:
+            name, keep = "scale0", np.arange(len(self.numerics)) != self.numerics.index(feature)
+        return replace(self, weights={**self.weights, name: self.weights[name] * keep})
+
     def vectors(self, feature: str) -> np.ndarray:
         """A feature's vectors by code, followed by the zeros that code -1 stands for."""
         return np.pad(self.weights[f"vectors_{feature}"], ((0, 1), (0, 0)))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ def count_unknown(network: Network) -> Column:
 
 def is_complete(network: Network) -> Column:
     """Whether a row has every input: its categories not null, its numerics finite."""
-    return reduce(lambda so_far, name: so_far & F.col(name).isNotNull(), network.levels, is_finite(*network.numerics))
+    return reduce(and_, map(F.isnotnull, network.levels), is_finite(*network.numerics))
 
 
 def packed(network: Network) -> Column:
@@ -90,9 +91,14 @@ def predict_packed(spark: SparkSession, network: Network, vector: Column | str)
     return predict(vector)
 
 
+def predict_named(rows: DataFrame, network: Network) -> Column:
+    """The prediction from the feature columns of ``rows``; null where one of them is missing or not finite."""
+    check_columns(rows, network.levels, network.numerics)
+    return predict_packed(rows.sparkSession, network, F.when(is_complete(network), packed(network)))
+
+
 def score(rows: DataFrame, network: Network) -> DataFrame:
-    """Add ``prediction`` from named feature columns; null where one of them is missing or not finite."""
-    return rows.withColumn("prediction", _predict_named(rows, network))
+    return rows.withColumn("prediction", predict_named(rows, network))
 
 
 def score_with_each(rows: DataFrame, networks: Iterable[tuple[str, Network]], *keep: str) -> DataFrame:
@@ -119,19 +125,23 @@ def evaluate(
     return fit_by(scored, "run_id", *groups)
 
 
+def input_importance(rows: DataFrame, network: Network) -> DataFrame:
+    """For each input, the ``rmse`` of the network without it and how far that lies above the whole network's."""
+    variants = [("", network), *((feature, network.without(feature)) for feature in network.inputs)]
+    fit = checkpoint(evaluate(rows, variants).withColumnRenamed("run_id", "feature"))
+    whole = fit.where(F.col("feature") == "").select("rmse").scalar()
+    blinded = fit.where(F.col("feature") != "")
+    return blinded.select("feature", "n_trips", "rmse", (F.col("rmse") - whole).alias("rmse_increase"))
+
+
 def _score_group(rows: DataFrame, networks: Mapping[str, Network], keep: tuple[str, ...]) -> DataFrame:
     if not networks:
         nothing = {"run_id": F.lit(None).cast("string"), "prediction": F.lit(None).cast("double")}
         return rows.select(*keep).withColumns(nothing).limit(0)
-    pairs = [part for run_id, each in networks.items() for part in (F.lit(run_id), _predict_named(rows, each))]
+    pairs = [part for run_id, each in networks.items() for part in (F.lit(run_id), predict_named(rows, each))]
     return rows.select(*keep, F.stack(F.lit(len(networks)), *pairs).alias("run_id", "prediction"))
 
 
-def _predict_named(rows: DataFrame, network: Network) -> Column:
-    check_columns(rows, network.levels, network.numerics)
-    return predict_packed(rows.sparkSession, network, F.when(is_complete(network), packed(network)))
-
-
 def _predict_batch(network: Network, vectors: pa.Array) -> pa.Array:
     width = len(network.inputs)
     if set(vectors.value_lengths().drop_null().unique().to_pylist()) - {width}:

@@ -105,6 +105,17 @@ def errors_with_median(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summary.select(*keys, "n_pairs", "n_trips", "mean_residual", "rmse", "median_error")
 
 
+def calibration(pairs: DataFrame, band_width: float) -> DataFrame:
+    """Per run and band of quotes, the mean quote beside the mean fare paid. Bands start at ``lower_edge``."""
+    quote = F.col("prediction")
+    return pairs.groupBy("run_id", (F.floor(quote / band_width) * band_width).alias("lower_edge")).agg(
+        F.count("*").alias("n_pairs"),
+        F.avg(quote).alias("mean_prediction"),
+        F.avg("label").alias("mean_label"),
+        metrics.rmse().alias("rmse"),
+    )
+
+
 def worst_pairs(pairs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest absolute errors of each run, ties going to the smaller trip id."""
     errors = pairs.withColumn("abs_error", F.abs(residual()))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.geo import grid_cell, on_globe
-from fareloom.functions.numeric import as_column, finite_or_null, is_finite
+from fareloom.functions.numeric import as_column, finite_or_null
 
 
 def preview(rows: DataFrame, key: str, n: int = 5) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Summaries of bounded size, for questions whose exact answer would need a sort or shuffle of every value."""
+"""Summaries of bounded size, for questions whose exact answer would need a sort or shuffle of every value.
+
+A table of a million splits yields a million sketches, too many for one task to merge. They are merged in
+two steps: first those of neighbouring tasks, then the results.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fareloom.functions.hashing import seeded_hash
@@ -14,6 +18,9 @@ from fareloom.operators.profile import present_values
 from fareloom.schema import DEFAULT_SEED
 from fareloom.sources.tables import local_table
 
+TASKS_PER_MERGE = 512
+MAX_TASKS_PER_CORE = 4
+
 # A sketch of 2**14 hashes counts that many values exactly, and more with a standard error of 0.8 percent.
 DISTINCT_SKETCH_BITS = 14
 
@@ -22,42 +29,38 @@ def column_quantiles(
     rows: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.001
 ) -> DataFrame:
     """Quantiles of each column's finite values in one pass, each off by at most ``rank_error`` of them."""
-    finite = rows.select(*[finite_or_null(F.col(name).cast("double")).alias(name) for name in columns])
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n_values"),
-            _quantiles(name, percents, rank_error).alias("quantiles"),
-        )
-        for name in columns
-    ]
-    per_column = finite.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
-    return _one_row_per_percent(per_column, "column_name")
+    size = _quantile_sketch_size(rank_error)
+    finite = rows.select(*[finite_or_null(name).cast("double").alias(name) for name in columns])
+    partial = _by_neighbours(finite).agg(*[F.kll_sketch_agg_double(name, size).alias(name) for name in columns])
+    return _quantiles(partial.unpivot([], list(columns), "column_name", "sketch"), "column_name", percents, size)
 
 
 def group_quantiles(
     rows: DataFrame, key: str, value: Column, percents: Sequence[int], rank_error: float = 0.005
 ) -> DataFrame:
-    """Quantiles of ``value`` for each key. A key of any size reaches its task as one small sketch per mapper."""
-    per_key = rows.groupBy(key).agg(
-        F.count(value).alias("n_values"), _quantiles(value, percents, rank_error).alias("quantiles")
-    )
-    return _one_row_per_percent(per_key, key)
+    """Quantiles of ``value`` for each key, each off by at most ``rank_error`` of the key's values."""
+    size = _quantile_sketch_size(rank_error)
+    partial = _by_neighbours(rows, key).agg(F.kll_sketch_agg_double(value, size).alias("sketch"))
+    return _quantiles(partial, key, percents, size)
 
 
 def distinct_profile(rows: DataFrame) -> DataFrame:
     """Per column, the exact number of present values and an estimate of how many of them differ."""
 
-    def line(name: str) -> Column:
+    def summary(name: str) -> Column:
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("non_missing"),
-            F.theta_sketch_estimate(F.theta_sketch_agg(hashed, DISTINCT_SKETCH_BITS)).alias("n_distinct"),
-        )
-
-    lines = F.array(*map(line, rows.columns))
-    return present_values(rows).agg(lines.alias("lines")).select(F.inline("lines"))
+        sketch = F.theta_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
+        return F.struct(F.count(name).alias("n"), sketch.alias("sketch")).alias(name)
+
+    partial = _by_neighbours(present_values(rows)).agg(*map(summary, rows.columns))
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("part.sketch", DISTINCT_SKETCH_BITS))
+    return (
+        partial.unpivot([], rows.columns, "column_name", "part")
+        .groupBy("column_name")
+        .agg(F.sum("part.n").alias("non_missing"), estimate.alias("n_distinct"))
+        .join(local_table(rows.sparkSession, zip(rows.columns), "column_name string"), "column_name", "right")
+        .fillna(0)
+    )
 
 
 def frequent_points(rows: DataFrame, latitude: str, longitude: str, min_share: float = 0.005) -> DataFrame:
@@ -69,7 +72,7 @@ def frequent_points(rows: DataFrame, latitude: str, longitude: str, min_share: f
     """
     located = rows.where(is_finite(latitude, longitude))
     points = located.select(latitude, longitude, F.xxhash64(latitude, longitude).alias("point"))
-    found = points.freqItems(["point"], min_share / 2).first()[0]
+    found = _in_few_tasks(points).freqItems(["point"], min_share / 2).first()[0]
     candidates = local_table(rows.sparkSession, [(point, True) for point in found], "point bigint, kept boolean")
     tagged = points.join(F.broadcast(candidates), "point", "left")
     # All other points fall into one group of nulls, which completes the total.
@@ -82,15 +85,28 @@ def frequent_points(rows: DataFrame, latitude: str, longitude: str, min_share: f
 
 def uniform_sample(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer: those whose keys have the smallest seeded hashes."""
-    return rows.withColumn("_draw", seeded_hash(seed, key)).orderBy("_draw", key).limit(size).drop("_draw")
+    drawn = _in_few_tasks(rows).withColumn("_draw", seeded_hash(seed, key))
+    return drawn.orderBy("_draw", key).limit(size).drop("_draw")
+
+
+def _by_neighbours(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("_merge", F.floor(F.spark_partition_id() / TASKS_PER_MERGE)).groupBy("_merge", *keys)
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """For summaries that Spark merges in a single step: bound their number, without a shuffle."""
+    return rows.coalesce(MAX_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def _quantiles(value: Column | str, percents: Sequence[int], rank_error: float) -> Column:
-    """A map from percent to quantile. The sketch is twice as fine as asked, leaving room for merging."""
-    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], math.ceil(2 / rank_error))
-    return F.map_from_arrays(F.lit(list(percents)), estimates)
+def _quantile_sketch_size(rank_error: float) -> int:
+    """A KLL sketch of size k is off by less than 3 / k in 99 of 100 cases; 8 / k is beyond six deviations."""
+    return math.ceil(8 / rank_error)
 
 
-def _one_row_per_percent(summaries: DataFrame, key: str) -> DataFrame:
-    exploded = summaries.select(key, "n_values", F.explode("quantiles").alias("percent", "quantile"))
+def _quantiles(sketches: DataFrame, key: str, percents: Sequence[int], size: int) -> DataFrame:
+    merged = sketches.groupBy(key).agg(F.kll_merge_agg_double("sketch", size).alias("sketch"))
+    n_values = F.kll_sketch_get_n_double("sketch")
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in percents]))
+    by_percent = F.when(n_values > 0, F.map_from_arrays(F.lit(list(percents)), estimates))
+    exploded = merged.select(key, n_values.alias("n_values"), F.explode(by_percent).alias("percent", "quantile"))
     return exploded.select(key, "percent", "n_values", "quantile")

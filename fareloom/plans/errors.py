@@ -16,6 +16,7 @@ from fareloom.registry.comparison import compare_by_quotes
 from fareloom.schema import FARE_ROLES
 
 ERROR_PERCENTS = (50, 90, 99)
+QUOTE_BAND_WIDTH = 5.0
 
 
 def label_vs_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,11 @@ def error_by_pickup_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.errors_with_median(pairs, ["lat_cell", "lon_cell"])
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quoted against paid fares per run, in bands of 5, showing whether cheap or dear rides are mispriced."""
+    return errors.calibration(errors.scored_pairs(*tables(spark, data_dir, "predictions", "trips")), QUOTE_BAND_WIDTH)
+
+
 def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten trips that each run mispriced most."""
     return errors.worst_pairs(errors.scored_pairs(*tables(spark, data_dir, "predictions", "trips")))

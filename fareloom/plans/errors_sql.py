@@ -37,6 +37,12 @@ ERROR_BY_PICKUP_CELL = f"""
     FROM {PAIRS} WHERE {PICKUP_ON_GLOBE} GROUP BY 1, 2
 """
 
+PREDICTION_CALIBRATION = f"""
+    SELECT run_id, floor(prediction / 5) * 5 AS lower_edge, count(*) AS n_pairs,
+        avg(prediction) AS mean_prediction, avg(fare_amount) AS mean_label, {RMSE} AS rmse
+    FROM {PAIRS} GROUP BY 1, 2
+"""
+
 WORST_PREDICTIONS = f"""
     SELECT run_id,
         CAST(row_number() OVER (PARTITION BY run_id ORDER BY abs(residual) DESC, trip_id) AS INT) AS rank,

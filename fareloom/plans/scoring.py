@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareloom.functions.times import start_of_month
 from fareloom.functions.vectors import dropout, unpack_features
@@ -94,6 +93,12 @@ def rescore_champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame
     return compare_by_scoring(contenders(events, versions), saved, usable_features(spread(trips, "trip_id")))
 
 
+def input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the network's error on the usable trips grows when it is blinded to each input in turn."""
+    trips = usable_features(spread(read_table(spark, data_dir, "trips"), "trip_id"))
+    return scoring.input_importance(trips, _default_network(spark, data_dir))
+
+
 def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how far the numeric features have moved from the statistics stored in each network."""
     trips, saved = tables(spark, data_dir, "trips", "saved_models")

@@ -62,6 +62,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, of which later passes read only what they need."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, whether or not it is installed on their machines."""
     context = spark.sparkContext
@@ -70,7 +77,7 @@ def ship_package(spark: SparkSession) -> None:
             return
         package = Path(__file__).parent
         if package.is_dir():
-            archive = Location(spark, scratch_folder(spark, "package")) / f"{package.name}-workers.zip"
+            archive = Location(spark, scratch_folder(spark, "package")) / f"{uuid.uuid4().hex}.zip"
             archive.write(_zipped(package))
             context.addPyFile(archive.uri)
         _shipped_to.add(context.applicationId)

@@ -21,14 +21,13 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._system.getFileStatus(self._path).isDirectory()
+
     def count_entries(self) -> int:
         """How many files and folders lie directly in this folder; 0 if there is no such folder."""
         return len(self._system.listStatus(self._path)) if self.exists() else 0
 
-    def size(self) -> int:
-        """Total bytes of this file, or of all files under this folder."""
-        return self._system.getContentSummary(self._path).getLength()
-
     def read(self) -> bytes:
         """The content of a small file."""
         stream = self._system.open(self._path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from fareloom.functions.times import in_utc
 from fareloom.schema import TABLE_SCHEMAS
+from fareloom.sources.files import Location
 from fareloom.sources.store import Store
 
 
@@ -28,16 +29,16 @@ def read_input(spark: SparkSession, location: str, name: str) -> DataFrame:
 
     Times that were written with a zone are turned into UTC times without one, like all others.
     """
-    store = Store(spark, location)
-    rows = store.read(name) if store.has(name) else spark.read.parquet(str(location))
+    store = Store(spark, location) if Location(spark, location).is_folder() else None
+    rows = store.read(name) if store and store.has(name) else spark.read.parquet(str(location))
     zoned = [column for column, data_type in rows.dtypes if data_type == "timestamp"]
     return rows.withColumns({column: in_utc(column) for column in zoned})
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few tuples. It is handed over through Arrow, so using it starts no Python worker."""
+def local_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str) -> DataFrame:
+    """A DataFrame of a few rows. It is handed over through Arrow, so using it starts no Python worker."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 

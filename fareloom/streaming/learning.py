@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareloom.functions.hashing import fold_of
 from fareloom.jobs.release import FARE_MODEL
-from fareloom.models.network import Network
 from fareloom.models.scoring import evaluate
 from fareloom.models.training import Settings, Training, train_minibatch
 from fareloom.models.training_set import NoTrainingRowsError, ShuffledTrainingSet
 from fareloom.operators.split import side
 from fareloom.operators.trips import usable_features
 from fareloom.registry.aliases import CHALLENGER, CHAMPION, current_aliases, with_run
+from fareloom.registry.runs import METRICS
 from fareloom.registry.saved_models import UnknownModelError, load_network, network_changes
 from fareloom.registry.tracking import Run, experiment_of, run_changes, run_id_for, sequenced, split_metrics
 from fareloom.registry.versions import score_description
-from fareloom.schema import DEFAULT_SEED, TABLE_SCHEMAS, ColumnRoles
+from fareloom.schema import DEFAULT_SEED, TABLE_SCHEMAS
 from fareloom.sources.store import Append, Change, Store
 from fareloom.sources.tables import local_table
 from fareloom.streaming.runner import Batch, Pace, read_stream, start_stream
@@ -43,70 +45,76 @@ def update_champion(
     can't upset them. The snapshot is logged as a run, registered and made Challenger in one commit, and
     ``model_snapshots`` sets its held-out error beside the Champion's. Promotion is left to the release jobs.
     """
-    _champion_run(Store(spark, registry), model_name)
+    learner = _Learner(model_name, rate, batch_size)
+    learner.champion_run(Store(spark, registry))
+    arrivals = read_stream(spark, trips, "trips", pace)
+    return start_stream(arrivals, registry, f"update-{run_id_for(model_name)}", learner.learn, pace)
+
+
+@dataclass(frozen=True)
+class _Learner:
+    model_name: str
+    rate: float
+    batch_size: int
+
+    def champion_run(self, store: Store) -> str:
+        """The run behind the model's Champion; an error unless its network is saved."""
+        aliases = current_aliases(self._own_rows(store, "alias_events"), CHAMPION)
+        champions = with_run(aliases, self._own_rows(store, "model_versions"))
+        champion = champions.join(store.read("saved_models"), "run_id", "left_semi").first()
+        if champion is None:
+            raise UnknownModelError(f"model {self.model_name!r} has no Champion with a saved network")
+        return champion.run_id
+
+    def learn(self, batch: Batch) -> None:
+        store, champion_id = batch.store, self.champion_run(batch.store)
+        descendants = self._own_rows(store, "model_snapshots").where(F.col("champion_run_id") == champion_id)
+        parent_id = descendants.agg(F.max_by("run_id", "version")).first()[0] or champion_id
+        champion, parent = (load_network(store.read("saved_models"), each) for each in (champion_id, parent_id))
 
-    def learn(batch: Batch) -> None:
-        store = batch.store
-        champion_id = _champion_run(store, model_name)
-        parent_id = _last_snapshot(store, model_name, champion_id) or champion_id
         held_out = fold_of(DEFAULT_SEED, "trip_id", HOLD_OUT_ONE_IN) == 0
         rows = usable_features(batch.rows).withColumn("split", F.when(held_out, "test").otherwise("train"))
+        training = Training(Settings(1, self.rate, parent.layers, dropout=0.0), parent)
         try:
-            training, fingerprint = _train_once(rows, load_network(store.read("saved_models"), parent_id), rate, batch_size)
+            with ShuffledTrainingSet(side(rows, "train"), parent.roles, parent.levels, parent.statistics[0]) as data:
+                train_minibatch(data, training, self.batch_size, frozen=True)
         except NoTrainingRowsError:
             batch.commit({})
             return
-        run_id = run_id_for(model_name, parent_id, batch.number, fingerprint)
-        batch.commit(_offer(batch, rows, model_name, champion_id, parent_id, run_id, training))
 
-    arrivals = read_stream(spark, trips, "trips", pace)
-    return start_stream(arrivals, registry, f"update-{run_id_for(model_name)}", learn, pace)
-
-
-def _champion_run(store: Store, model_name: str) -> str:
-    events = store.read("alias_events").where(F.col("model_name") == model_name)
-    champions = with_run(current_aliases(events, CHAMPION), store.read("model_versions"))
-    champion = champions.join(store.read("saved_models"), "run_id", "left_semi").first()
-    if champion is None:
-        raise UnknownModelError(f"model {model_name!r} has no Champion with a saved network")
-    return champion.run_id
-
-
-def _last_snapshot(store: Store, model_name: str, champion_id: str) -> str | None:
-    descends = (F.col("model_name") == model_name) & (F.col("champion_run_id") == champion_id)
-    return store.read("model_snapshots").where(descends).agg(F.max_by("run_id", "version")).first()[0]
-
-
-def _train_once(rows: DataFrame, parent: Network, rate: float, batch_size: int) -> tuple[Training, int]:
-    training = Training(Settings(1, rate, parent.layers, dropout=0.0), parent)
-    roles = ColumnRoles(tuple(parent.levels), parent.numerics)
-    with ShuffledTrainingSet(side(rows, "train"), roles, parent.levels, parent.statistics[0]) as data:
-        train_minibatch(data, training, batch_size, frozen=True)
-    return training, data.fingerprint
-
-
-def _offer(
-    batch: Batch, rows: DataFrame, model_name: str, champion_id: str, parent_id: str, run_id: str, training: Training
-) -> dict[str, Change]:
-    """Judge a snapshot against the Champion, and give the changes that make it the model's Challenger."""
-    store, spark = batch.store, batch.store.spark
-    networks = {champion_id: load_network(store.read("saved_models"), champion_id), run_id: training.network.as_stored()}
-    fit = evaluate(rows, networks.items(), "split").collect()
-    sizes = {row.split: row.n_trips for row in fit}
-    champion, own = (split_metrics(row for row in fit if row.run_id == each) for each in networks)
-
-    stored_versions = store.read("model_versions").where(F.col("model_name") == model_name)
-    version = stored_versions.agg(F.max("version")).first()[0] + 1
-    record = (model_name, version, run_id, champion_id, batch.number, sizes["train"], sizes.get("test", 0))
-    scores = (own.get("R2 train"), champion.get("RMSE test"), own.get("RMSE test"))
-    snapshot = local_table(spark, [record + scores], TABLE_SCHEMAS["model_snapshots"])
-    described = snapshot.select("model_name", "version", "run_id", score_description("r2_train").alias("description"))
-    move = snapshot.select("model_name", F.lit(CHALLENGER).alias("alias"), "version")
-    params = {**training.settings.as_params(), "parent_run": parent_id}
-    return {
-        **run_changes(store, [Run(run_id, experiment_of(store, champion_id), params, own, training.losses)]),
-        **network_changes(spark, {run_id: networks[run_id]}),
-        "model_versions": Append(described),
-        "alias_events": Append(sequenced(move, store.read("alias_events"), ["alias"])),
-        "model_snapshots": Append(snapshot),
-    }
+        run_id, snapshot = run_id_for(self, parent_id, batch.number, data.fingerprint), training.network.as_stored()
+        fit = evaluate(rows, [(champion_id, champion), (run_id, snapshot)], "split").collect()
+        params = {**training.settings.as_params(), "parent_run": parent_id}
+        run = Run(run_id, experiment_of(store, champion_id), params, split_metrics(fit, run_id), training.losses)
+        batch.commit(
+            run_changes(store, [run])
+            | network_changes(store.spark, {run_id: snapshot})
+            | self._as_challenger(batch, run, champion_id, fit)
+        )
+
+    def _as_challenger(self, batch: Batch, run: Run, champion_id: str, fit: list) -> dict[str, Change]:
+        """The changes that register ``run`` as the model's next version and make it the Challenger."""
+        store, sizes = batch.store, {row.split: row.n_trips for row in fit}
+        record = {
+            "model_name": self.model_name,
+            "version": self._own_rows(store, "model_versions").agg(F.max("version")).first()[0] + 1,
+            "run_id": run.run_id,
+            "champion_run_id": champion_id,
+            "batch": batch.number,
+            "n_train": sizes["train"],
+            "n_test": sizes.get("test", 0),
+            "r2_train": run.metrics.get(METRICS["r2_train"]),
+            "champion_rmse": split_metrics(fit, champion_id).get(METRICS["rmse_test"]),
+            "challenger_rmse": run.metrics.get(METRICS["rmse_test"]),
+        }
+        snapshot = local_table(store.spark, [record], TABLE_SCHEMAS["model_snapshots"])
+        version = snapshot.select("model_name", "version", "run_id", score_description("r2_train").alias("description"))
+        move = snapshot.select("model_name", F.lit(CHALLENGER).alias("alias"), "version")
+        return {
+            "model_versions": Append(version),
+            "alias_events": Append(sequenced(move, store.read("alias_events"), ["alias"])),
+            "model_snapshots": Append(snapshot),
+        }
+
+    def _own_rows(self, store: Store, table: str) -> DataFrame:
+        return store.read(table).where(F.col("model_name") == self.model_name)

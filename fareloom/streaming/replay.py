@@ -37,9 +37,10 @@ def deliver_groups(table: DataFrame, key: str, inbox: str, batches: int = REPLAY
     )
     for number in range(batches):
         delivery = staged / f"delivery={number}"
-        if delivery.exists():
-            delivery.rename(Location(spark, inbox) / f"delivery-{number}")
-            yield
+        if not delivery.exists():
+            table.limit(0).write.parquet(delivery.uri)
+        delivery.rename(Location(spark, inbox) / f"delivery-{number}")
+        yield
 
 
 def _as_files(scan: DataFrame, batches: int) -> tuple[str, int]:

@@ -132,7 +132,7 @@ def stop_at_commit(number: int, touching: str | None = None, after: bool = False
 def _sort_key(values: Iterable) -> list[tuple]:
     """Exact columns first, so that rounding in the others can't reorder rows."""
     ordered = sorted(values, key=lambda value: value is None or isinstance(value, float | list))
-    return [(type(value).__name__, value != value, 0 if value is None or value != value else value) for value in ordered]
+    return [(type(each).__name__, each != each, 0 if each is None or each != each else each) for each in ordered]
 
 
 def _close(found: object, wanted: object, tolerance: float) -> bool:

@@ -118,6 +118,17 @@ def test_rescoring_champions_and_challengers(spark, any_data):
     assert_same_rows(rows_of(queries.rescore_champion_challenger(spark, any_data)), expected)
 
 
+def test_blinding_a_network_equals_blanking_the_input(spark, awkward_data):
+    trips, record = usable_trips(awkward_data), next(iter(saved_records(awkward_data).values()))
+    blanks = dict.fromkeys(FARE_ROLES.categorical) | {entry["feature"]: entry["mean"] for entry in record["numerics"]}
+    fares, expected = column(trips, "fare_amount"), []
+    for feature, blank in blanks.items():
+        error = rmse(fares, forward(record, [{**trip, feature: blank} for trip in trips]))
+        increase = error - rmse(fares, forward(record, trips))
+        expected.append({"feature": feature, "n_trips": len(trips), "rmse": error, "rmse_increase": increase})
+    assert_same_rows(rows_of(queries.input_importance(spark, awkward_data)), expected)
+
+
 def test_dropout_of_embeddings(spark, medium_data):
     rows = rows_of(queries.feature_dropout(spark, medium_data))
     embedded, dropped = column(rows, "embedded"), column(rows, "dropped")

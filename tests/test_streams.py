@@ -60,7 +60,12 @@ def run_with_two_stops(start) -> None:
     [
         (trips.track_hourly_fares, ["trips"], "hourly_fares", streams_sql.STREAM_HOURLY_FARES),
         (trips.track_fare_lines, ["trips"], "fare_lines", streams_sql.STREAM_FARE_LINE),
-        (errors.track_prediction_errors, ["trips", "predictions"], "daily_errors", streams_sql.STREAM_PREDICTION_ERRORS),
+        (
+            errors.track_prediction_errors,
+            ["trips", "predictions"],
+            "daily_errors",
+            streams_sql.STREAM_PREDICTION_ERRORS,
+        ),
         (registry.track_run_metrics, ["run_metrics"], "current_metrics", streams_sql.STREAM_RUN_METRICS),
     ],
     ids=["hourly_fares", "fare_lines", "daily_errors", "current_metrics"],
@@ -79,8 +84,8 @@ def test_current_aliases_survive_stops(spark, awkward_data, tmp_path):
 
 
 def test_every_arriving_trip_is_scored_once(spark, awkward_data, tmp_path):
-    arrivals, run_id = in_three_files(awkward_data, "trips", tmp_path), stored_rows(awkward_data, "saved_models")[1]["run_id"]
-    output = tmp_path / "out"
+    arrivals, output = in_three_files(awkward_data, "trips", tmp_path), tmp_path / "out"
+    run_id = stored_rows(awkward_data, "saved_models")[1]["run_id"]
     run_with_two_stops(lambda: trips.score_arriving_trips(spark, arrivals, awkward_data, run_id, output, ONE_BY_ONE))
     expected = sorted((row["trip_id"],) for row in stored_rows(awkward_data, "trips"))
     assert tuples_of(Store(spark, output).read("predictions"), "trip_id") == expected
