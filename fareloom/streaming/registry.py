@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareloom.registry.aliases import ALIAS_KEY, current_aliases, with_run
 from fareloom.sources.store import Store, Upsert
-from fareloom.streaming.runner import Batch, Pace, keep_upserted, read_stream, start_stream, state_on_disk
+from fareloom.streaming.runner import Pace, read_stream, state_layout, stream_into
 
 
 def track_run_metrics(spark: SparkSession, run_metrics: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the latest value of each run's metrics, and how often it was written, in ``current_metrics``."""
+    keys = ["run_id", "key"]
     writes = read_stream(spark, run_metrics, "run_metrics", pace).dropDuplicates(["seq"])
-    current = writes.groupBy("run_id", "key").agg(
+    current = writes.groupBy(*keys).agg(
         F.max_by("value", "seq").alias("value"),
         F.max_by("step", "seq").alias("step"),
         F.max("seq").alias("seq"),
         F.count("*").alias("n_writes"),
     )
-    with state_on_disk(spark):
-        return keep_upserted(current, output, "current_metrics", ["run_id", "key"], pace)
+    with state_layout(spark, pace, on_disk=True):
+        return stream_into(current, output, "current_metrics", lambda rows: Upsert(rows, keys), pace, "update")
 
 
 def track_aliases(
@@ -30,9 +31,8 @@ def track_aliases(
     """Keep the version and the run that each alias points to in ``current_aliases``."""
     aliases = current_aliases(read_stream(spark, alias_events, "alias_events", pace))
 
-    def upsert(batch: Batch) -> None:
-        model_versions = Store(batch.rows.sparkSession, registry).read("model_versions")
-        batch.commit({"current_aliases": Upsert(with_run(batch.rows, model_versions), ALIAS_KEY)})
+    def resolved(moved: DataFrame) -> Upsert:
+        return Upsert(with_run(moved, Store(moved.sparkSession, registry).read("model_versions")), ALIAS_KEY)
 
-    with state_on_disk(spark):
-        return start_stream(aliases, output, "current_aliases", upsert, pace, mode="update")
+    with state_layout(spark, pace, on_disk=True):
+        return stream_into(aliases, output, "current_aliases", resolved, pace, "update")

@@ -22,7 +22,9 @@ def as_arrivals(*scans: DataFrame, batches: int = REPLAY_BATCHES) -> tuple[list[
     A table that is one folder of enough files is streamed in place. Any other is first cut into files.
     """
     folders, counts = zip(*(_as_files(scan, batches) for scan in scans))
-    return list(folders), Pace(max(1, math.ceil(max(counts) / batches)))
+    files_per_batch = max(1, math.ceil(max(counts) / batches))
+    shuffle_partitions = int(scans[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return list(folders), Pace(files_per_batch, state_partitions=min(4 * files_per_batch, shuffle_partitions))
 
 
 def deliver_groups(table: DataFrame, key: str, inbox: str, batches: int = REPLAY_BATCHES) -> Iterator[None]:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,8 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from fareloom.operators.keyed import broadcast_if_small
 from fareloom.schema import TABLE_SCHEMAS
-from fareloom.sources.store import Change, Store, Upsert
+from fareloom.session import configured
+from fareloom.sources.store import Change, Store
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,6 +33,10 @@ class Pace:
     interval: str | None = None
     """How often to look for new files, such as '1 minute'. Without it, the stream ends once it has caught up."""
 
+    state_partitions: int | None = None
+    """Over how many tasks an aggregate spreads its state, if not the session's shuffle partitions. Spark
+    fixes this at the first start, and every batch pays for each of them."""
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -54,7 +59,8 @@ class Batch:
 
 
 def stream_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    """A file reader that takes every file under its folder, however old the file's time stamp."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", pace.files_per_batch) if pace.files_per_batch else reader
 
 
@@ -84,27 +90,20 @@ def start_stream(
     return writer.option("checkpointLocation", f"{output}/_streams/{name}").start()
 
 
-def keep_upserted(aggregate: DataFrame, output: str, table: str, keys: list[str], pace: Pace) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate by upserting the groups that each batch changed."""
-
-    def upsert(batch: Batch) -> None:
-        batch.commit({table: Upsert(batch.rows, keys)})
-
-    return start_stream(aggregate, output, table, upsert, pace, mode="update")
+def stream_into(
+    stream: DataFrame, output: str, table: str, change: Callable[[DataFrame], Change], pace: Pace, mode: str = "append"
+) -> StreamingQuery:
+    """``start_stream`` for the common case that each batch's rows make one ``change`` to one table."""
+    return start_stream(stream, output, table, lambda batch: batch.commit({table: change(batch.rows)}), pace, mode)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, unless the session says otherwise.
+def state_layout(spark: SparkSession, pace: Pace, on_disk: bool = False) -> AbstractContextManager[None]:
+    """Settings for a stateful stream started in this block, of which it keeps its own copy.
 
     Rows may be late by any margin, so no watermark bounds the state. Where it grows with the input, it
-    mustn't live in the executors' heap.
+    belongs ``on_disk``, in RocksDB, unless the session has chosen otherwise.
     """
-    open_keys = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+    settings = {key: value for key, value in _STATE_ON_DISK.items() if on_disk and spark.conf.get(key, None) is None}
+    if pace.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
+    return configured(spark, settings)

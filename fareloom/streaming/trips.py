@@ -11,8 +11,8 @@ from fareloom.functions.times import start_of_hour
 from fareloom.models.scoring import score
 from fareloom.operators.trips import fare_lines, usable_features, with_features
 from fareloom.registry.saved_models import load_network
-from fareloom.sources.store import Append, Replace, Store
-from fareloom.streaming.runner import Batch, Pace, keep_upserted, read_stream, start_stream
+from fareloom.sources.store import Append, Replace, Store, Upsert
+from fareloom.streaming.runner import Pace, read_stream, state_layout, stream_into
 
 
 def score_arriving_trips(
@@ -22,11 +22,7 @@ def score_arriving_trips(
     network = load_network(Store(spark, registry).read("saved_models"), run_id)
     scored = score(with_features(read_stream(spark, trips, "trips", pace)), network)
     quotes = scored.select("trip_id", "pickup_datetime", F.lit(run_id).alias("run_id"), "prediction")
-
-    def append(batch: Batch) -> None:
-        batch.commit({"predictions": Append(batch.rows)})
-
-    return start_stream(quotes, output, "predictions", append, pace)
+    return stream_into(quotes, output, "predictions", Append, pace)
 
 
 def track_hourly_fares(spark: SparkSession, trips: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -40,14 +36,12 @@ def track_hourly_fares(spark: SparkSession, trips: str, output: str, pace: Pace
         F.max(fare).alias("max_fare"),
         F.avg("distance").alias("mean_distance"),
     )
-    return keep_upserted(hours, output, "hourly_fares", ["hour_start"], pace)
+    with state_layout(spark, pace):
+        return stream_into(hours, output, "hourly_fares", lambda rows: Upsert(rows, ["hour_start"]), pace, "update")
 
 
 def track_fare_lines(spark: SparkSession, trips: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the line of fare on distance over all usable trips so far, per hour of the day, in ``fare_lines``."""
     lines = fare_lines(usable_features(read_stream(spark, trips, "trips", pace)), "hour")
-
-    def publish(batch: Batch) -> None:
-        batch.commit({"fare_lines": Replace(batch.rows)})
-
-    return start_stream(lines, output, "fare_lines", publish, pace, mode="complete")
+    with state_layout(spark, pace):
+        return stream_into(lines, output, "fare_lines", Replace, pace, "complete")

@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from fareloom.session import SHARED_FOLDER_SETTING, create_session
+from fareloom.session import SHARED_FOLDER_SETTING, configured, create_session
 from tests.awkward_tables import awkward_tables
-from tests.support import configured, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

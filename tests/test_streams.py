@@ -1,5 +1,6 @@
 """Streams stopped at the worst moments go on where they were, losing and doubling nothing."""
 
+import os
 from contextlib import suppress
 from random import Random
 
@@ -12,6 +13,7 @@ from fareloom.operators.errors import SUMS
 from fareloom.plans import streams, streams_sql
 from fareloom.registry.aliases import current_aliases
 from fareloom.registry.saved_models import UnknownModelError
+from fareloom.session import configured
 from fareloom.sources.store import Store
 from fareloom.streaming import errors, learning, registry, trips
 from fareloom.streaming.ingest import ingest_arriving_files
@@ -20,7 +22,6 @@ from fareloom.streaming.runner import Pace
 from tests.awkward_tables import plausible_trips, saved_model, write_csv
 from tests.support import (
     assert_same_rows,
-    configured,
     rows_of,
     run_sql,
     stop_at_commit,
@@ -31,13 +32,7 @@ from tests.support import (
     write_tables,
 )
 
-ONE_BY_ONE = Pace(files_per_batch=1)
-
-
-@pytest.fixture(autouse=True)
-def few_state_partitions(spark):
-    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield
+ONE_BY_ONE = Pace(files_per_batch=1, state_partitions=2)
 
 
 def in_three_files(data_dir: str, table: str, folder) -> str:
@@ -98,6 +93,7 @@ def test_csv_files_arriving_out_of_order_end_up_like_one_load(spark, tmp_path):
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         run_with_two_stops(lambda: ingest_arriving_files(spark, inbox, tmp_path / "streamed", ONE_BY_ONE))
         write_csv(inbox / "b.csv", [trip(1, fare_amount=20.0), trip(3, passenger_count="many"), trip(4)])
+        os.utime(inbox / "b.csv", (10**9, 10**9))
         ingest_arriving_files(spark, inbox, tmp_path / "streamed").awaitTermination()
     ingest_files(spark, inbox, tmp_path / "loaded")
     for table in ("trips", "quarantine", "file_counts"):
@@ -108,7 +104,7 @@ def test_csv_files_arriving_out_of_order_end_up_like_one_load(spark, tmp_path):
 def test_a_table_of_enough_files_is_replayed_in_place(spark, awkward_data, tmp_path):
     folder = in_three_files(awkward_data, "trips", tmp_path)
     (arrivals,), pace = as_arrivals(spark.read.parquet(folder))
-    assert arrivals.endswith(folder) and pace == ONE_BY_ONE
+    assert arrivals.endswith(folder) and pace.files_per_batch == 1
 
 
 def test_snapshots_build_on_each_other_until_the_champion_changes(spark, tmp_path):
