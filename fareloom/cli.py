@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from types import UnionType
 from typing import get_args, get_origin, get_type_hints
@@ -63,6 +64,8 @@ COMMANDS: dict[str, Callable] = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("fareloom").setLevel(logging.INFO)
     run(create_session(options.master, dict(setting.split("=", 1) for setting in options.conf)), options)
 
 

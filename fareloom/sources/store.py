@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -30,6 +31,8 @@ from fareloom.operators.keyed import latest
 from fareloom.schema import TABLE_SCHEMAS
 from fareloom.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 # Upserts beyond this many are folded into one, so that reading a table stays a small plan.
 MAX_PENDING_UPSERTS = 8
 
@@ -117,6 +120,7 @@ class Store:
             manifest["tables"][name] = self._changed_entry(name, change, parts[name].result())
         manifest["marks"].update(marks or {})
         self._publish(manifest)
+        log.info("commit %d at %s: %s", self.version, self.root.uri, ", ".join(changes))
 
     def compact(self, name: str) -> str:
         """Rewrite a table as one folder, and return that folder."""
@@ -157,11 +161,11 @@ class Store:
         if not schema:
             return self.spark.read.parquet(*map(self._uri, parts))
         columns = StructType.fromDDL(schema)
+        if not parts:
+            return self.spark.createDataFrame([], columns).limit(0)
         rows = self.spark.read.schema(columns).parquet(*map(self._uri, parts))
-        if rows.columns != columns.names:
-            # Spark lists partition columns last.
-            rows = rows.select(*columns.names)
-        return rows if parts else rows.limit(0)
+        # Spark lists partition columns last.
+        return rows if rows.columns == columns.names else rows.select(*columns.names)
 
     def _write(self, name: str, change: Change) -> str:
         part = f"{name}/{uuid.uuid4().hex}"
