@@ -19,8 +19,6 @@ from pyspark.sql.types import DataType, NumericType, TimestampNTZType
 from fareloom.functions.numeric import is_finite, standardized
 from fareloom.functions.vectors import UNKNOWN_CODE, code_among, literal, pack_features
 from fareloom.models.network import Network
-from fareloom.operators.errors import fit_by
-from fareloom.schema import FARE_ROLES
 from fareloom.session import checkpoint, ship_package
 
 # The most weights that the tasks of one scan are sent, and the most networks that it applies.
@@ -117,23 +115,6 @@ def score_with_each(rows: DataFrame, networks: Iterable[tuple[str, Network]], *k
     return reduce(DataFrame.union, done, _score_group(rows, group, keep))
 
 
-def evaluate(
-    rows: DataFrame, networks: Iterable[tuple[str, Network]], *groups: str, label: str = FARE_ROLES.label
-) -> DataFrame:
-    """``n_trips``, ``rmse`` and ``r2`` per ``run_id`` and group, all from one set of predictions."""
-    scored = score_with_each(rows.withColumn("label", F.col(label)), networks, "label", *groups)
-    return fit_by(scored, "run_id", *groups)
-
-
-def input_importance(rows: DataFrame, network: Network) -> DataFrame:
-    """For each input, the ``rmse`` of the network without it and how far that lies above the whole network's."""
-    variants = [("", network), *((feature, network.without(feature)) for feature in network.inputs)]
-    fit = checkpoint(evaluate(rows, variants).withColumnRenamed("run_id", "feature"))
-    whole = fit.where(F.col("feature") == "").select("rmse").scalar()
-    blinded = fit.where(F.col("feature") != "")
-    return blinded.select("feature", "n_trips", "rmse", (F.col("rmse") - whole).alias("rmse_increase"))
-
-
 def _score_group(rows: DataFrame, networks: Mapping[str, Network], keep: tuple[str, ...]) -> DataFrame:
     if not networks:
         nothing = {"run_id": F.lit(None).cast("string"), "prediction": F.lit(None).cast("double")}

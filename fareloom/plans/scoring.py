@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fareloom.functions.times import start_of_month
 from fareloom.functions.vectors import dropout, unpack_features
 from fareloom.jobs.score import score_by_alias, score_trips
-from fareloom.models import scoring
+from fareloom.models import evaluation, scoring
 from fareloom.models.network import Network
 from fareloom.models.training import Settings
 from fareloom.operators.normalize import drift
@@ -82,7 +82,7 @@ def evaluate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RMSE and R2 of every stored network on the train and the test side of the usable trips."""
     trips, saved = tables(spark, data_dir, "trips", "saved_models")
     rows = usable_features(spread(trips, "trip_id")).withColumn("split", split_rule(trips.where(is_usable())))
-    return scoring.evaluate(rows, saved_models.iter_networks(saved), "split")
+    return evaluation.evaluate(rows, saved_models.iter_networks(saved), "split")
 
 
 def rescore_champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def rescore_champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame
 def input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the network's error on the usable trips grows when it is blinded to each input in turn."""
     trips = usable_features(spread(read_table(spark, data_dir, "trips"), "trip_id"))
-    return scoring.input_importance(trips, _default_network(spark, data_dir))
+    return evaluation.input_importance(trips, _default_network(spark, data_dir))
 
 
 def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.metrics import rmse
-from fareloom.models.scoring import evaluate
+from fareloom.models.evaluation import evaluate
 from fareloom.operators.errors import finite_quotes, paid_fares
 from fareloom.operators.keyed import lookup
 from fareloom.registry.aliases import side_by_side

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareloom.functions.hashing import fold_of
 from fareloom.jobs.release import FARE_MODEL
-from fareloom.models.scoring import evaluate
+from fareloom.models.evaluation import evaluate
 from fareloom.models.training import Settings, Training, train_minibatch
 from fareloom.models.training_set import NoTrainingRowsError, ShuffledTrainingSet
 from fareloom.operators.split import side
@@ -77,7 +77,7 @@ class _Learner:
         training = Training(Settings(1, self.rate, parent.layers, dropout=0.0), parent)
         try:
             with ShuffledTrainingSet(side(rows, "train"), parent.roles, parent.levels, parent.statistics[0]) as data:
-                train_minibatch(data, training, self.batch_size, frozen=True)
+                train_minibatch(data, [training], until=1, batch_size=self.batch_size, frozen=True)
         except NoTrainingRowsError:
             batch.commit({})
             return
