@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # The most that is ever fetched from Spark in order to be sent to every executor.
 SMALL_TABLE_ROWS = 200_000
 SMALL_TABLE_BYTES = 32 * 2**20
+SMALL_KEY_COUNT = 2_000_000
 
 
 def latest(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
@@ -42,6 +43,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | list[str], how: str =
     return rows.join(table.hint("rebalance"), keys, how)
 
 
+def with_keys_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of a large ``table`` whose integer ``key`` occurs in ``rows``.
+
+    Files outside the range of these keys are skipped. If the keys are few enough to be broadcast, the
+    table isn't shuffled either.
+    """
+    low, high, n = rows.agg(F.min(key), F.max(key), F.count(key)).first()
+    keys = rows.select(key).distinct().hint("broadcast" if n <= SMALL_KEY_COUNT else "merge")
+    return table.where(F.col(key).between(F.lit(low), F.lit(high))).join(keys, key, "left_semi")
+
+
 def fetch_if_small(rows: DataFrame) -> pa.Table | None:
     """All of ``rows`` if they are within the small-table bounds, otherwise None."""
     head = rows.limit(SMALL_TABLE_ROWS + 1).toArrow()

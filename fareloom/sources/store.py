@@ -13,13 +13,12 @@ removed. A store takes one writer at a time; a writer that finds itself overtake
 
 from __future__ import annotations
 
-import copy
 import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -33,8 +32,9 @@ from fareloom.sources.files import Location
 
 log = logging.getLogger(__name__)
 
-# Upserts beyond this many are folded into one, so that reading a table stays a small plan.
-MAX_PENDING_UPSERTS = 8
+# This many upserts of one generation are folded into one of the next. A stream's table so stays a small plan
+# to read, and each of its rows is copied only a few times however long the stream runs.
+UPSERTS_PER_FOLD = 6
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,17 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer committed after this store was opened."""
 
 
+@dataclass(frozen=True)
+class _Table:
+    """A table's entry in the manifest."""
+
+    schema: str | None
+    folders: list[str]
+    keys: list[str] = field(default_factory=list)
+    upserts: dict[str, int] = field(default_factory=dict)
+    """The folders whose rows override those in ``folders``, oldest first, each with its generation."""
+
+
 class Store:
     """The tables under ``root`` as they stood when it was opened, plus the commits made through it.
 
@@ -92,7 +103,7 @@ class Store:
         return store
 
     def has(self, name: str) -> bool:
-        return bool(self._entry(name)["parts"])
+        return bool(self._table(name).folders)
 
     def mark(self, name: str) -> int | None:
         """The last value committed under ``name``, such as the number of a stream's latest batch."""
@@ -100,78 +111,84 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table. One of the library's own tables is empty until something is written to it."""
-        entry = self._entry(name)
-        if not entry["parts"] and not entry["schema"]:
+        table = self._table(name)
+        if not table.folders and not table.schema:
             raise LookupError(f"no table {name!r} in {self.root.uri}")
-        rows = self._scan(entry["parts"], entry["schema"])
-        if not entry["upserts"]:
+        rows = self._scan(table, table.folders)
+        if not table.upserts:
             return rows
-        upserted_keys = self._scan(entry["upserts"], entry["schema"]).select(*entry["keys"])
-        untouched = rows.join(upserted_keys, entry["keys"], "left_anti").select(*rows.columns)
-        return untouched.unionByName(self._upserted_rows(entry))
+        upserts = list(table.upserts)
+        untouched = rows.join(self._scan(table, upserts), table.keys, "left_anti").select(*rows.columns)
+        return untouched.unionByName(self._newest_rows(table, upserts))
 
     def commit(self, changes: Mapping[str, Change], marks: Mapping[str, int] | None = None) -> None:
         """Write the changes side by side, then make all of them visible at once, together with ``marks``."""
-        write = inheritable_thread_target(self.spark)(self._write)
         with ThreadPoolExecutor() as pool:
-            parts = {name: pool.submit(write, name, change) for name, change in changes.items()}
-        manifest = copy.deepcopy(self._manifest)
-        for name, change in changes.items():
-            manifest["tables"][name] = self._changed_entry(name, change, parts[name].result())
-        manifest["marks"].update(marks or {})
-        self._publish(manifest)
+            writes = {
+                name: pool.submit(inheritable_thread_target(self.spark)(self._apply), name, change)
+                for name, change in changes.items()
+            }
+        tables = {**self._manifest["tables"], **{name: asdict(write.result()) for name, write in writes.items()}}
+        self._publish({**self._manifest, "tables": tables, "marks": {**self._manifest["marks"], **(marks or {})}})
         log.info("commit %d at %s: %s", self.version, self.root.uri, ", ".join(changes))
 
     def compact(self, name: str) -> str:
         """Rewrite a table as one folder, and return that folder."""
         self.commit({name: Replace(self.read(name).hint("rebalance"))})
-        return self._uri(*self._entry(name)["parts"])
+        return self._uri(*self._table(name).folders)
 
-    def _entry(self, name: str) -> dict:
+    def _table(self, name: str) -> _Table:
         if name in self._manifest["tables"]:
-            return self._manifest["tables"][name]
+            return _Table(**self._manifest["tables"][name])
         origin = self._manifest["origin"]
-        part = f"{origin}/{name}.parquet" if origin else f"{name}.parquet"
-        parts = [part] if Location(self.spark, self._uri(part)).exists() else []
-        return {"schema": TABLE_SCHEMAS.get(name), "parts": parts, "upserts": [], "keys": []}
-
-    def _changed_entry(self, name: str, change: Change, part: str) -> dict:
-        entry = self._entry(name)
-        if isinstance(change, Replace) or not entry["parts"]:
-            return {"schema": _ddl(change.rows), "parts": [part], "upserts": [], "keys": []}
-        stored = self._scan(entry["parts"][-1:], entry["schema"])
-        if sorted(stored.dtypes) != sorted(change.rows.dtypes):
-            raise ValueError(f"table {name!r} has the columns {stored.dtypes}, not {change.rows.dtypes}")
-        entry = {**entry, "schema": _ddl(stored)}
+        plain = f"{origin}/{name}.parquet" if origin else f"{name}.parquet"
+        return _Table(TABLE_SCHEMAS.get(name), [plain] if Location(self.spark, self._uri(plain)).exists() else [])
+
+    def _apply(self, name: str, change: Change) -> _Table:
+        """Write a change's rows, and return the entry that would make them part of the table."""
+        table, rows = self._table(name), change.rows
+        if isinstance(change, Replace):
+            return _Table(_ddl(rows), [self._write(name, rows, change.partition_by)])
+        if not table.folders:
+            return _Table(_ddl(rows), [self._write(name, rows)])
+        stored = self._scan(table, table.folders[-1:])
+        if sorted(stored.dtypes) != sorted(rows.dtypes):
+            raise ValueError(f"table {name!r} has the columns {stored.dtypes}, not {rows.dtypes}")
+        table = replace(table, schema=_ddl(stored))
         if isinstance(change, Append):
-            return {**entry, "parts": [*entry["parts"], part]}
-        earlier = entry["upserts"]
-        if len(earlier) >= MAX_PENDING_UPSERTS:
-            earlier = [self._write(name, Upsert(self._upserted_rows(entry), change.keys))]
-        return {**entry, "upserts": [*earlier, part], "keys": list(change.keys)}
-
-    def _upserted_rows(self, entry: dict) -> DataFrame:
-        scans = [self._scan([part], entry["schema"]) for part in entry["upserts"]]
+            return replace(table, folders=[*table.folders, self._write(name, rows)])
+        table = replace(table, keys=list(change.keys), upserts={**table.upserts, self._write(name, rows): 0})
+        return self._folded(name, table)
+
+    def _folded(self, name: str, table: _Table, generation: int = 0) -> _Table:
+        peers = [folder for folder, own in table.upserts.items() if own == generation]
+        if len(peers) < UPSERTS_PER_FOLD:
+            return table
+        upserts = {folder: own for folder, own in table.upserts.items() if own > generation}
+        upserts[self._write(name, self._newest_rows(table, peers))] = generation + 1
+        return self._folded(name, replace(table, upserts=upserts), generation + 1)
+
+    def _newest_rows(self, table: _Table, upserts: Sequence[str]) -> DataFrame:
+        scans = [self._scan(table, [folder]) for folder in upserts]
         if len(scans) == 1:
             return scans[0]
         numbered = [scan.withColumn("_upsert", F.lit(number)) for number, scan in enumerate(scans)]
-        return latest(reduce(DataFrame.union, numbered), entry["keys"], "_upsert").drop("_upsert")
+        return latest(reduce(DataFrame.union, numbered), table.keys, "_upsert").drop("_upsert")
 
-    def _scan(self, parts: Sequence[str], schema: str | None) -> DataFrame:
-        if not schema:
-            return self.spark.read.parquet(*map(self._uri, parts))
-        columns = StructType.fromDDL(schema)
-        if not parts:
+    def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+        if not table.schema:
+            return self.spark.read.parquet(*map(self._uri, folders))
+        columns = StructType.fromDDL(table.schema)
+        if not folders:
             return self.spark.createDataFrame([], columns).limit(0)
-        rows = self.spark.read.schema(columns).parquet(*map(self._uri, parts))
+        rows = self.spark.read.schema(columns).parquet(*map(self._uri, folders))
         # Spark lists partition columns last.
         return rows if rows.columns == columns.names else rows.select(*columns.names)
 
-    def _write(self, name: str, change: Change) -> str:
-        part = f"{name}/{uuid.uuid4().hex}"
-        folders = list(change.partition_by) if isinstance(change, Replace) else []
-        change.rows.write.parquet(self._uri(part), partitionBy=folders or None)
-        return part
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folder = f"{name}/{uuid.uuid4().hex}"
+        rows.write.parquet(self._uri(folder), partitionBy=list(partition_by) or None)
+        return folder
 
     def _publish(self, manifest: dict) -> None:
         pending = self.root / f"_pending/{uuid.uuid4().hex}.json"
@@ -186,8 +203,8 @@ class Store:
     def _manifest_file(self, version: int) -> Location:
         return self.root / f"_commits/{version:010d}.json"
 
-    def _uri(self, part: str) -> str:
-        return part if ":/" in part else f"{self.root.uri}/{part}"
+    def _uri(self, folder: str) -> str:
+        return folder if ":/" in folder else f"{self.root.uri}/{folder}"
 
 
 def _ddl(rows: DataFrame) -> str:

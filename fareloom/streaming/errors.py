@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareloom.functions.numeric import is_finite
 from fareloom.operators.errors import paid_fares, residual_sums, summary_from_sums
+from fareloom.operators.keyed import with_keys_of
 from fareloom.session import checkpoint
 from fareloom.sources.store import Append, Upsert
 from fareloom.streaming.runner import Batch, Pace, read_stream, start_stream
@@ -51,5 +52,6 @@ def _with_earlier_halves(batch: Batch) -> DataFrame:
     """Every distinct half of the trips in the batch, marked ``new`` unless an earlier batch had it."""
     halves = batch.rows.withColumn("new", F.lit(True))
     if batch.store.has("halves"):
-        halves = halves.unionByName(batch.stored_for("halves", batch.rows, "trip_id").withColumn("new", F.lit(False)))
+        earlier = with_keys_of(batch.store.read("halves"), batch.rows, "trip_id")
+        halves = halves.unionByName(earlier.withColumn("new", F.lit(False)))
     return checkpoint(halves.groupBy(*batch.rows.columns).agg(F.bool_and("new").alias("new")))

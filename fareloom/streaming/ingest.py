@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareloom.jobs.ingest import parsed_files
 from fareloom.operators.deliveries import newest_deliveries
+from fareloom.operators.keyed import with_keys_of
 from fareloom.sources.lines import is_line_table, number_lines, scan_text
 from fareloom.sources.store import Append, Upsert
 from fareloom.streaming.runner import Batch, Pace, read_stream, start_stream, stream_reader
@@ -30,7 +31,7 @@ def ingest_arriving_files(spark: SparkSession, source: str, output: str, pace: P
         with parsed_files(lines) as (good, reports):
             rivals = good.withColumn("deliveries", F.lit(1))
             if batch.store.has("trips"):
-                rivals = rivals.unionByName(batch.stored_for("trips", good, "trip_id"))
+                rivals = rivals.unionByName(with_keys_of(batch.store.read("trips"), good, "trip_id"))
             appended = {name: Append(rows) for name, rows in reports.items()}
             batch.commit({"trips": Upsert(newest_deliveries(rivals), ["trip_id"]), **appended})
 

@@ -7,10 +7,8 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from fareloom.operators.keyed import broadcast_if_small
 from fareloom.schema import TABLE_SCHEMAS
 from fareloom.session import configured
 from fareloom.sources.store import Change, Store
@@ -47,12 +45,6 @@ class Batch:
     store: Store
     stream_name: str
 
-    def stored_for(self, table: str, rows: DataFrame, key: str) -> DataFrame:
-        """The stored rows whose ``key`` occurs in ``rows``. Files outside the range of these keys are skipped."""
-        low, high = rows.agg(F.min(key), F.max(key)).first()
-        nearby = self.store.read(table).where(F.col(key).between(F.lit(low), F.lit(high)))
-        return nearby.join(broadcast_if_small(rows.select(key).distinct()), key, "left_semi")
-
     def commit(self, changes: dict[str, Change]) -> None:
         """Apply the batch. Its number goes into the same commit, so that it can't be applied again."""
         self.store.commit(changes, marks={self.stream_name: self.number})
