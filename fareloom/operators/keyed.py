@@ -43,6 +43,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | list[str], how: str =
     return rows.join(table.hint("rebalance"), keys, how)
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """A stored table of short rows, marked for broadcast if a count shows them to be few; else Spark decides."""
+    return F.broadcast(stored) if stored.count() <= SMALL_TABLE_ROWS else stored
+
+
 def with_keys_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The rows of a large ``table`` whose integer ``key`` occurs in ``rows``.
 

@@ -82,6 +82,15 @@ def running_count(condition: Column) -> Scan:
     )
 
 
+def sum_before(value: Column | str) -> Scan:
+    """The sum over the earlier rows of the group; 0 in its first row."""
+    return Scan(
+        F.sum(value),
+        lambda summary, slices: F.sum(summary).over(_before(slices)),
+        lambda carry, rows: F.zeroifnull(carry) + F.zeroifnull(F.sum(value).over(_before(rows))),
+    )
+
+
 def row_number() -> Scan:
     return running_count(F.lit(True))
 

@@ -28,6 +28,10 @@ class Location:
         """How many files and folders lie directly in this folder; 0 if there is no such folder."""
         return len(self._system.listStatus(self._path)) if self.exists() else 0
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read(self) -> bytes:
         """The content of a small file."""
         stream = self._system.open(self._path)
