@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.llm.corpus import whole_text
-from fareloom.llm.expressions import let, running_totals
+from fareloom.llm.expressions import let, running
 from fareloom.operators.keyed import broadcast_if_few
 from fareloom.operators.ordered import scan_groups, sort_groups, sum_before
 from fareloom.session import checkpoint
@@ -93,6 +93,6 @@ def _loss_spans(messages: Column) -> Column:
 
     def spans(each: Column) -> Column:
         lengths = F.transform(each, lambda message: F.length(message.header) + F.length(message.body) + 1)
-        return F.array_compact(F.zip_with(each, running_totals(lengths), span))
+        return F.array_compact(F.zip_with(each, running(lengths), span))
 
     return let(messages, spans)

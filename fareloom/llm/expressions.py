@@ -35,14 +35,14 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)
 
 
-def running_totals(numbers: Column) -> Column:
-    """The prefix sums of an array. They are built by doubling, as appending one by one takes quadratic time."""
+def running(counts: Column, combine: Callable[[Column, Column], Column] = add) -> Column:
+    """The running sums, or maxima, of an array of counts. Built by doubling, as appending takes quadratic time."""
 
-    def widen(sums: Column, step: Column) -> Column:
+    def widen(so_far: Column, step: Column) -> Column:
         reach = F.pow(F.lit(2), step).cast("int")
-        return F.transform(sums, lambda value, at: value + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(so_far, lambda value, at: combine(value, F.coalesce(F.get(so_far, at - reach), F.lit(0))))
 
     def steps(values: Column) -> Column:
         return F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
 
-    return let(numbers, lambda values: F.aggregate(steps(values), values, widen))
+    return let(counts, lambda values: F.aggregate(steps(values), values, widen))

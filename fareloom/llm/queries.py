@@ -2,18 +2,81 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.llm.chat import rotate_perspectives
 from fareloom.llm.corpus import read_corpus_table, read_documents, whole_text
+from fareloom.llm.decontamination import flag_contaminated
+from fareloom.llm.language import fit_languages, identify_languages
+from fareloom.llm.minhash import Resemblance
 from fareloom.llm.mixing import plan_mix
+from fareloom.llm.near_duplicates import find_near_duplicates
+from fareloom.llm.personal_data import find_personal_data, fit_span_classifier
 from fareloom.llm.quality import judge_quality
+from fareloom.llm.repeats import remove_repeats
 from fareloom.llm.sharding import assign_shards
+from fareloom.llm.span_kinds import BASE_KINDS
+from fareloom.llm.toxicity import fit_toxicity, score_toxicity
 
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language and language spans of every document, learned from three quarters of them."""
+    documents, held_out = read_documents(spark, data_dir), _fold(4) == 2
+    labelled = identify_languages(documents, fit_languages(documents.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an exact or edited copy of a benchmark item, and where the closest is."""
+    return flag_contaminated(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document and its nearest examples, learned from four fifths of the labels."""
+    documents, held_out = read_documents(spark, data_dir), _fold(5) == 0
+    model = fit_toxicity(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "evidence")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when strings of 100 bytes stay only where they first occur."""
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda so_far, span: so_far + span.end - span.start)
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of the base kinds, and a list of all spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    documents = read_documents(spark, data_dir)
+    return find_personal_data(documents, fit_span_classifier(documents)).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(listed(F.filter("spans", lambda span: span.base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every document, where documents are linked by sharing 80 percent of their 4-word shingles."""
+    return find_near_duplicates(read_documents(spark, data_dir), Resemblance(shingle_words=4)).drop("row_key")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document, in 16 shards whose row counts are at most one apart."""
     described = read_corpus_table(spark, data_dir, "documents").select(
@@ -41,3 +104,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text statistics of every document, and whether the base rules and the outlier test let it stay."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judge_quality(read_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def _fold(n_folds: int) -> Column:
+    """A split by id that any other tool can reproduce."""
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds
