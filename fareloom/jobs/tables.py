@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.sources.store import Store
-from fareloom.sources.tables import local_table
+from fareloom.sources.store import Replace, Store
 
 
 def show_table(spark: SparkSession, store: str, table: str) -> DataFrame:
@@ -20,9 +19,10 @@ def export_table(spark: SparkSession, store: str, table: str, output: str) -> Da
 
 
 def compact_table(spark: SparkSession, store: str, table: str) -> DataFrame:
-    """Rewrite a table as one folder, after many appends or upserts.
+    """Rewrite a table as one folder, after many appends, and return it.
 
-    Returns that folder. The others beside it may be removed once no reader is using them.
+    Its older folders may be removed once no reader is using them.
     """
     tables = Store(spark, store)
-    return local_table(spark, [(tables.compact(table),)], "folder string")
+    tables.commit({table: Replace(tables.read(table).hint("rebalance"))})
+    return tables.read(table)

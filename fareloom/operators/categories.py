@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.vectors import UNKNOWN_CODE, pack_features
 from fareloom.models.network import MAX_EMBEDDING_WIDTH
-from fareloom.operators.keyed import broadcast_if_small, fetch_if_small
+from fareloom.operators.keyed import broadcast_if_small, is_small
 from fareloom.operators.ordered import with_rank
 from fareloom.schema import ColumnRoles
+from fareloom.session import checkpoint
 from fareloom.sources.tables import local_table
 
 
@@ -24,18 +25,16 @@ def fit_dictionaries(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     slots = {f"value_{index}": name for index, name in enumerate(features)}
     renamed = rows.select(*[F.col(name).alias(slot) for slot, name in slots.items()])
     feature = F.coalesce(*[F.when(F.col(slot).isNotNull(), name) for slot, name in slots.items()])
-    values = (
+    values = checkpoint(
         renamed.groupingSets([[slot] for slot in slots], *slots)
         .agg(F.grouping_id())
         .select(feature.alias("feature"), *slots)
         .where(F.col("feature").isNotNull())
     )
-    few = fetch_if_small(values)
-    if few is None:
-        ranked = with_rank(values, ["feature"], list(slots))
+    if is_small(values):
+        ranked = values.withColumn("rank", F.row_number().over(Window.partitionBy("feature").orderBy(*slots)))
     else:
-        rank = F.row_number().over(Window.partitionBy("feature").orderBy(*slots))
-        ranked = rows.sparkSession.createDataFrame(few, values.schema).withColumn("rank", rank)
+        ranked = with_rank(values, ["feature"], list(slots))
     return ranked.select(
         "feature",
         F.coalesce(*[F.col(slot).cast("string") for slot in slots]).alias("level"),

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The most that is ever fetched from Spark in order to be sent to every executor.
+from fareloom.operators.ordered import with_rank
+from fareloom.session import checkpoint
+
+# The most of a computed table that is ever sent to every executor.
 SMALL_TABLE_ROWS = 200_000
 SMALL_TABLE_BYTES = 32 * 2**20
-SMALL_KEY_COUNT = 2_000_000
 
 
 def latest(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
@@ -24,13 +25,14 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     """The first ``k`` rows of each key, with their ``rank`` from 1.
 
     Spark applies the limit before the shuffle as well, so a busy key reaches its task already cut down.
-    It does so only up to a configured ``k``; rank larger shares with ``ordered.with_rank``.
+    It does so only up to a configured ``k``; larger shares are ranked in slices.
     """
     most = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if 0 <= most < k:
-        raise ValueError(f"k may be at most {most}")
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    if k > most:
+        ranked = with_rank(rows, keys, order)
+    else:
+        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | list[str], how: str = "left") -> DataFrame:
@@ -48,30 +50,17 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= SMALL_TABLE_ROWS else stored
 
 
-def with_keys_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The rows of a large ``table`` whose integer ``key`` occurs in ``rows``.
-
-    Files outside the range of these keys are skipped. If the keys are few enough to be broadcast, the
-    table isn't shuffled either.
-    """
-    low, high, n = rows.agg(F.min(key), F.max(key), F.count(key)).first()
-    keys = rows.select(key).distinct().hint("broadcast" if n <= SMALL_KEY_COUNT else "merge")
-    return table.where(F.col(key).between(F.lit(low), F.lit(high))).join(keys, key, "left_semi")
-
-
-def fetch_if_small(rows: DataFrame) -> pa.Table | None:
-    """All of ``rows`` if they are within the small-table bounds, otherwise None."""
-    head = rows.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    return head if head.num_rows <= SMALL_TABLE_ROWS and head.nbytes <= SMALL_TABLE_BYTES else None
+def is_small(stored: DataFrame) -> bool:
+    """Whether a stored table is within the small-table bounds. Spark measures it; no row is fetched."""
+    n_rows, n_bytes = stored.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(F.struct("*").cast("string"))))).first()
+    return n_rows <= SMALL_TABLE_ROWS and n_bytes <= SMALL_TABLE_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows``, computed and marked for broadcast if they measure small, else marked for a shuffle join.
+    """``rows``, computed and marked for broadcast if they measure small; else Spark decides.
 
     This is for derived tables, whose size the planner can only guess until the other side of the join has
     been shuffled already.
     """
-    small = fetch_if_small(rows)
-    if small is None:
-        return rows.hint("merge")
-    return F.broadcast(rows.sparkSession.createDataFrame(small, rows.schema))
+    stored = checkpoint(rows)
+    return F.broadcast(stored) if is_small(stored) else stored

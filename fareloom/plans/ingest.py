@@ -14,7 +14,7 @@ from fareloom.sources.tables import table_path
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good line of the delivered files as a typed trip, repeats included."""
-    return trip_csv.read_trip_files(spark, table_path(data_dir, "trip_lines")).drop("line_no")
+    return trip_csv.read_trip_files(spark, table_path(data_dir, "trip_lines"))
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,12 @@ def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_files(spark, table_path(data_dir, "trip_lines"), scratch_folder(spark, "ingest"))
 
 
+def ingest_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per delivered trip, reading each file by its own header and keeping its further columns."""
+    source, output = table_path(data_dir, "trip_lines"), scratch_folder(spark, "ingest")
+    return ingest.ingest_files(spark, source, output, by_header=True)
+
+
 def merge_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed trips with the delivered ones upserted, each marked inserted, updated or unchanged."""
     return ingest.merge_files(spark, table_path(data_dir, "trip_lines"), working_copy(spark, data_dir))

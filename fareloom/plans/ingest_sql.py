@@ -31,6 +31,22 @@ _FIELDS = rf"""(
     )
 )"""
 
+_FITS_ITS_COLUMN = """
+    CASE WHEN position = 1 THEN is_bigint WHEN field = '' THEN true
+        WHEN position = 2 THEN is_time WHEN position = 8 THEN is_int ELSE is_double END
+"""
+
+_TYPED_FIELDS = """
+    try_cast(fields[1] AS BIGINT) AS trip_id,
+    try_cast(fields[2][1:19] AS TIMESTAMP) AS pickup_datetime,
+    try_cast(fields[3] AS DOUBLE) AS fare_amount,
+    try_cast(fields[4] AS DOUBLE) AS pickup_longitude,
+    try_cast(fields[5] AS DOUBLE) AS pickup_latitude,
+    try_cast(fields[6] AS DOUBLE) AS dropoff_longitude,
+    try_cast(fields[7] AS DOUBLE) AS dropoff_latitude,
+    try_cast(fields[8] AS INT) AS passenger_count
+"""
+
 _JUDGED_LINES = f"""(
     SELECT *, CASE
         WHEN file_name NOT IN (SELECT file_name FROM trip_lines WHERE line_no = 1 AND line = '{_HEADER}')
@@ -41,24 +57,12 @@ _JUDGED_LINES = f"""(
     END AS reason
     FROM {_SPLIT_LINES} LEFT JOIN (
         SELECT file_name, line_no, min(position) AS first_misfit FROM {_FIELDS}
-        WHERE NOT CASE WHEN position = 1 THEN is_bigint WHEN field = '' THEN true
-            WHEN position = 2 THEN is_time WHEN position = 8 THEN is_int ELSE is_double END
+        WHERE NOT {_FITS_ITS_COLUMN}
         GROUP BY ALL
     ) USING (file_name, line_no)
 )"""
 
-_GOOD_LINES = f"""(
-    SELECT file_name, line_no,
-        try_cast(fields[1] AS BIGINT) AS trip_id,
-        try_cast(fields[2][1:19] AS TIMESTAMP) AS pickup_datetime,
-        try_cast(fields[3] AS DOUBLE) AS fare_amount,
-        try_cast(fields[4] AS DOUBLE) AS pickup_longitude,
-        try_cast(fields[5] AS DOUBLE) AS pickup_latitude,
-        try_cast(fields[6] AS DOUBLE) AS dropoff_longitude,
-        try_cast(fields[7] AS DOUBLE) AS dropoff_latitude,
-        try_cast(fields[8] AS INT) AS passenger_count
-    FROM {_JUDGED_LINES} WHERE reason IS NULL
-)"""
+_GOOD_LINES = f"(SELECT file_name, line_no, {_TYPED_FIELDS} FROM {_JUDGED_LINES} WHERE reason IS NULL)"
 
 CSV_SCAN = f"SELECT file_name, {_TRIP} FROM {_GOOD_LINES}"
 
@@ -88,6 +92,30 @@ INGEST_TRIP_FILES = f"""
     QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY file_name DESC, line_no DESC) = 1
 """
 
+INGEST_BY_HEADER = f"""
+    WITH cells AS {_FIELDS},
+    headers AS (
+        SELECT file_name, width, position AS place, field AS name,
+            list_position(string_split('{_HEADER}', ','), field) AS known
+        FROM cells WHERE line_no = 1
+    ),
+    accepted AS (SELECT file_name FROM headers GROUP BY 1 HAVING count(known) = 8 AND count(DISTINCT known) = 8),
+    named AS (
+        SELECT * RENAME (known AS position)
+        FROM (SELECT * RENAME (position AS place) FROM cells WHERE line_no <> 1)
+        JOIN headers USING (file_name, width, place) SEMI JOIN accepted USING (file_name)
+    ),
+    good AS (
+        SELECT file_name, line_no, list(field ORDER BY position) FILTER (position IS NOT NULL) AS fields,
+            coalesce(list(name ORDER BY place) FILTER (position IS NULL), []) AS extra_columns,
+            coalesce(list(field ORDER BY place) FILTER (position IS NULL), []) AS extra_values
+        FROM named GROUP BY 1, 2 HAVING bool_and(position IS NULL OR {_FITS_ITS_COLUMN})
+    )
+    SELECT {_TRIP}, file_name, extra_columns, extra_values, count(*) OVER (PARTITION BY trip_id) AS deliveries
+    FROM (SELECT *, {_TYPED_FIELDS} FROM good)
+    QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY file_name DESC, line_no DESC) = 1
+"""
+
 MERGE_TRIP_FILES = f"""
     WITH delivered AS (SELECT {_TRIP} FROM ({INGEST_TRIP_FILES})),
     changed AS (SELECT * FROM delivered EXCEPT SELECT {_TRIP} FROM trips)

@@ -16,7 +16,9 @@ def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 def working_copy(spark: SparkSession, data_dir: str) -> str:
     """The location of a new store that starts out as the folder's tables. No rows are copied."""
-    return Store.clone(spark, data_dir, scratch_folder(spark, "tables")).root.uri
+    store = Store(spark, scratch_folder(spark, "tables"))
+    store.start_from(data_dir)
+    return store.root.uri
 
 
 def default_run_id(spark: SparkSession, data_dir: str) -> str:

@@ -7,7 +7,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -82,9 +82,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table, of which later passes read only what they need."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` whose tables last only for the block. They share a new folder, which is removed at its end."""
+    folder = scratch_folder(spark, "scratch")
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        Location(spark, folder).remove()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. What is lost with one is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -101,6 +118,11 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _zipped(package: Path) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -24,9 +27,14 @@ class Location:
     def is_folder(self) -> bool:
         return self.exists() and self._system.getFileStatus(self._path).isDirectory()
 
-    def count_entries(self) -> int:
-        """How many files and folders lie directly in this folder; 0 if there is no such folder."""
-        return len(self._system.listStatus(self._path)) if self.exists() else 0
+    def names(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob pattern."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest of ``names``, without fetching the others; None if there is none, or no such folder."""
+        entries = self._matches(pattern)
+        return entries[len(entries) - 1].getPath().getName() if len(entries) else None
 
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
@@ -55,3 +63,12 @@ class Location:
         self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self.uri} to {target.uri}")
+
+    def remove(self) -> None:
+        """Delete this folder and all in it. Only for a folder that the caller has just made."""
+        self._system.delete(self._path, True)
+
+    def _matches(self, pattern: str) -> Sequence:
+        """Hadoop returns the matches of a pattern sorted by name."""
+        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.uri)
+        return self._system.globStatus(Location(self._spark, f"{folder}/{pattern}")._path) or []

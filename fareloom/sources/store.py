@@ -7,8 +7,8 @@ one small numbered manifest then names the folders that make up every table::
     <root>/<table>/<random id>/part-*.parquet
     <root>/_commits/0000000007.json
 
-A job that stops before its manifest is in place has changed nothing. Files are never rewritten or
-removed. A store takes one writer at a time; a writer that finds itself overtaken fails.
+Reading a table is always a plain scan of its folders. A job that stops before its manifest is in place has
+changed nothing. A store takes one writer at a time; a writer that finds itself overtaken fails.
 """
 
 from __future__ import annotations
@@ -16,30 +16,26 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareloom.operators.keyed import latest
 from fareloom.schema import TABLE_SCHEMAS
 from fareloom.sources.files import Location
 
 log = logging.getLogger(__name__)
 
-# This many upserts of one generation are folded into one of the next. A stream's table so stays a small plan
-# to read, and each of its rows is copied only a few times however long the stream runs.
-UPSERTS_PER_FOLD = 6
+_VERSION_DIGITS = 10
 
 
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the whole content of a table. One that is partitioned can only be replaced again."""
+    """Make ``rows`` the whole content of a table. One written with ``partition_by`` can only be replaced again."""
 
     rows: DataFrame
     partition_by: Sequence[str] = ()
@@ -53,14 +49,27 @@ class Append:
 
 
 @dataclass(frozen=True)
-class Upsert:
-    """Let ``rows``, unique by their non-null ``keys``, take the place of stored rows with the same keys."""
+class Parts:
+    """Some partitions of a table: those whose ``numbers`` the integer SQL expression ``rule`` gives."""
+
+    rule: str
+    numbers: Collection[int]
+    inverted: bool = False
+
+    def others(self) -> Parts:
+        """All of the table that is not read for these parts."""
+        return replace(self, inverted=not self.inverted)
+
+
+@dataclass(frozen=True)
+class Swap:
+    """Put ``rows`` in the place of what ``Store.read`` gives for these ``parts``. Other partitions stay as they are."""
 
     rows: DataFrame
-    keys: Sequence[str]
+    parts: Parts
 
 
-Change = Replace | Append | Upsert
+Change = Replace | Append | Swap
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -69,57 +78,62 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Table:
-    """A table's entry in the manifest."""
+    """A table's entry in the manifest: each folder with its partition under ``rule``, or None if it is mixed."""
 
     schema: str | None
-    folders: list[str]
-    keys: list[str] = field(default_factory=list)
-    upserts: dict[str, int] = field(default_factory=dict)
-    """The folders whose rows override those in ``folders``, oldest first, each with its generation."""
+    folders: dict[str, int | None] = field(default_factory=dict)
+    rule: str | None = None
+
+    def folders_of(self, parts: Parts | None) -> list[str]:
+        def may_hold(number: int | None) -> bool:
+            return number is None or parts.rule != self.rule or number in parts.numbers
+
+        return [folder for folder, number in self.folders.items() if not parts or may_hold(number) != parts.inverted]
 
 
 class Store:
     """The tables under ``root`` as they stood when it was opened, plus the commits made through it.
 
-    A table that no commit has touched is read from ``<name>.parquet`` in the root, so any folder of
-    plain Parquet tables can be opened as a store.
+    A table that no commit has touched is read from ``<name>.parquet`` in the root, so any folder of plain
+    Parquet tables can be opened as a store. Giving a version ``known`` to exist saves listing the commits.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, known: int | None = None) -> None:
         self.spark = spark
         self.root = Location(spark, root)
-        self.version = (self.root / "_commits").count_entries()
-        self._manifest = {"origin": None, "tables": {}, "marks": {}}
+        if known is None:
+            last = (self.root / "_commits").last_name("[0-9]" * _VERSION_DIGITS + ".json")
+            known = int(last.removesuffix(".json")) if last else 0
+        self.version = known
+        while self._manifest_file(self.version + 1).exists():
+            self.version += 1
+        self._manifest = {"tables": {}, "marks": {}}
         if self.version:
             self._manifest = json.loads(self._manifest_file(self.version).read())
 
-    @classmethod
-    def clone(cls, spark: SparkSession, origin: str, root: str) -> Store:
-        """Start a store whose tables begin as the Parquet tables in ``origin``, which stays untouched."""
-        store = cls(spark, root)
-        if store.version:
-            raise FileExistsError(f"there is a store at {root} already")
-        store._publish({**store._manifest, "origin": Location(spark, origin).uri})
-        return store
+    def start_from(self, origin: str) -> None:
+        """Let the library's tables in this new store begin as the Parquet tables in ``origin``, which is only read."""
+        if self.version:
+            raise FileExistsError(f"there is a store at {self.root.uri} already")
+        found = {name: Location(self.spark, f"{origin}/{name}.parquet") for name in TABLE_SCHEMAS}
+        self._record({name: _Table(TABLE_SCHEMAS[name], {at.uri: None}) for name, at in found.items() if at.exists()})
 
     def has(self, name: str) -> bool:
-        return bool(self._table(name).folders)
+        return name in self._manifest["tables"] or bool(self._table(name).folders)
 
     def mark(self, name: str) -> int | None:
         """The last value committed under ``name``, such as the number of a stream's latest batch."""
         return self._manifest["marks"].get(name)
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table. One of the library's own tables is empty until something is written to it."""
+    def read(self, name: str, parts: Parts | None = None) -> DataFrame:
+        """The rows of a table, or of just those folders that may hold rows of ``parts``.
+
+        One of the library's own tables is empty until something is written to it.
+        """
         table = self._table(name)
         if not table.folders and not table.schema:
             raise LookupError(f"no table {name!r} in {self.root.uri}")
-        rows = self._scan(table, table.folders)
-        if not table.upserts:
-            return rows
-        upserts = list(table.upserts)
-        untouched = rows.join(self._scan(table, upserts), table.keys, "left_anti").select(*rows.columns)
-        return untouched.unionByName(self._newest_rows(table, upserts))
+        return self._scan(table, table.folders_of(parts))
 
     def commit(self, changes: Mapping[str, Change], marks: Mapping[str, int] | None = None) -> None:
         """Write the changes side by side, then make all of them visible at once, together with ``marks``."""
@@ -128,52 +142,34 @@ class Store:
                 name: pool.submit(inheritable_thread_target(self.spark)(self._apply), name, change)
                 for name, change in changes.items()
             }
-        tables = {**self._manifest["tables"], **{name: asdict(write.result()) for name, write in writes.items()}}
-        self._publish({**self._manifest, "tables": tables, "marks": {**self._manifest["marks"], **(marks or {})}})
+        self._record({name: write.result() for name, write in writes.items()}, marks)
         log.info("commit %d at %s: %s", self.version, self.root.uri, ", ".join(changes))
 
-    def compact(self, name: str) -> str:
-        """Rewrite a table as one folder, and return that folder."""
-        self.commit({name: Replace(self.read(name).hint("rebalance"))})
-        return self._uri(*self._table(name).folders)
-
     def _table(self, name: str) -> _Table:
         if name in self._manifest["tables"]:
             return _Table(**self._manifest["tables"][name])
-        origin = self._manifest["origin"]
-        plain = f"{origin}/{name}.parquet" if origin else f"{name}.parquet"
-        return _Table(TABLE_SCHEMAS.get(name), [plain] if Location(self.spark, self._uri(plain)).exists() else [])
+        plain = f"{name}.parquet"
+        return _Table(TABLE_SCHEMAS.get(name), {plain: None} if (self.root / plain).exists() else {})
 
     def _apply(self, name: str, change: Change) -> _Table:
         """Write a change's rows, and return the entry that would make them part of the table."""
-        table, rows = self._table(name), change.rows
+        table, rows, folder = self._table(name), change.rows, f"{name}/{uuid.uuid4().hex}"
         if isinstance(change, Replace):
-            return _Table(_ddl(rows), [self._write(name, rows, change.partition_by)])
-        if not table.folders:
-            return _Table(_ddl(rows), [self._write(name, rows)])
-        stored = self._scan(table, table.folders[-1:])
+            rows.write.parquet(self._uri(folder), partitionBy=list(change.partition_by) or None)
+            return _Table(_ddl(rows), {folder: None})
+        stored = self._scan(table, list(table.folders)[-1:]) if table.folders else rows
         if sorted(stored.dtypes) != sorted(rows.dtypes):
             raise ValueError(f"table {name!r} has the columns {stored.dtypes}, not {rows.dtypes}")
-        table = replace(table, schema=_ddl(stored))
         if isinstance(change, Append):
-            return replace(table, folders=[*table.folders, self._write(name, rows)])
-        table = replace(table, keys=list(change.keys), upserts={**table.upserts, self._write(name, rows): 0})
-        return self._folded(name, table)
-
-    def _folded(self, name: str, table: _Table, generation: int = 0) -> _Table:
-        peers = [folder for folder, own in table.upserts.items() if own == generation]
-        if len(peers) < UPSERTS_PER_FOLD:
-            return table
-        upserts = {folder: own for folder, own in table.upserts.items() if own > generation}
-        upserts[self._write(name, self._newest_rows(table, peers))] = generation + 1
-        return self._folded(name, replace(table, upserts=upserts), generation + 1)
-
-    def _newest_rows(self, table: _Table, upserts: Sequence[str]) -> DataFrame:
-        scans = [self._scan(table, [folder]) for folder in upserts]
-        if len(scans) == 1:
-            return scans[0]
-        numbered = [scan.withColumn("_upsert", F.lit(number)) for number, scan in enumerate(scans)]
-        return latest(reduce(DataFrame.union, numbered), table.keys, "_upsert").drop("_upsert")
+            rows.write.parquet(self._uri(folder))
+            return replace(table, schema=_ddl(stored), folders={**table.folders, folder: None})
+
+        numbered = rows.withColumn("partition", F.expr(change.parts.rule)).hint("rebalance", "partition")
+        numbered.write.parquet(self._uri(folder), partitionBy="partition")
+        written = {f"{folder}/{each}": int(each.split("=")[1]) for each in (self.root / folder).names("partition=*")}
+        swapped = set(table.folders_of(change.parts))
+        staying = {each: number for each, number in table.folders.items() if each not in swapped}
+        return _Table(_ddl(stored), staying | written, change.parts.rule)
 
     def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
         if not table.schema:
@@ -185,10 +181,9 @@ class Store:
         # Spark lists partition columns last.
         return rows if rows.columns == columns.names else rows.select(*columns.names)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(self._uri(folder), partitionBy=list(partition_by) or None)
-        return folder
+    def _record(self, tables: Mapping[str, _Table], marks: Mapping[str, int] | None = None) -> None:
+        entries = self._manifest["tables"] | {name: asdict(table) for name, table in tables.items()}
+        self._publish({"tables": entries, "marks": {**self._manifest["marks"], **(marks or {})}})
 
     def _publish(self, manifest: dict) -> None:
         pending = self.root / f"_pending/{uuid.uuid4().hex}.json"
@@ -201,7 +196,7 @@ class Store:
         self.version += 1
 
     def _manifest_file(self, version: int) -> Location:
-        return self.root / f"_commits/{version:010d}.json"
+        return self.root / f"_commits/{version:0{_VERSION_DIGITS}d}.json"
 
     def _uri(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.root.uri}/{folder}"

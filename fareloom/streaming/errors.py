@@ -8,50 +8,53 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareloom.functions.numeric import is_finite
 from fareloom.operators.errors import paid_fares, residual_sums, summary_from_sums
-from fareloom.operators.keyed import with_keys_of
-from fareloom.session import checkpoint
-from fareloom.sources.store import Append, Upsert
+from fareloom.session import cached
+from fareloom.sources.partitions import IDS_PER_RANGE, by_id_range, by_quarter, touched_by
+from fareloom.sources.store import Parts, Swap
 from fareloom.streaming.runner import Batch, Pace, read_stream, start_stream
 
 _KEYS = ["run_id", "day"]
 
 
 def track_prediction_errors(
-    spark: SparkSession, trips: str, predictions: str, output: str, pace: Pace = Pace()
+    spark: SparkSession,
+    trips: str,
+    predictions: str,
+    output: str,
+    pace: Pace = Pace(),
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> StreamingQuery:
     """Match arriving quotes with arriving fares, and keep each run's error per day in ``daily_errors``.
 
     Either half of a match may come first, by any margin, and a repeated quote counts once. No half can
     thus ever be forgotten. A stream-to-stream join would hold them all in state on the executors; here
-    they are appended to the table ``halves``, in which each batch looks up the trips that it touches.
+    they lie in the table ``halves``, of which a batch reads only the ranges of trip ids that it touches.
     """
     quotes = read_stream(spark, predictions, "predictions", pace).where(is_finite("prediction"))
     dated = quotes.select("trip_id", "run_id", F.col("scored_at").cast("date").alias("day"), "prediction")
     arrivals = dated.unionByName(paid_fares(read_stream(spark, trips, "trips", pace)), allowMissingColumns=True)
-    return start_stream(arrivals, output, "daily_errors", _add_batch, pace)
+    rule = by_id_range("trip_id", ids_per_range)
+    return start_stream(arrivals, output, "daily_errors", lambda batch: _add_batch(batch, rule), pace)
 
 
-def _add_batch(batch: Batch) -> None:
-    halves = _with_earlier_halves(batch)
-    quotes = halves.where(F.col("label").isNull()).drop("label")
-    fares = halves.where(F.col("label").isNotNull()).select("trip_id", "label", F.col("new").alias("new_fare"))
-    new_pairs = quotes.join(fares, "trip_id").where(F.col("new") | F.col("new_fare"))
-    sums = new_pairs.groupBy(*_KEYS).agg(*residual_sums())
-    if batch.store.has("daily_errors"):
-        sums = checkpoint(sums)
-        sums = sums.union(batch.store.read("daily_errors").join(sums, _KEYS, "left_semi").select(*sums.columns))
-    batch.commit(
-        {
-            "halves": Append(halves.where("new").drop("new")),
-            "daily_errors": Upsert(summary_from_sums(sums, _KEYS), _KEYS),
-        }
-    )
-
-
-def _with_earlier_halves(batch: Batch) -> DataFrame:
-    """Every distinct half of the trips in the batch, marked ``new`` unless an earlier batch had it."""
+def _add_batch(batch: Batch, rule: str) -> None:
+    ranges = touched_by(batch.rows, rule)
+    with cached(_with_earlier_halves(batch, ranges)) as halves, cached(_new_sums(halves)) as sums:
+        quarters = touched_by(sums, by_quarter("day"))
+        earlier = batch.store.read("daily_errors", quarters) if batch.store.has("daily_errors") else sums.limit(0)
+        totals = summary_from_sums(sums.union(earlier.select(*sums.columns)), _KEYS)
+        batch.commit({"halves": Swap(halves.drop("new"), ranges), "daily_errors": Swap(totals, quarters)})
+
+
+def _with_earlier_halves(batch: Batch, ranges: Parts) -> DataFrame:
+    """Every distinct half in these ranges of ids, marked ``new`` unless an earlier batch had it."""
     halves = batch.rows.withColumn("new", F.lit(True))
     if batch.store.has("halves"):
-        earlier = with_keys_of(batch.store.read("halves"), batch.rows, "trip_id")
-        halves = halves.unionByName(earlier.withColumn("new", F.lit(False)))
-    return checkpoint(halves.groupBy(*batch.rows.columns).agg(F.bool_and("new").alias("new")))
+        halves = halves.unionByName(batch.store.read("halves", ranges).withColumn("new", F.lit(False)))
+    return halves.groupBy(*batch.rows.columns).agg(F.bool_and("new").alias("new"))
+
+
+def _new_sums(halves: DataFrame) -> DataFrame:
+    quotes = halves.where(F.col("label").isNull()).drop("label")
+    fares = halves.where(F.col("label").isNotNull()).select("trip_id", "label", F.col("new").alias("new_fare"))
+    return quotes.join(fares, "trip_id").where(F.col("new") | F.col("new_fare")).groupBy(*_KEYS).agg(*residual_sums())

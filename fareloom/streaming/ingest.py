@@ -6,20 +6,25 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareloom.jobs.ingest import parsed_files
+from fareloom.jobs.ingest import line_reports
 from fareloom.operators.deliveries import newest_deliveries
-from fareloom.operators.keyed import with_keys_of
-from fareloom.sources.lines import is_line_table, number_lines, scan_text
-from fareloom.sources.store import Append, Upsert
+from fareloom.session import scratch_tables
+from fareloom.sources.lines import is_line_table, scan_text
+from fareloom.sources.partitions import IDS_PER_RANGE, by_id_range, touched_by
+from fareloom.sources.store import Append, Swap
+from fareloom.sources.trip_csv import good_lines, parse_lines
 from fareloom.streaming.runner import Batch, Pace, read_stream, start_stream, stream_reader
 
 
-def ingest_arriving_files(spark: SparkSession, source: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
+def ingest_arriving_files(
+    spark: SparkSession, source: str, output: str, pace: Pace = Pace(), ids_per_range: int = IDS_PER_RANGE
+) -> StreamingQuery:
     """Upsert the trips of whole CSV files, as they appear in a folder, into ``trips``.
 
     A stored trip remembers the file and line that it came from and competes with each new delivery, so
     the order of arrival doesn't matter. Bad lines are appended to ``quarantine``, and counted in
-    ``file_counts``. A ``source`` that ends in ``.parquet`` takes tables of numbered lines instead.
+    ``file_counts``. A ``source`` that ends in ``.parquet`` takes tables of numbered lines instead. A batch
+    reads and rewrites only the ranges of ids that it touches.
     """
     if is_line_table(source):
         arrivals = read_stream(spark, source, "trip_lines", pace)
@@ -27,12 +32,13 @@ def ingest_arriving_files(spark: SparkSession, source: str, output: str, pace: P
         arrivals = scan_text(spark, stream_reader(spark, pace), source)
 
     def upsert(batch: Batch) -> None:
-        lines = batch.rows if is_line_table(source) else number_lines(batch.rows)
-        with parsed_files(lines) as (good, reports):
-            rivals = good.withColumn("deliveries", F.lit(1))
+        with scratch_tables(batch.store.spark) as keep:
+            parsed = parse_lines(batch.rows, keep)
+            rivals = good_lines(parsed).withColumn("deliveries", F.lit(1))
+            parts = touched_by(rivals, by_id_range("trip_id", ids_per_range))
             if batch.store.has("trips"):
-                rivals = rivals.unionByName(with_keys_of(batch.store.read("trips"), good, "trip_id"))
-            appended = {name: Append(rows) for name, rows in reports.items()}
-            batch.commit({"trips": Upsert(newest_deliveries(rivals), ["trip_id"]), **appended})
+                rivals = rivals.unionByName(batch.store.read("trips", parts))
+            appended = {name: Append(rows) for name, rows in line_reports(parsed).items()}
+            batch.commit({"trips": Swap(newest_deliveries(rivals), parts), **appended})
 
     return start_stream(arrivals, output, "trips", upsert, pace)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareloom.registry.aliases import ALIAS_KEY, current_aliases, with_run
-from fareloom.sources.store import Store, Upsert
-from fareloom.streaming.runner import Pace, read_stream, state_layout, stream_into
+from fareloom.sources.partitions import by_hash
+from fareloom.sources.store import Store
+from fareloom.streaming.runner import Pace, read_stream, state_layout, stream_upserts
 
 
 def track_run_metrics(spark: SparkSession, run_metrics: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -22,7 +23,7 @@ def track_run_metrics(spark: SparkSession, run_metrics: str, output: str, pace:
         F.count("*").alias("n_writes"),
     )
     with state_layout(spark, pace, on_disk=True):
-        return stream_into(current, output, "current_metrics", lambda rows: Upsert(rows, keys), pace, "update")
+        return stream_upserts(current, output, "current_metrics", keys, by_hash("run_id"), pace)
 
 
 def track_aliases(
@@ -31,8 +32,8 @@ def track_aliases(
     """Keep the version and the run that each alias points to in ``current_aliases``."""
     aliases = current_aliases(read_stream(spark, alias_events, "alias_events", pace))
 
-    def resolved(moved: DataFrame) -> Upsert:
-        return Upsert(with_run(moved, Store(moved.sparkSession, registry).read("model_versions")), ALIAS_KEY)
+    def resolved(moved: DataFrame) -> DataFrame:
+        return with_run(moved, Store(moved.sparkSession, registry).read("model_versions"))
 
     with state_layout(spark, pace, on_disk=True):
-        return stream_into(aliases, output, "current_aliases", resolved, pace, "update")
+        return stream_upserts(aliases, output, "current_aliases", ALIAS_KEY, by_hash("model_name"), pace, resolved)

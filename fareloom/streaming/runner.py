@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from fareloom.schema import TABLE_SCHEMAS
-from fareloom.session import configured
+from fareloom.session import cached, configured
+from fareloom.sources.partitions import upsert
 from fareloom.sources.store import Change, Store
 
 _STATE_ON_DISK = {
@@ -65,10 +66,12 @@ def start_stream(
     stream: DataFrame, output: str, name: str, apply: Callable[[Batch], None], pace: Pace, mode: str = "append"
 ) -> StreamingQuery:
     """Call ``apply`` for each batch that the store at ``output`` hasn't seen, going on from the last run."""
+    version = None
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        store = Store(rows.sparkSession, output)
-        applied = store.mark(name)
+        nonlocal version
+        store = Store(rows.sparkSession, output, known=version)
+        version, applied = store.version, store.mark(name)
         if applied is None or number > applied:
             apply(Batch(number, rows, store, name))
         elif number == applied:
@@ -89,6 +92,24 @@ def stream_into(
     return start_stream(stream, output, table, lambda batch: batch.commit({table: change(batch.rows)}), pace, mode)
 
 
+def stream_upserts(
+    aggregate: DataFrame,
+    output: str,
+    table: str,
+    keys: Sequence[str],
+    rule: str,
+    pace: Pace,
+    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> StreamingQuery:
+    """Keep a running ``aggregate`` in a table partitioned by ``rule``. ``complete`` may add columns to each update."""
+
+    def apply(batch: Batch) -> None:
+        with cached(batch.rows) as updates:
+            batch.commit({table: upsert(batch.store, table, complete(updates), keys, rule, replacing=updates)})
+
+    return start_stream(aggregate, output, table, apply, pace, "update")
+
+
 def state_layout(spark: SparkSession, pace: Pace, on_disk: bool = False) -> AbstractContextManager[None]:
     """Settings for a stateful stream started in this block, of which it keeps its own copy.
 

@@ -11,8 +11,9 @@ from fareloom.functions.times import start_of_hour
 from fareloom.models.scoring import score
 from fareloom.operators.trips import fare_lines, usable_features, with_features
 from fareloom.registry.saved_models import load_network
-from fareloom.sources.store import Append, Replace, Store, Upsert
-from fareloom.streaming.runner import Pace, read_stream, state_layout, stream_into
+from fareloom.sources.partitions import by_quarter
+from fareloom.sources.store import Append, Replace, Store
+from fareloom.streaming.runner import Pace, read_stream, state_layout, stream_into, stream_upserts
 
 
 def score_arriving_trips(
@@ -37,7 +38,7 @@ def track_hourly_fares(spark: SparkSession, trips: str, output: str, pace: Pace
         F.avg("distance").alias("mean_distance"),
     )
     with state_layout(spark, pace):
-        return stream_into(hours, output, "hourly_fares", lambda rows: Upsert(rows, ["hour_start"]), pace, "update")
+        return stream_upserts(hours, output, "hourly_fares", ["hour_start"], by_quarter("hour_start"), pace)
 
 
 def track_fare_lines(spark: SparkSession, trips: str, output: str, pace: Pace = Pace()) -> StreamingQuery:

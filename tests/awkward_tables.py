@@ -133,6 +133,8 @@ def _trip_lines(random: Random) -> list[tuple]:
         "no_header.csv": [GOOD_LINE, "", HEADER, GOOD_LINE],
         "quoted_header.csv": ['"' + HEADER.replace(",", '","') + '"', GOOD_LINE],
         "extra_column.csv": [HEADER + ",paid_by", GOOD_LINE + ",card", "3000000000" + GOOD_LINE[1:] + ","],
+        "turned.csv": [",".join(["note", *line.split(",")[::-1], "note"]) for line in (HEADER, *fresh[:5], "1,2")],
+        "named_twice.csv": [HEADER + ",fare_amount", GOOD_LINE + ",3"],
         "blank_header.csv": ["", "5", "", "6"],
     }
     numbered = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, start=1)]

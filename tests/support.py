@@ -3,17 +3,19 @@
 import itertools
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.schema import TABLE_SCHEMAS, TRIP_COLUMNS
+from fareloom.session import configured
 from fareloom.sources.store import Store
 
 NAN, INF = math.nan, math.inf
@@ -78,6 +80,14 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows_of(frame.select(*columns or "*"))), key=_sort_key)
 
 
+def final_plan(rows: DataFrame, mode: str = "simple") -> str:
+    """The plan as Spark ran it. The formatted mode goes on to describe each step, the first plan's included."""
+    with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}), redirect_stdout(StringIO()) as out:
+        rows.collect()
+        rows.explain(mode)
+    return out.getvalue() if mode == "formatted" else out.getvalue().split("== Initial Plan ==")[0]
+
+
 def run_sql(data_dir: str, statement: str) -> list[dict]:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
@@ -97,6 +107,18 @@ def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float
         assert _close(list(found.values()), list(wanted.values()), tolerance), f"{found} != {wanted}"
 
 
+@contextmanager
+def as_if_on(spark: SparkSession, cores: int) -> Iterator[None]:
+    """Vary all that follows from a cluster's size: parallelism, shuffle partitions, file splits and Arrow batches."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.leafNodeDefaultParallelism": str(cores),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(20_000 // cores),
+    }
+    with patch.object(type(spark.sparkContext), "defaultParallelism", cores), configured(spark, settings):
+        yield
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
