@@ -48,7 +48,12 @@ TABLE_SCHEMAS = {
         " decision string, champion_version bigint, challenger_version bigint,"
         " old_champion bigint, champion_r2 double"
     ),
-    "swap_log": "model_name string, seq bigint",
+    "registrations": "request_id bigint, model_name string, version bigint, experiment_id bigint, run_id string",
+    "swap_log": (
+        "model_name string, seq bigint, metric string, champion_r2 double, challenger_r2 double,"
+        " decision string, champion_version bigint, challenger_version bigint"
+    ),
+    "ordered_moves": "model_name string, alias string, seq bigint, previous_version bigint",
     "model_snapshots": (
         "model_name string, version bigint, run_id string, champion_run_id string, batch bigint,"
         " n_train bigint, n_test bigint, r2_train double, champion_rmse double, challenger_rmse double"
