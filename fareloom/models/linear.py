@@ -1,4 +1,4 @@
-"""Linear regression from one pass over the rows.
+"""Linear regression from the moments of the rows.
 
 The squared error of a linear model, and its gradient, depend on the rows only through their count, means
 and covariances. Spark aggregates those once; any number of gradient steps, learning rates or folds then
@@ -10,16 +10,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.hashing import fold_of, seeded_integer
 from fareloom.functions.numeric import VARIANCE_EPSILON, finite_or_null
 from fareloom.functions.vectors import code_among, literal
-from fareloom.operators.keyed import fetch_if_small
 from fareloom.schema import DEFAULT_SEED, ColumnRoles
 from fareloom.sources.tables import local_table
 
@@ -112,30 +111,9 @@ class Moments:
 
 
 def moments_by(rows: DataFrame, columns: Sequence[str], groups: Sequence[Column | str]) -> dict[tuple, Moments]:
-    """The moments of finite ``columns`` for each of a few groups, from one aggregation over all rows.
-
-    So many ``covar_pop`` states would overflow Spark's generated code, which plain sums of products don't.
-    Those lose no precision as long as they are taken around a typical row; any typical row will do.
-    """
-    typical = rows.select(*columns).head(31)
-    if not typical:
-        return {}
-    origin = np.median(np.array(typical, float), axis=0)
-    keys = [f"group_{index}" for index in range(len(groups))]
-    offsets = rows.select(*groups, *[F.col(name) - value for name, value in zip(columns, origin.tolist())])
-    terms = [F.col(name) for name in columns]
-    summary = offsets.toDF(*keys, *columns).groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.array(*map(F.sum, terms)).alias("sums"),
-        F.array(*[F.sum(a * b) for a, b in combinations_with_replacement(terms, 2)]).alias("products"),
-    )
-    table = fetch_if_small(summary)
-    if table is None:
-        raise ValueError("too many groups to fit a linear model over")
-    return {
-        tuple(row[key] for key in keys): Moments.around(origin, row["n"], row["sums"], row["products"])
-        for row in table.to_pylist()
-    }
+    """The moments of finite ``columns`` for each group, such as each fold. One small matrix per group is fetched."""
+    origin, sums = _centred_sums(rows, columns, groups)
+    return {tuple(row[: len(groups)]): Moments.around(origin, row.n, *_split(row, columns)) for row in sums.collect()}
 
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
@@ -143,6 +121,25 @@ def moments(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
     return moments_by(rows, columns, []).get(())
 
 
+def _centred_sums(rows: DataFrame, columns: Sequence[str], groups: Sequence[Column | str]) -> tuple[np.ndarray, DataFrame]:
+    """The means of all rows, and per group: ``n``, the sums of the offsets from them, and those of their products.
+
+    So many ``covar_pop`` states would overflow Spark's generated code. Plain sums don't, and lose no precision when
+    they are centred by a first pass.
+    """
+    origin = np.array(rows.agg(*[F.zeroifnull(F.avg(name)) for name in columns]).first(), float)
+    keys, terms = [f"group_{index}" for index in range(len(groups))], [F.col(name) for name in columns]
+    offsets = rows.select(*groups, *[term - mean for term, mean in zip(terms, origin.tolist())]).toDF(*keys, *columns)
+    summed = [*terms, *[a * b for a, b in combinations_with_replacement(terms, 2)]]
+    sums = [F.sum(term).alias(f"sum_{index}") for index, term in enumerate(summed)]
+    return origin, offsets.groupBy(*keys).agg(F.count("*").alias("n"), *sums)
+
+
+def _split(row: Row, columns: Sequence[str]) -> list[np.ndarray]:
+    """The sums of offsets, and those of products, in a row of ``_centred_sums``."""
+    return np.split([value for name, value in row.asDict().items() if name.startswith("sum_")], [len(columns)])
+
+
 def descent_history(spark: SparkSession, data: Moments | None, rate: float, steps: int) -> DataFrame:
     """One row per epoch with the ``weights``, ``bias`` and ``loss`` after that many steps."""
     states = data.descend(rate, steps) if data else []
@@ -175,7 +172,7 @@ def sweep_rates(spark: SparkSession, data: Moments | None, rates: Sequence[float
 
 
 def cross_validate(rows: DataFrame, roles: ColumnRoles, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The held-out error, fold by fold, of least squares on the numeric features. It reads the rows once."""
+    """The held-out error, fold by fold, of least squares on the numeric features. One fit serves all folds."""
     by_fold = moments_by(rows, [*roles.numeric, roles.label], [fold_of(seed, roles.key, folds)])
     results = []
     for (fold,), held_out in by_fold.items():
@@ -200,20 +197,31 @@ class AdditiveModel:
     def fit(cls, rows: DataFrame, roles: ColumnRoles) -> AdditiveModel | None:
         """Least squares with an indicator per level; None without rows.
 
-        Indicators are constant within a combination of levels, so they are never materialised: Spark
-        aggregates the numeric columns per combination, and the indicators are added to those moments.
+        Indicators are never materialised. Their moments follow from sums per level and counts per pair of levels,
+        to which Spark pools the sums of all combinations. Only as many rows are fetched as the model's matrix has cells.
         """
+        columns = [*roles.numeric, roles.label]
         levels = [F.col(name).cast("string") for name in roles.categorical]
-        cells = moments_by(rows, [*roles.numeric, roles.label], levels)
-        if not cells:
+        origin, cells = _centred_sums(rows.dropna(subset=list(roles.categorical)), columns, levels)
+        keys, figures = cells.columns[: len(levels)], cells.columns[len(levels) :]
+        subsets = [list(subset) for size in range(3) for subset in combinations(keys, size)]
+        pooled = cells.groupingSets(subsets, *keys).agg(*[F.sum(name).alias(name) for name in figures])
+        margins = {
+            tuple((index, level) for index, level in enumerate(row[: len(keys)]) if level is not None): row
+            for row in pooled.where("n > 0").collect()
+        }
+        if not margins:
             return None
-        indicators = sorted({indicator for cell in cells for indicator in enumerate(cell)})
-
-        def with_indicators(cell: tuple, part: Moments) -> Moments:
-            flags = [float(cell[index] == level) for index, level in indicators]
-            return Moments(part.n, np.append(flags, part.mean), np.pad(part.covariance, (len(flags), 0)))
-
-        best = Moments.pooled(with_indicators(cell, cells[cell]) for cell in sorted(cells)).least_squares()
+        indicators = sorted(margin[0] for margin in margins if len(margin) == 1)
+        numeric = Moments.around(origin, margins[()].n, *_split(margins[()], columns))
+        counts = {margin: row.n for margin, row in margins.items()}
+        together = [[counts.get(tuple(sorted({one, other})), 0) for other in indicators] for one in indicators]
+        together = np.reshape(together, (len(indicators), len(indicators))) / numeric.n
+        shares = np.diag(together)
+        within = np.reshape([_split(margins[each,], columns)[0] for each in indicators], (-1, len(columns)))
+        across = within / numeric.n - np.outer(shares, numeric.mean - origin)
+        covariance = np.block([[together - np.outer(shares, shares), across], [across.T, numeric.covariance]])
+        best = Moments(numeric.n, np.append(shares, numeric.mean), covariance).least_squares()
         offsets = {name: {} for name in roles.categorical}
         for (index, level), weight in zip(indicators, best.weights.tolist()):
             offsets[roles.categorical[index]][level] = weight

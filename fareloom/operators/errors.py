@@ -108,7 +108,10 @@ def errors_with_median(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
 def calibration(pairs: DataFrame, band_width: float) -> DataFrame:
     """Per run and band of quotes, the mean quote beside the mean fare paid. Bands start at ``lower_edge``."""
     quote = F.col("prediction")
-    return pairs.groupBy("run_id", (F.floor(quote / band_width) * band_width).alias("lower_edge")).agg(
+    # Spark's ``floor`` returns a 64-bit integer, which a wild quote would overflow.
+    nearest = F.rint(quote / band_width)
+    band = F.when(nearest > quote / band_width, nearest - 1).otherwise(nearest)
+    return pairs.groupBy("run_id", (band * band_width).alias("lower_edge")).agg(
         F.count("*").alias("n_pairs"),
         F.avg(quote).alias("mean_prediction"),
         F.avg("label").alias("mean_label"),

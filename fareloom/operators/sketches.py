@@ -16,10 +16,10 @@ from fareloom.functions.hashing import seeded_hash
 from fareloom.functions.numeric import finite_or_null, is_finite
 from fareloom.operators.profile import present_values
 from fareloom.schema import DEFAULT_SEED
+from fareloom.session import checkpoint
 from fareloom.sources.tables import local_table
 
 TASKS_PER_MERGE = 512
-MAX_TASKS_PER_CORE = 4
 
 # A sketch of 2**14 hashes counts that many values exactly, and more with a standard error of 0.8 percent.
 DISTINCT_SKETCH_BITS = 14
@@ -72,8 +72,10 @@ def frequent_points(rows: DataFrame, latitude: str, longitude: str, min_share: f
     """
     located = rows.where(is_finite(latitude, longitude))
     points = located.select(latitude, longitude, F.xxhash64(latitude, longitude).alias("point"))
-    found = _in_few_tasks(points).freqItems(["point"], min_share / 2).first()[0]
-    candidates = local_table(rows.sparkSession, [(point, True) for point in found], "point bigint, kept boolean")
+    n_kept, n_tracked = math.ceil(2 / min_share), math.ceil(10 / min_share)
+    partial = _by_neighbours(points).agg(F.expr(f"approx_top_k_accumulate(point, {n_tracked})").alias("sketch"))
+    found = partial.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {n_kept}) as top"))
+    candidates = checkpoint(found.select(F.explode("top.item").alias("point"), F.lit(True).alias("kept")))
     tagged = points.join(F.broadcast(candidates), "point", "left")
     # All other points fall into one group of nulls, which completes the total.
     position = [F.when(F.col("kept"), F.col(name)).alias(name) for name in (latitude, longitude)]
@@ -84,8 +86,14 @@ def frequent_points(rows: DataFrame, latitude: str, longitude: str, min_share: f
 
 
 def uniform_sample(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly ``size`` rows, or all if there are fewer: those whose keys have the smallest seeded hashes."""
-    drawn = _in_few_tasks(rows).withColumn("_draw", seeded_hash(seed, key))
+    """Exactly ``size`` rows, or all if there are fewer: those whose keys have the smallest seeded hashes.
+
+    Left alone, every task would send ``size`` rows to one merge. Hashes are uniform, so a count tells which are too
+    large to matter, and only some ``2 * size + 400`` rows are sent in all. Too few is less likely than 1 in 10**40.
+    """
+    share = (2 * size + 400) / max(1, rows.count())
+    highest = min(round((share - 0.5) * 2**64), 2**63 - 1)
+    drawn = rows.withColumn("_draw", seeded_hash(seed, key)).where(F.col("_draw") <= highest)
     return drawn.orderBy("_draw", key).limit(size).drop("_draw")
 
 
@@ -93,11 +101,6 @@ def _by_neighbours(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.withColumn("_merge", F.floor(F.spark_partition_id() / TASKS_PER_MERGE)).groupBy("_merge", *keys)
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """For summaries that Spark merges in a single step: bound their number, without a shuffle."""
-    return rows.coalesce(MAX_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
-
-
 def _quantile_sketch_size(rank_error: float) -> int:
     """A KLL sketch of size k is off by less than 3 / k in 99 of 100 cases; 8 / k is beyond six deviations."""
     return math.ceil(8 / rank_error)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fareloom.jobs.prepare import build_features
 from fareloom.models.network import embedding_width
 from fareloom.operators import categories, keyed, profile, split
+from fareloom.operators.errors import calibration
 from fareloom.operators.normalize import standardize
 from fareloom.operators.prefix_join import prefix_join
 from fareloom.schema import ColumnRoles
@@ -114,6 +115,17 @@ def test_prefix_join_equals_trying_every_pair(spark, patterns, names):
 def test_small_tables_are_bounded_in_rows_and_in_bytes(spark, monkeypatch):
     monkeypatch.setattr(keyed, "SMALL_TABLE_ROWS", 10)
     monkeypatch.setattr(keyed, "SMALL_TABLE_BYTES", 1000)
-    assert np.array_equal(np.sort(keyed.fetch_if_small(spark.range(10))["id"]), range(10))
-    assert keyed.fetch_if_small(spark.range(11)) is None
-    assert keyed.fetch_if_small(spark.range(2).select(F.repeat(F.lit("x"), 600))) is None
+    assert keyed.is_small(spark.range(10))
+    assert not keyed.is_small(spark.range(11))
+    assert not keyed.is_small(spark.range(2).select(F.repeat(F.lit("x"), 600)))
+
+
+def test_top_k_beyond_what_spark_cuts_down_before_the_shuffle(spark, like_a_cluster):
+    best = keyed.top_k(spark.range(5000).withColumn("key", F.col("id") % 2), ["key"], ["id"], 1500)
+    assert tuples_of(best, "id", "rank") == [(number, number // 2 + 1) for number in range(3000)]
+
+
+def test_wild_quotes_have_calibration_bands_of_their_own(spark):
+    quotes = [("run", quote, 10.0) for quote in (-0.1, 0.0, 4.9, 5.0, 1e20, 1e30)]
+    bands = calibration(local_table(spark, quotes, "run_id string, prediction double, label double"), 5.0)
+    assert [edge for (edge,) in tuples_of(bands, "lower_edge")] == pytest.approx([-5, 0, 5, 1e20, 1e30])
