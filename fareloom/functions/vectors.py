@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -13,6 +14,8 @@ from fareloom.functions.numeric import as_column
 
 UNKNOWN_CODE = -1
 
+_LEVELS_PER_BUCKET = 4
+
 
 def literal(values: Sequence, data_type: str) -> Column:
     """A constant array, nested or not. ``lit`` would make one call to the JVM for every element."""
@@ -20,9 +23,15 @@ def literal(values: Sequence, data_type: str) -> Column:
 
 
 def code_among(value: Column | str, levels: Sequence[str]) -> Column:
-    """The position, from 0, of a value's text among a model's levels; -1 for null and unknown values."""
-    position = F.array_position(literal(levels, "array<string>"), as_column(value).cast("string"))
-    return F.coalesce(position - 1, F.lit(UNKNOWN_CODE))
+    """The position, from 0, of a value's text among a model's levels; -1 for null and unknown values.
+
+    Spark searches a constant map entry by entry. So the levels are hashed into many small maps, and a row searches one.
+    """
+    text, buckets = as_column(value).cast("string"), [{} for _ in range(1 + len(levels) // _LEVELS_PER_BUCKET)]
+    for code, level in enumerate(levels):
+        buckets[zlib.crc32(level.encode()) % len(buckets)][level] = code
+    bucket = literal(buckets, "array<map<string, bigint>>")[(F.crc32(text) % len(buckets)).cast("int")]
+    return F.coalesce(bucket[text], F.lit(UNKNOWN_CODE))
 
 
 def pack_features(codes: Sequence[Column | str], numerics: Sequence[Column | str]) -> Column:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.models.scoring import check_columns, score, score_with_each
+from fareloom.models.scoring import check_columns, predict_packed, score, score_with_each
 from fareloom.operators.keyed import broadcast_if_small
 from fareloom.operators.trips import with_features
 from fareloom.registry.aliases import CHAMPION, current_aliases, with_run
-from fareloom.registry.saved_models import iter_networks, load_network
+from fareloom.registry.saved_models import check_signatures, iter_networks, load_network
+from fareloom.registry.versions import run_named_by
 from fareloom.schema import COORDINATES
 from fareloom.sources.store import Replace, Store
-from fareloom.sources.tables import read_input, spread
+from fareloom.sources.tables import local_table, read_input, spread
 
 
 def score_trips(spark: SparkSession, trips: str, registry: str, run_id: str, output: str) -> DataFrame:
@@ -20,10 +21,39 @@ def score_trips(spark: SparkSession, trips: str, registry: str, run_id: str, out
 
     A trip that lacks an input gets a null prediction. Writes and returns ``predictions``.
     """
-    network = load_network(Store(spark, registry).read("saved_models"), run_id)
-    scored = score(_read_features(spark, trips), network)
-    store = Store(spark, output)
-    store.commit({"predictions": Replace(scored.select("trip_id", F.lit(run_id).alias("run_id"), "prediction"))})
+    models, rows = Store(spark, registry), _read_features(spark, trips)
+    check_signatures(models.read("model_signatures").where(F.col("run_id") == run_id), rows)
+    return _store_predictions(score(rows, load_network(models.read("saved_models"), run_id)), run_id, output)
+
+
+def score_packed(spark: SparkSession, features: str, registry: str, run_id: str, output: str) -> DataFrame:
+    """Predict from a table of ``features`` vectors, packed with the dictionaries of the network under ``run_id``.
+
+    Writes and returns ``predictions``.
+    """
+    models, rows = Store(spark, registry), read_input(spark, features, "features")
+    check_signatures(models.read("model_signatures").where(F.col("run_id") == run_id), rows, packed="features")
+    prediction = predict_packed(spark, load_network(models.read("saved_models"), run_id), "features")
+    return _store_predictions(rows.withColumn("prediction", prediction), run_id, output)
+
+
+def score_by_uri(spark: SparkSession, model_uris: tuple[str, ...], trips: str, registry: str, output: str) -> DataFrame:
+    """Predict every trip with each of some models, given by URIs of the form ``runs:/<run id>/model``.
+
+    Writes ``predictions``, which it returns, and ``unloaded_uris`` with the reason for each URI that gives none.
+    """
+    return score_uri_table(local_table(spark, zip(model_uris), "model_uri string"), trips, registry, output)
+
+
+def score_uri_table(uris: DataFrame, trips: str, registry: str, output: str) -> DataFrame:
+    """``score_by_uri`` for a table with any number of ``model_uri``. Each counts once, and a bad one stops no other."""
+    spark = uris.sparkSession
+    models, store = Store(spark, registry), Store(spark, output)
+    named = uris.select("model_uri").distinct().withColumn("run_id", run_named_by("model_uri"))
+    reason = F.when(F.col("run_id").isNull(), "malformed").otherwise("no_saved_network")
+    unloaded = named.join(models.read("saved_models"), "run_id", "left_anti").select("model_uri", reason.alias("reason"))
+    predictions = _score_for_each(named, trips, models).select("model_uri", "trip_id", "run_id", "prediction")
+    store.commit({"predictions": Replace(predictions), "unloaded_uris": Replace(unloaded)})
     return store.read("predictions")
 
 
@@ -35,17 +65,30 @@ def score_by_alias(spark: SparkSession, trips: str, registry: str, output: str,
     ``predictions``, with a folder per model.
     """
     models = Store(spark, registry)
-    saved = models.read("saved_models")
     targets = with_run(current_aliases(models.read("alias_events"), alias), models.read("model_versions"))
-    folder = F.left(F.regexp_replace("model_name", r"[^\w.-]", "_"), F.lit(100))
-    serving = broadcast_if_small(targets.join(saved, "run_id", "left_semi").withColumn("model", folder))
-    scored = score_with_each(_read_features(spark, trips), iter_networks(saved, serving), "trip_id")
+    # The start of the name makes the folder easy to find, and the hash of all of it keeps models apart.
+    readable = F.left(F.regexp_replace("model_name", r"[^\w.-]", "_"), F.lit(100))
+    scored = _score_for_each(targets.withColumn("model", F.concat_ws("-", readable, F.md5("model_name"))), trips, models)
     columns = ["model_name", "trip_id", "version", "run_id", "prediction"]
     store = Store(spark, output)
-    store.commit({"predictions": Replace(scored.join(serving, "run_id").select(*columns, "model"), ["model"])})
+    store.commit({"predictions": Replace(scored.select(*columns, "model"), ["model"])})
     return store.read("predictions").select(*columns)
 
 
+def _score_for_each(targets: DataFrame, trips: str, models: Store) -> DataFrame:
+    """Every trip's prediction beside each of ``targets`` whose ``run_id`` has a saved network."""
+    saved, rows = models.read("saved_models"), _read_features(models.spark, trips)
+    serving = broadcast_if_small(targets.join(saved, "run_id", "left_semi"))
+    check_signatures(models.read("model_signatures").join(serving, "run_id", "left_semi"), rows)
+    return score_with_each(rows, iter_networks(saved, serving), "trip_id").join(serving, "run_id")
+
+
+def _store_predictions(scored: DataFrame, run_id: str, output: str) -> DataFrame:
+    store = Store(scored.sparkSession, output)
+    store.commit({"predictions": Replace(scored.select("trip_id", F.lit(run_id).alias("run_id"), "prediction"))})
+    return store.read("predictions")
+
+
 def _read_features(spark: SparkSession, trips: str) -> DataFrame:
     rows = read_input(spark, trips, "trips")
     check_columns(rows, present=["trip_id"], numeric=COORDINATES, times=["pickup_datetime"])

@@ -21,7 +21,7 @@ from fareloom.functions.vectors import UNKNOWN_CODE, code_among, literal, pack_f
 from fareloom.models.network import Network
 from fareloom.session import checkpoint, ship_package
 
-# The most weights that the tasks of one scan are sent, and the most networks that it applies.
+# Networks share a scan up to this many weights and this many networks. A larger one has a scan to itself.
 MAX_PARAMETERS_PER_SCAN = 10_000_000
 MAX_NETWORKS_PER_SCAN = 16
 
@@ -78,13 +78,12 @@ def first_layer_input(network: Network) -> Column:
 
 def predict_packed(spark: SparkSession, network: Network, vector: Column | str) -> Column:
     """The prediction for a packed vector; null for a null one. A vector that doesn't fit fails the job."""
-    if network.n_parameters > MAX_PARAMETERS_PER_SCAN:
-        raise ValueError(f"a network of {network.n_parameters} parameters is too large to send to every task")
     ship_package(spark)
+    shared = spark.sparkContext.broadcast(network)
 
     @F.arrow_udf("double")
     def predict(vectors: pa.Array) -> pa.Array:
-        return _predict_batch(network, vectors)
+        return _predict_batch(shared.value, vectors)
 
     return predict(vector)
 

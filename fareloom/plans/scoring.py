@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.functions.times import start_of_month
 from fareloom.functions.vectors import dropout, unpack_features
-from fareloom.jobs.score import score_by_alias, score_trips
+from fareloom.jobs.score import score_by_alias, score_trips, score_uri_table
 from fareloom.models import evaluation, scoring
 from fareloom.models.network import Network
 from fareloom.models.training import Settings
@@ -17,6 +17,7 @@ from fareloom.plans.inputs import default_run_id, tables
 from fareloom.registry import saved_models
 from fareloom.registry.aliases import contenders
 from fareloom.registry.comparison import compare_by_scoring
+from fareloom.registry.versions import model_source
 from fareloom.schema import DEFAULT_SEED, FARE_ROLES
 from fareloom.session import scratch_folder
 from fareloom.sources.tables import read_table, spread, table_path
@@ -33,6 +34,12 @@ def score_with_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_by_alias(spark, table_path(data_dir, "trips"), data_dir, scratch_folder(spark, "score"))
 
 
+def score_by_model_uri(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's fare according to each registered version whose URI leads to a saved network."""
+    uris = read_table(spark, data_dir, "model_versions").select(model_source().alias("model_uri")).dropna()
+    return score_uri_table(uris, table_path(data_dir, "trips"), data_dir, scratch_folder(spark, "score"))
+
+
 def mlp_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's fare according to every stored network, whatever its shape and dictionaries."""
     trips, saved = tables(spark, data_dir, "trips", "saved_models")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.models.network import Network
+from fareloom.models.scoring import MAX_NETWORKS_PER_SCAN, SignatureError
 from fareloom.operators.trips import is_scorable, with_calendar
 from fareloom.schema import FARE_ROLES, TABLE_SCHEMAS
 from fareloom.session import checkpoint
@@ -38,11 +40,22 @@ def first_network(saved_models: DataFrame) -> Network:
 
 
 def iter_networks(saved_models: DataFrame, runs: DataFrame | None = None) -> Iterator[tuple[str, Network]]:
-    """The networks of ``runs``, or all, with their run ids. They are fetched a partition at a time."""
-    if runs is not None:
-        saved_models = saved_models.join(runs.select("run_id"), "run_id", "left_semi")
-    for record in saved_models.toLocalIterator():
-        yield record.run_id, Network.from_record(record)
+    """The networks of ``runs``, or all, with their run ids. They are fetched a few at a time."""
+    wanted = saved_models if runs is None else saved_models.join(runs.select("run_id"), "run_id", "left_semi")
+    run_ids = (row.run_id for row in wanted.select("run_id").toLocalIterator())
+    while few := list(islice(run_ids, MAX_NETWORKS_PER_SCAN)):
+        for record in saved_models.where(F.col("run_id").isin(few)).collect():
+            yield record.run_id, Network.from_record(record)
+
+
+def check_signatures(model_signatures: DataFrame, rows: DataFrame, packed: str | None = None) -> None:
+    """Raise unless ``rows`` have the columns that each stored signature names, or vectors ``packed`` in its type."""
+    if packed:
+        fits = F.format_string("array<%s>", "element_type").eqNullSafe(dict(rows.dtypes).get(packed))
+    else:
+        fits = F.size(F.array_except("input_columns", F.lit(rows.columns))) == 0
+    if misfit := model_signatures.where(~fits).first():
+        raise SignatureError(f"run {misfit.run_id} takes {misfit.input_columns}, or them packed as {misfit.element_type}")
 
 
 def network_changes(spark: SparkSession, networks: Mapping[str, Network]) -> dict[str, Change]:

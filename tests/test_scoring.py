@@ -5,15 +5,17 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from fareloom.jobs.score import score_by_alias, score_trips
+from fareloom.jobs.score import score_by_alias, score_by_uri, score_trips
 from fareloom.models import scoring
 from fareloom.models.network import Network
 from fareloom.plans import scoring as queries
 from fareloom.plans import streams
+from fareloom.plans.inputs import working_copy
 from fareloom.plans.shared_sql import ALIAS_RUNS
 from fareloom.registry.saved_models import UnknownModelError
-from fareloom.schema import FARE_ROLES
-from fareloom.sources.tables import read_table, table_path
+from fareloom.schema import FARE_ROLES, TABLE_SCHEMAS
+from fareloom.sources.store import Append, Store
+from fareloom.sources.tables import local_table, read_table, table_path
 from tests.plain_network import (
     column,
     featured_trips,
@@ -24,7 +26,7 @@ from tests.plain_network import (
     saved_records,
     usable_trips,
 )
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, tuples_of
 
 
 def expected_predictions(data_dir: str, run_ids) -> list[dict]:
@@ -84,6 +86,45 @@ def test_scoring_with_champions(spark, any_data):
     assert_same_rows(rows_of(queries.score_with_champion(spark, any_data)), expected)
 
 
+def test_scoring_with_every_registered_uri(spark, any_data):
+    registered = run_sql(any_data, "SELECT run_id FROM saved_models SEMI JOIN model_versions USING (run_id)")
+    expected = expected_predictions(any_data, [row["run_id"] for row in registered])
+    found = rows_of(queries.score_by_model_uri(spark, any_data))
+    assert found
+    assert_same_rows(found, [{"model_uri": f"runs:/{row['run_id']}/model", **row} for row in expected])
+
+
+def test_uris_that_do_not_load_are_reported_and_stop_no_other(spark, awkward_data, tmp_path):
+    run_id, trips = min(saved_records(awkward_data)), table_path(awkward_data, "trips")
+    good = f"runs:/{run_id}/model"
+    bad = {f"{good}\n": "malformed", run_id: "malformed", f"runs:/ {run_id}/model": "no_saved_network"}
+    found = score_by_uri(spark, (good, *bad, good), trips, awkward_data, tmp_path).drop("model_uri")
+    assert_same_rows(rows_of(found), expected_predictions(awkward_data, [run_id]))
+    assert dict(tuples_of(Store(spark, tmp_path).read("unloaded_uris"))) == bad
+
+
+def test_scoring_input_is_checked_against_the_stored_signature(spark, awkward_data, tmp_path):
+    run_id, registry = min(saved_records(awkward_data)), working_copy(spark, awkward_data)
+    signature = local_table(spark, [(run_id, ["hour", "tolls"], 2, 1, "float")], TABLE_SCHEMAS["model_signatures"])
+    Store(spark, registry).commit({"model_signatures": Append(signature)})
+    with pytest.raises(scoring.SignatureError, match="tolls"):
+        score_trips(spark, registry, registry, run_id, tmp_path)
+    with pytest.raises(scoring.SignatureError, match="tolls"):
+        score_by_uri(spark, (f"runs:/{run_id}/model",), registry, registry, tmp_path)
+
+
+def test_models_whose_names_look_alike_get_folders_of_their_own(spark, awkward_data, tmp_path):
+    run_id, registry = min(saved_records(awkward_data)), working_copy(spark, awkward_data)
+    names = ["taxé", "taxè", "x" * 100 + "1", "x" * 100 + "2"]
+    rows = {
+        "model_versions": [(name, 1, run_id, None) for name in names],
+        "alias_events": [(name, "Trial", 1, 10**6 + number) for number, name in enumerate(names)],
+    }
+    Store(spark, registry).commit({name: Append(local_table(spark, rows[name], TABLE_SCHEMAS[name])) for name in rows})
+    score_by_alias(spark, registry, registry, tmp_path, "Trial")
+    assert len(list(tmp_path.glob("predictions/*/model=*"))) == len(names)
+
+
 def test_evaluating_both_sides(spark, any_data):
     trips, expected = usable_trips(any_data), []
     for run_id, record in saved_records(any_data).items():
