@@ -12,7 +12,7 @@ from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.jobs import adapt, evaluate, explore, ingest, linear, prepare, release, score, tables, train
+from fareloom.jobs import adapt, backtest, evaluate, explore, ingest, linear, prepare, release, score, tables, train
 from fareloom.plans.catalog import run_query
 from fareloom.session import create_session
 from fareloom.streaming import errors, learning, registry, trips
@@ -35,16 +35,21 @@ COMMANDS: dict[str, Callable] = {
     "train-table": train.train_on_table,
     "train-minibatch": train.train_in_minibatches,
     "tune": train.tune_rate,
+    "backtest": backtest.backtest,
     "fine-tune": adapt.fine_tune,
     "refresh-statistics": adapt.refresh_statistics,
     "score": score.score_trips,
     "score-alias": score.score_by_alias,
+    "score-uri": score.score_by_uri,
+    "score-packed": score.score_packed,
     "log-evaluations": evaluate.log_evaluations,
     "release": release.register_and_promote,
     "retrain": release.retrain_and_release,
     "register": release.register_versions,
     "promote": release.promote_challengers,
     "set-aliases": release.set_aliases,
+    "move-alias": release.move_alias,
+    "move-aliases": release.move_aliases,
     "describe-models": release.describe_models,
     "describe-versions": release.describe_versions,
     "stream-ingest": ingest_arriving_files,

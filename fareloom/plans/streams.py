@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.operators.errors import SUMS
@@ -11,7 +9,7 @@ from fareloom.plans.inputs import default_run_id, tables, working_copy
 from fareloom.registry.saved_models import UnknownModelError
 from fareloom.session import scratch_folder
 from fareloom.sources.store import Store
-from fareloom.sources.tables import read_table
+from fareloom.sources.tables import local_table, read_table
 from fareloom.streaming import errors, ingest, learning, registry, trips
 from fareloom.streaming.replay import as_arrivals, deliver_groups
 
@@ -75,10 +73,13 @@ def stream_current_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_update_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Challengers that grow out of the fare model's Champion as it trains on, with held-out errors of both.
 
-    There are none if that Champion has no saved network.
+    If that Champion has no saved network, there is a single row whose ``problem`` says so.
     """
     (arrivals,), pace = as_arrivals(read_table(spark, data_dir, "trips"))
-    models = working_copy(spark, data_dir)
-    with suppress(UnknownModelError):
+    models, problems = working_copy(spark, data_dir), []
+    try:
         learning.update_champion(spark, arrivals, models, pace=pace).awaitTermination()
-    return Store(spark, models).read("model_snapshots")
+    except UnknownModelError as error:
+        problems.append((learning.FARE_MODEL, str(error)))
+    report = local_table(spark, problems, "model_name string, problem string")
+    return Store(spark, models).read("model_snapshots").unionByName(report, allowMissingColumns=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from fareloom.functions.hashing import fold_of
 from fareloom.jobs.release import FARE_MODEL
 from fareloom.models.evaluation import evaluate
-from fareloom.models.training import Settings, Training, train_minibatch
-from fareloom.models.training_set import NoTrainingRowsError, ShuffledTrainingSet
+from fareloom.models.minibatch import Batching, ShardedTrainingSet, train_minibatch
+from fareloom.models.training import Settings, Training
+from fareloom.models.training_set import NoTrainingRowsError
 from fareloom.operators.split import side
 from fareloom.operators.trips import usable_features
 from fareloom.registry.aliases import CHALLENGER, CHAMPION, current_aliases, with_run
@@ -35,7 +36,7 @@ def update_champion(
     registry: str,
     model_name: str = FARE_MODEL,
     rate: float = 0.0002,
-    batch_size: int = 256,
+    batching: Batching = Batching(batch_size=256, local_steps=16),
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Keep training a model's Champion on arriving trips, and offer each snapshot as its Challenger.
@@ -45,7 +46,7 @@ def update_champion(
     can't upset them. The snapshot is logged as a run, registered and made Challenger in one commit, and
     ``model_snapshots`` sets its held-out error beside the Champion's. Promotion is left to the release jobs.
     """
-    learner = _Learner(model_name, rate, batch_size)
+    learner = _Learner(model_name, rate, batching)
     learner.champion_run(Store(spark, registry))
     arrivals = read_stream(spark, trips, "trips", pace)
     return start_stream(arrivals, registry, f"update-{run_id_for(model_name)}", learner.learn, pace)
@@ -55,7 +56,7 @@ def update_champion(
 class _Learner:
     model_name: str
     rate: float
-    batch_size: int
+    batching: Batching
 
     def champion_run(self, store: Store) -> str:
         """The run behind the model's Champion; an error unless its network is saved."""
@@ -75,16 +76,17 @@ class _Learner:
         held_out = fold_of(DEFAULT_SEED, "trip_id", HOLD_OUT_ONE_IN) == 0
         rows = usable_features(batch.rows).withColumn("split", F.when(held_out, "test").otherwise("train"))
         training = Training(Settings(1, self.rate, parent.layers, dropout=0.0), parent)
+        fitted = (parent.roles, parent.levels, parent.statistics[0])
         try:
-            with ShuffledTrainingSet(side(rows, "train"), parent.roles, parent.levels, parent.statistics[0]) as data:
-                train_minibatch(data, [training], until=1, batch_size=self.batch_size, frozen=True)
+            with ShardedTrainingSet(side(rows, "train"), self.batching, *fitted) as data:
+                train_minibatch(data, [training], until=1, frozen=True)
         except NoTrainingRowsError:
             batch.commit({})
             return
 
         run_id, snapshot = run_id_for(self, parent_id, batch.number, data.fingerprint), training.network.as_stored()
         fit = evaluate(rows, [(champion_id, champion), (run_id, snapshot)], "split").collect()
-        params = {**training.settings.as_params(), "parent_run": parent_id}
+        params = {**training.settings.as_params(), **asdict(self.batching), "parent_run": parent_id}
         run = Run(run_id, experiment_of(store, champion_id), params, split_metrics(fit, run_id), training.losses)
         batch.commit(
             run_changes(store, [run])

@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from fareloom.models import gradients
 from fareloom.models.gradients import Block, Dropout, FullBatchStep, MiniBatchStep
 from fareloom.models.network import Network
 
@@ -48,7 +49,9 @@ def test_the_gradient_of_a_batch_matches_finite_differences(block, layers, proba
 @shapes
 @dropouts
 @pytest.mark.parametrize("n_pieces", [1, 7])
-def test_sums_over_pieces_give_the_gradient_of_the_whole(block, layers, probability, n_pieces):
+@pytest.mark.parametrize("slots", [gradients.MAX_FUSED_SLOTS, 0])
+def test_sums_over_pieces_give_the_gradient_of_the_whole(block, layers, probability, n_pieces, slots, monkeypatch):
+    monkeypatch.setattr(gradients, "MAX_FUSED_SLOTS", slots)
     network, dropout = disturbed_network(layers), Dropout(probability, seed=1, epoch=2)
     step = FullBatchStep(network, dropout, N_ROWS, np.dtype(float))
     for _ in range(step.n_passes):

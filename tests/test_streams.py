@@ -2,6 +2,8 @@
 
 import os
 from contextlib import suppress
+from datetime import datetime
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -9,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from fareloom.jobs.ingest import ingest_files
 from fareloom.jobs.release import FARE_MODEL, promote_challengers
+from fareloom.models.minibatch import Batching
 from fareloom.operators.errors import SUMS
 from fareloom.plans import streams, streams_sql
 from fareloom.registry.aliases import current_aliases
 from fareloom.registry.saved_models import UnknownModelError
-from fareloom.session import configured
+from fareloom.session import configured, shared_folder
 from fareloom.sources.store import Store
 from fareloom.streaming import errors, learning, registry, trips
 from fareloom.streaming.ingest import ingest_arriving_files
@@ -21,6 +24,7 @@ from fareloom.streaming.replay import as_arrivals
 from fareloom.streaming.runner import Pace
 from tests.awkward_tables import plausible_trips, saved_model, write_csv
 from tests.support import (
+    as_if_on,
     assert_same_rows,
     rows_of,
     run_sql,
@@ -101,6 +105,42 @@ def test_csv_files_arriving_out_of_order_end_up_like_one_load(spark, tmp_path):
         assert tuples_of(Store(spark, tmp_path / "streamed").read(table), *loaded.columns) == tuples_of(loaded)
 
 
+@pytest.mark.parametrize("table", ["halves", "trips"])
+def test_a_batch_reads_only_the_id_ranges_it_touches_and_leaves_nothing_behind(spark, tmp_path, monkeypatch, table):
+    """Each of twenty batches brings a new range of ten ids, and one late row for the first range."""
+    for number in range(20):
+        new = [trip(10 * number + offset) for offset in range(10)]
+        write_table(tmp_path / "trips" / f"{number}.parquet", "trips", new)
+        quotes = [(trip_id, f"run {number}", 10.0, datetime(2024, 1, 1)) for trip_id in (0, 10 * number + 1)]
+        write_table(tmp_path / "quotes" / f"{number}.parquet", "predictions", quotes)
+        write_csv(tmp_path / "files" / f"{number:02}.csv", [*new, trip(0)])
+        for path in (f"trips/{number}.parquet", f"quotes/{number}.parquet", f"files/{number:02}.csv"):
+            os.utime(tmp_path / path, (10**9 + number, 10**9 + number))
+    read, files_read = Store.read, []
+
+    def counting(store: Store, name: str, *parts):
+        rows = read(store, name, *parts)
+        files_read.extend([len(rows.inputFiles())] if name == table else [])
+        return rows
+
+    shared, output = Path(shared_folder(spark)), tmp_path / "out"
+    before = set(filter(Path.is_file, shared.rglob("*")))
+    with monkeypatch.context() as patched, configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        patched.setattr(Store, "read", counting)
+        if table == "halves":
+            stream = errors.track_prediction_errors(spark, tmp_path / "trips", tmp_path / "quotes", output, ONE_BY_ONE, 10)
+        else:
+            stream = ingest_arriving_files(spark, tmp_path / "files", output, ONE_BY_ONE, 10)
+        stream.awaitTermination()
+    assert files_read == [1] * 19
+    assert set(filter(Path.is_file, shared.rglob("*"))) <= before
+    if table == "halves":
+        assert tuples_of(Store(spark, output).read("daily_errors"), "n_pairs", "rmse") == [(2, 2.5)] * 20
+    else:
+        deliveries = tuples_of(Store(spark, output).read("trips"), "trip_id", "deliveries")
+        assert deliveries == [(0, 21), *((trip_id, 1) for trip_id in range(1, 200))]
+
+
 def test_a_table_of_enough_files_is_replayed_in_place(spark, awkward_data, tmp_path):
     folder = in_three_files(awkward_data, "trips", tmp_path)
     (arrivals,), pace = as_arrivals(spark.read.parquet(folder))
@@ -118,7 +158,7 @@ def test_snapshots_build_on_each_other_until_the_champion_changes(spark, tmp_pat
 
     def deliver(number: int, rows: list[tuple]) -> None:
         write_table(tmp_path / "in" / f"{number}.parquet", "trips", rows)
-        learning.update_champion(spark, tmp_path / "in", models, rate=0.01, batch_size=16).awaitTermination()
+        learning.update_champion(spark, tmp_path / "in", models, rate=0.01, batching=Batching(16)).awaitTermination()
 
     with stop_at_commit(1, after=True), suppress(StreamingQueryException):
         deliver(0, plausible_trips(500, Random(0)))
@@ -137,10 +177,14 @@ def test_snapshots_build_on_each_other_until_the_champion_changes(spark, tmp_pat
     assert tuples_of(aliases, "alias", "version") == [("Challenger", 4), ("Champion", 3)]
 
 
-def test_learning_improves_the_sample_champion_on_held_out_trips(spark, medium_data):
-    snapshots = streams.stream_update_fare_model(spark, medium_data).orderBy("version").collect()
-    assert len(snapshots) == 3
-    assert snapshots[-1].challenger_rmse < snapshots[-1].champion_rmse
+def test_learning_improves_the_sample_champion_alike_on_any_cluster(spark, medium_data):
+    def snapshots(cores: int) -> list[dict]:
+        with as_if_on(spark, cores):
+            return rows_of(streams.stream_update_fare_model(spark, medium_data).orderBy("version"))
+
+    few, many = snapshots(2), snapshots(16)
+    assert len(few) == 3 and few[-1]["challenger_rmse"] < few[-1]["champion_rmse"]
+    assert_same_rows(few, many)
 
 
 def test_learning_needs_a_champion_with_a_saved_network(spark, tmp_path):
