@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from fareloom.llm.corpus import whole_text
 from fareloom.llm.expressions import let, running
-from fareloom.operators.keyed import broadcast_if_few
+from fareloom.operators.keyed import broadcast_if_small
 from fareloom.operators.ordered import scan_groups, sort_groups, sum_before
-from fareloom.session import checkpoint
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
@@ -43,7 +42,7 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_chars: int
     size = F.length(whole_text()) + F.length(name) + len(TURN_START + TURN_END)
     said = turns.select(F.struct("conv_id").alias("dialogue"), order.alias("order"), size.alias("size"), whole_text())
     parts = (
-        said.join(broadcast_if_few(_later_parts(said, part_chars)), ["dialogue", "order"], "left")
+        said.join(broadcast_if_small(_later_parts(said, part_chars)), ["dialogue", "order"], "left")
         .groupBy("dialogue", F.zeroifnull("part").alias("part"))
         .agg(F.sort_array(F.collect_set(F.struct("order", "text"))).alias("turns"))
     )
@@ -64,11 +63,11 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_chars: int
 def _later_parts(said: DataFrame, part_chars: int) -> DataFrame:
     """The ``part`` of every turn that starts beyond the first part. It is found from sizes, without moving text."""
     sizes = said.groupBy("dialogue").agg(F.sum("size").alias("size"))
-    long = checkpoint(sizes.where(F.col("size") > part_chars).select("dialogue"))
-    of_long = said.join(broadcast_if_few(long), "dialogue", "left_semi").select("dialogue", "order", "size").distinct()
+    long = broadcast_if_small(sizes.where(F.col("size") > part_chars).select("dialogue"))
+    of_long = said.join(long, "dialogue", "left_semi").select("dialogue", "order", "size").distinct()
     placed = scan_groups(sort_groups(of_long, ["dialogue"], ["order"]), ["dialogue"], before=sum_before("size"))
     parts = placed.select("dialogue", "order", F.floor(F.col("before") / part_chars).alias("part"))
-    return checkpoint(parts.where(F.col("part") > 0))
+    return parts.where(F.col("part") > 0)
 
 
 def _message(turn: Column, assistant: Column) -> Column:

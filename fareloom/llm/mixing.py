@@ -15,7 +15,7 @@ from fareloom.functions.hashing import seeded_hash
 from fareloom.functions.numeric import is_finite
 from fareloom.llm.corpus import repeat_rows, row_key, whole_text
 from fareloom.llm.expressions import count_characters, count_words
-from fareloom.operators.keyed import broadcast_if_few
+from fareloom.operators.keyed import broadcast_if_small
 from fareloom.operators.ordered import scan_groups, sort_groups, sum_before, with_rank
 from fareloom.schema import DEFAULT_SEED
 from fareloom.session import checkpoint
@@ -57,7 +57,7 @@ def plan_mix(
     sized = documents.select(row_key("source"), "source", count_words(whole_text()).alias("size"), quality)
     sized = checkpoint(sized.withColumn("source", F.struct(F.col("source").cast("string").alias("name"))))
     sources = _weighted(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
-    sources = broadcast_if_few(_with_targets(checkpoint(sources), budget, max_epochs))
+    sources = broadcast_if_small(_with_targets(checkpoint(sources), budget, max_epochs))
 
     drawn = sort_groups(sized.withColumn("key", _exponential_key(seed)), ["source"], ["key", "row_key"])
     drawn = scan_groups(drawn, ["source"], before=sum_before("size")).join(sources, "source")

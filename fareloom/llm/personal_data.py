@@ -10,7 +10,9 @@ votes, of which there is a fixed number.
 
 from __future__ import annotations
 
+import codecs
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -114,8 +116,15 @@ def _with_candidates(documents: DataFrame) -> DataFrame:
     text = F.col("text")
     hinted = documents.select(document_id(), whole_text())
     hinted = hinted.withColumns({"digit": text.rlike("[0-9]"), "at": text.contains("@")})
-    searched = [_candidates(F.when(F.col(kind.needs), text).otherwise("") if kind.needs else text, kind) for kind in KINDS]
-    return hinted.select("doc_id", "text", F.concat(*searched).alias("candidates"))
+    return hinted.select("doc_id", "text", _all_candidates().alias("candidates"))
+
+
+@cache
+def _all_candidates() -> Column:
+    """Built only once, since that takes thousands of calls to the JVM."""
+    text = F.col("text")
+    searched = [F.when(F.col(kind.needs), text).otherwise("") if kind.needs else text for kind in KINDS]
+    return F.concat(*map(_candidates, searched, KINDS))
 
 
 def _candidates(text: Column, kind: SpanKind) -> Column:
@@ -179,7 +188,9 @@ def _redacted(text: Column, spans: Column) -> Column:
 
     def joined(ordered: Column, reached: Column, points: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.substring(points, 4 * start + 1, 4 * (end - start)), "UTF-32")
+            # The decoder drops one leading byte order mark, which must not be the text's own.
+            marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(points, 4 * start + 1, 4 * (end - start)))
+            return F.decode(marked, "UTF-32")
 
         def up_to(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reached, at - 1), F.lit(0))

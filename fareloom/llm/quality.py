@@ -7,6 +7,7 @@ is DataFrame functions; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from fareloom.llm.corpus import row_key, whole_text, without_rows
 from fareloom.llm.expressions import WORD, count_characters, let, words_of
 from fareloom.llm.robust import MinimumCovarianceDeterminant, chi_square_quantile
-from fareloom.operators.keyed import broadcast_if_few
+from fareloom.operators.keyed import broadcast_if_small
 from fareloom.session import checkpoint, materialize
 
 COUNTS = (
@@ -70,7 +71,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 
     distinct = materialize(counts.where(~failed).select("lang", "source", *COUNTS).distinct(), "quality-sample")
     sizes = distinct.groupBy(own.alias("own")).count()
-    large = broadcast_if_few(checkpoint(sizes.where(F.col("count") >= rules.min_stratum).select("own")))
+    large = broadcast_if_small(sizes.where(F.col("count") >= rules.min_stratum).select("own"))
 
     def beside_own_stratum(rows: DataFrame) -> DataFrame:
         return rows.join(large, own == F.col("own"), "left").withColumn("vector", vector)
@@ -120,19 +121,33 @@ def count_text_features(documents: DataFrame) -> DataFrame:
 
 
 def _count_repeat_words(words: Column, width: int = 3) -> Column:
-    """Sort the windows so that equal ones meet, then measure the union of those that have a twin."""
-    n_windows = F.size(words) - (width - 1)
-    windows = F.arrays_zip(*[F.slice(words, first + 1, n_windows) for first in range(width)])
-    in_order = F.sort_array(F.arrays_zip(windows.alias("window"), F.sequence(F.lit(1), n_windows).alias("start")))
+    """The size of the union of all windows that have a twin.
 
-    def starts_with_twin(entries: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return (entry.window == F.get(entries, at - 1).window) | (entry.window == F.get(entries, at + 1).window)
+    Sorting brings equal windows together. All windows are sorted as plain numbers, half hash and half position, which
+    is fast. The few whose hash has a twin are then sorted by their words, which is exact.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(width)]
+
+    def with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+        def among(ordered: Column) -> Column:
+            return F.filter(ordered, lambda each, at: key(each).isin(*[key(F.get(ordered, at + by)) for by in (-1, 1)]))
+
+        return let(F.sort_array(entries), among)
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
 
-        return F.sort_array(F.filter(entries, has_twin).start)
+    def spelt_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gained = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(width)))
         return F.aggregate(gained, F.lit(0), lambda so_far, more: so_far + more)
 
-    return F.when(n_windows > 1, let(let(in_order, starts_with_twin), covered)).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - width), hashed)
+    suspects = with_twin(numbers, lambda number: F.shiftright(number, 32))
+    repeated = with_twin(F.transform(suspects, spelt_out), lambda entry: entry.window)
+    return F.when(F.size(words) > width, let(F.sort_array(repeated.start), covered)).otherwise(0)

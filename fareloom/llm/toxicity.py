@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
-Texts are TF-IDF vectors over the words that the labels show to matter. Without that selection, a few insults would
-drown in a text's other words and its neighbours would merely share its topic. The nearest examples by exact cosine
-vote, closer ones with more weight, and a sigmoid fitted on leave-one-out votes turns the vote into a probability.
+Texts are TF-IDF vectors over the *terms*, words and word stems, that the labels show to matter. Without that
+selection, a few insults would drown in a text's other words and its neighbours would merely share its topic. The
+nearest examples by exact cosine vote, closer ones with more weight, and a sigmoid fitted on leave-one-out votes turns
+the vote into a probability.
 """
 
 from __future__ import annotations
@@ -16,19 +17,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.hashing import seeded_hash
 from fareloom.llm.batches import lists_of, map_texts, offsets_of
 from fareloom.llm.block_max import BlockMaxIndex, SparseVectors
 from fareloom.llm.corpus import document_id, whole_text
 from fareloom.llm.expressions import total
 from fareloom.llm.logistic import fit_logistic, logit, sigmoid
+from fareloom.llm.minhash import shingle_sets
 from fareloom.llm.words import alphanumeric
+from fareloom.operators.sketches import uniform_sample
 from fareloom.schema import DEFAULT_SEED
 from fareloom.session import checkpoint, materialize
 
 # A vote weighs cosine / (distance + _NEAR), so that an identical example weighs much, but not infinitely much.
 _NEAR = 0.1
 
+# A word's first letters stand for all its inflections, in any language.
+_STEM_LETTERS = 4
+
+# A term has to make an example this many times likelier to be toxic.
+_MIN_ODDS_RATIO = 5
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -52,7 +60,7 @@ class ToxicityModel:
     k: int
 
     background: float
-    """The toxic share of examples that have none of the words. It casts one vote of weight 1 for every text."""
+    """The toxic share of examples that have none of the terms. It casts one vote of weight 1 for every text."""
 
     calibration: tuple[float, float] = (0.0, 1.0)
 
@@ -75,16 +83,17 @@ def fit_toxicity(
     """Index the ``documents`` that ``labels`` (``doc_id``, ``toxic``) mark as 0 or 1.
 
     The model is broadcast, so it is bounded: at most ``max_examples`` labelled rows, drawn evenly by a hash of the id,
-    and at most ``max_terms`` words. Inverse document frequencies are counted over all documents.
+    and at most ``max_terms`` terms. Inverse document frequencies are counted over all documents.
 
-    Null labels, null ids and labels without a document are ignored. Equal texts make one example, which is toxic if
-    any of their labels says so. With no examples, every text scores 0.5.
+    Null labels, null ids and labels without a document are ignored. An id is toxic if any of its labels says so.
+    Equal texts with equal labels make one example, and so do most near copies, so that a page with many copies can't
+    pass off its own words as toxic. With no examples, every text scores 0.5.
     """
-    known = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy(document_id()).agg(F.max("toxic").cast("int").alias("toxic"))
-    drawn = known.orderBy(seeded_hash(seed, "doc_id"), "doc_id").limit(max_examples)
+    known = labels.select(document_id(), F.col("toxic").cast("int")).where("doc_id is not null and toxic in (0, 1)")
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = documents.select(document_id(), whole_text())
-    examples = texts.join(F.broadcast(drawn), "doc_id").groupBy("text")
-    examples = materialize(examples.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")), "examples")
+    labelled = texts.join(F.broadcast(uniform_sample(checkpoint(known), "doc_id", max_examples, seed)), "doc_id")
+    examples = materialize(_distinct_examples(labelled), "examples")
     hashes = _select_terms(examples, min_terms, max_terms)
     model = _index_examples(examples, Vocabulary(hashes, _inverse_document_frequencies(texts, hashes)), k)
     return replace(model, calibration=_calibrate(examples, model))
@@ -94,7 +103,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score every row from its whole ``text`` alone.
 
     Returns ``doc_id``, ``score`` (the probability of being toxic) and ``evidence``: the ``doc_id``, ``cosine`` and
-    ``toxic`` label of the nearest examples, best first. A text with none of the model's words, such as a null or
+    ``toxic`` label of the nearest examples, best first. A text with none of the model's terms, such as a null or
     empty one, has no evidence and the background score. Repeated rows and null ids pass through, and an empty table
     gives no rows.
     """
@@ -115,21 +124,40 @@ def _score(batch: pa.RecordBatch, model: ToxicityModel) -> dict:
     }
 
 
+def _distinct_examples(labelled: DataFrame) -> DataFrame:
+    """The first of the rows that agree in their label and in their least shingle hash."""
+
+    def with_least_shingle(batch: pa.RecordBatch) -> dict:
+        least = [each[:1].tobytes() for each in shingle_sets(batch["text"], 4)]
+        return {**dict(zip(batch.column_names, batch.columns)), "least": least}
+
+    marked = map_texts(labelled, with_least_shingle, "doc_id bigint, text string, toxic int, least binary")
+    return marked.groupBy("least", "toxic").agg(F.min(F.struct("doc_id", "text")).alias("first")).select("first.*", "toxic")
+
+
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of every word, and of the stem of every longer word."""
+    words = alphanumeric(texts)
+    longer = np.flatnonzero(words.ends - words.starts > _STEM_LETTERS)
+    stems = replace(words, starts=words.starts[longer], ends=words.starts[longer] + _STEM_LETTERS)
+    return np.append(words.owners, words.owners[longer]), np.append(words.hashes, stems.hashes)
+
+
 def _term_counts(texts: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, term and count of every vocabulary term in every text, ordered by text and term."""
-    words = alphanumeric(texts)
-    terms = pd.Index(hashes).get_indexer(words.hashes)
-    pairs, counts = np.unique((words.owners[terms >= 0] << 32) + terms[terms >= 0], return_counts=True)
+    owners, found = _terms(texts)
+    terms = pd.Index(hashes).get_indexer(found)
+    pairs, counts = np.unique((owners[terms >= 0] << 32) + terms[terms >= 0], return_counts=True)
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 def _select_terms(examples: DataFrame, min_terms: int, max_terms: int) -> np.ndarray:
-    """The words that a G-test finds commoner in toxic examples than chance explains, given how many were tried."""
+    """The terms far commoner in toxic examples, by more than a G-test puts down to chance among so many terms."""
 
     def count(batch: pa.RecordBatch) -> dict:
-        words = alphanumeric(batch["text"])
-        terms, hashes = pd.factorize(words.hashes.view(np.int64))
-        pairs = pd.unique((words.owners << 32) + terms)
+        owners, found = _terms(batch["text"])
+        terms, hashes = pd.factorize(found.view(np.int64))
+        pairs = pd.unique((owners << 32) + terms)
         terms, toxic = pairs & 0xFFFFFFFF, batch["toxic"].to_numpy()[pairs >> 32] == 1
         return {"term": hashes, "n": np.bincount(terms), "toxic": np.bincount(terms[toxic], minlength=len(hashes))}
 
@@ -142,7 +170,8 @@ def _select_terms(examples: DataFrame, min_terms: int, max_terms: int) -> np.nda
     n, toxic = F.col("n"), F.col("toxic")
     cells = entropy_terms(toxic, n - toxic, n_toxic - toxic, n_all - n_toxic - n + toxic, n_all)
     statistic = 2 * (cells - entropy_terms(n, n_all - n, n_toxic, n_all - n_toxic))
-    tested = counted.where(toxic * n_all > n * n_toxic).select("term", F.round(statistic, 6).alias("g"))
+    odds_ratio = (toxic + 0.5) * (n_all - n_toxic - n + toxic + 0.5) / (n - toxic + 0.5) / (n_toxic - toxic + 0.5)
+    tested = counted.where((toxic > 0) & (odds_ratio >= _MIN_ODDS_RATIO)).select("term", F.round(statistic, 6).alias("g"))
     best = tested.orderBy(F.desc("g"), "term").limit(max_terms).toArrow()
     n_significant = np.count_nonzero(best["g"].to_numpy() >= 2 * math.log(counted.count() + 1))
     return best["term"].to_numpy()[: max(min_terms, n_significant)].view(np.uint64)

@@ -49,7 +49,7 @@ def test_the_penalty_keeps_one_foreign_word_from_being_a_span(spark, model):
 
 
 def test_odd_rows(spark, model):
-    rows = [*odd_rows(), (1, "́́ ½ Ⅷ"), (2, "αβγ")]
+    rows = [*odd_rows(), (1, "\u0301\u0301 ½ Ⅷ"), (2, "αβγ")]
     found = rows_of(identify_languages(documents(spark, rows), model))
     assert model.languages == sorted(SYLLABLES) and len(found) == len(rows)
     for row in found:

@@ -38,7 +38,7 @@ def test_signatures_agree_as_often_as_sets_overlap_and_bands_miss_no_pair(size):
 
 
 def test_shingles_ignore_only_ascii_case_and_white_space():
-    texts = ["A b\tC\x0bd\ne", "a  b c d e ", "a b", "a b a b a b a b", "", "É", "é", "a b"]
+    texts = ["A b\tC\x0bd\ne", "a  b c d e ", "a b", "a b a b a b a b", "", "É", "é", "a\u00a0b"]
     sets = [set(each) for each in shingle_sets(pa.array(texts), 4)]
     assert [len(each) for each in sets] == [2, 2, 1, 2, 0, 1, 1, 1]
     assert sets[0] == sets[1] and sets[5] != sets[6] and sets[2] != sets[7]

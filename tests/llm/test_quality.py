@@ -28,7 +28,7 @@ def test_chi_square_quantiles():
 
 
 def test_counts_equal_the_plain_ones(spark):
-    draw, parts = random.Random(0), ["a", "b", "A", "ab", " ", " ", " ", "\n", "\r\n", "\x0b", " ", "😀", "#", "&&", "<"]
+    draw, parts = random.Random(0), ["a", "b", "A", "ab", " ", " ", " ", "\n", "\r\n", "\x0b", "\u00a0", "😀", "#", "&&", "<"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(80))) for _ in range(500)]
     texts += ["a a a", "a a a a", "a b c a b c", "x " * 50_000, *[row[1] for row in odd_rows()]]
     counted = count_text_features(documents(spark, enumerate(texts)))

@@ -98,7 +98,7 @@ def test_crowded_anchors_are_salted_without_changing_the_result(spark, like_a_cl
 
 def test_a_cut_through_a_character_can_be_mended(spark):
     result = remove_repeats(documents(spark, [(1, "abcdefghé"), (2, "abcdefghè!")]), window=8)
-    assert tuples_of(result.select("doc_id", as_text("kept"))) == [(1, "abcdefghé"), (2, "�!")]
+    assert tuples_of(result.select("doc_id", as_text("kept"))) == [(1, "abcdefghé"), (2, "\ufffd!")]
 
 
 def test_no_documents(spark):

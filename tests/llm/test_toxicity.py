@@ -72,9 +72,9 @@ def test_unlabelled_texts_are_scored_with_their_neighbours_as_evidence(spark, co
 
 
 def test_document_frequencies_cover_unlabelled_rows_too(corpus, model):
-    (term,) = model.vocabulary.vectors(pa.array(["GRULK!"])).terms
+    word_and_stem = model.vocabulary.vectors(pa.array(["GRULK!"])).terms
     n_all, n_with = len(corpus) + len(odd_rows()), sum("grulk" in text for _, text in corpus)
-    assert model.vocabulary.idf[term] == pytest.approx(1 + math.log((1 + n_all) / (1 + n_with)))
+    assert model.vocabulary.idf[word_and_stem] == pytest.approx([1 + math.log((1 + n_all) / (1 + n_with))] * 2)
 
 
 def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark, model):
