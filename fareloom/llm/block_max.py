@@ -71,5 +71,6 @@ class BlockMaxIndex:
         opened, place = ragged(self.cell_offsets[cell + 1] - self.cell_offsets[cell])
         posting = self.cell_offsets[cell][opened] + place
         products = queries.weights[entry][opened] * self.weights[posting]
-        sums = np.bincount(query[opened] * self.block_size + self.places[posting], products, blocks.size * self.block_size)
+        pair = query[opened] * self.block_size + self.places[posting]
+        sums = np.bincount(pair, products, len(active) * self.block_size)
         return sums.reshape(len(active), self.block_size).round(_DECIMALS)

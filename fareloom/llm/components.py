@@ -14,7 +14,7 @@ from fareloom.session import checkpoint, ship_package
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
-    """``node`` and ``component`` for every end of the stored ``edges`` (``a``, ``b``). A component is named by a member.
+    """``node`` and ``component``, named by a member, for every end of the stored ``edges`` (``a``, ``b``).
 
     Each task joins up its own share of the edges, whichever they are, so a node of high degree burdens no task. Every
     node then moves to the foremost root that any task gave it, and the smaller graph between those roots is solved in
@@ -37,7 +37,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
 
 def _local_roots(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Hook each root under the foremost root next to it, flatten the trees, and repeat until no edge joins two."""
-    ends = np.hstack([np.empty((2, 0), np.int64), *([batch["a"].to_numpy(), batch["b"].to_numpy()] for batch in batches)])
+    columns = [[batch["a"].to_numpy(), batch["b"].to_numpy()] for batch in batches]
+    ends = np.hstack([np.empty((2, 0), np.int64), *columns])
     ranks, sample, numbers = np.unique(scramble(ends.ravel().view(np.uint64)).view(np.int64), True, True)
     roots, (a, b) = np.arange(len(ranks)), numbers.reshape(2, -1)
     while len(a):

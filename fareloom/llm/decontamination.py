@@ -82,11 +82,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
 
     ranked = F.struct("similarity", "score", (-F.col("start")).alias("earliness"), "start", "end")
     best = leaks.groupBy("row_key", "item_id").agg(F.max(ranked).alias("best"))
-    return best.select("row_key.doc_id", "item_id", "best.score", "best.similarity", "best.start", "best.end", "row_key")
+    found = [f"best.{name}" for name in ("score", "similarity", "start", "end")]
+    return best.select("row_key.doc_id", "item_id", *found, "row_key")
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """Per row: ``doc_id``, ``contaminated``, ``n_items``, and the closest of its ``find_leaks`` (similarity 0: none)."""
+    """Per row: ``doc_id``, ``contaminated``, ``n_items``, and the closest of its ``find_leaks``, if it has any."""
     ranked = F.struct("similarity", "score", "item_id", "start", "end")
     found = find_leaks(documents, benchmark, search).groupBy("row_key")
     found = found.agg(F.count("*").alias("n_items"), F.max(ranked).alias("closest"))
@@ -175,7 +176,7 @@ def _piece_seeds(batch: pa.RecordBatch, search: LeakSearch) -> dict:
 def _excerpts(
     texts: pa.Array, words: Words, owners: np.ndarray, firsts: np.ndarray, n_words: int
 ) -> tuple[np.ndarray, list[str]]:
-    """Where each excerpt starts in its text, and its characters: up to ``n_words`` from the word numbered ``firsts``."""
+    """Where each excerpt starts in its text, and its characters: up to ``n_words`` from word number ``firsts``."""
     firsts = words.offsets[owners] + firsts
     lasts = np.minimum(firsts + n_words, words.offsets[owners + 1]) - 1
     starts, ends = (each - words.text_starts[owners] for each in (words.starts[firsts], words.ends[lasts]))

@@ -31,6 +31,9 @@ _UNSEEN_SHARE = 0.01
 _MAX_EVIDENCE = 6.0
 _RULED_OUT = -1e4
 
+_COUNTS = "lang string, counts array<struct<feature: bigint, n: bigint>>"
+_LABELS = "doc_id bigint, lang_pred string, score double, spans array<struct<start: bigint, end: bigint, lang: string>>"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -61,8 +64,8 @@ def fit_languages(documents: DataFrame, max_cells: int = 2**22) -> LanguageModel
     ``max_cells`` numbers.
     """
     labelled = documents.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text())
-    counted = map_texts(labelled, _count_features, "lang string, counts array<struct<feature: bigint, n: bigint>>", _BATCH_BYTES)
-    counts = checkpoint(counted.select("lang", F.inline("counts")).groupBy("lang", "feature").agg(F.sum("n").alias("n")))
+    counted = map_texts(labelled, _count_features, _COUNTS, _BATCH_BYTES).select("lang", F.inline("counts"))
+    counts = checkpoint(counted.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
     n_languages = counts.select("lang").distinct().count()
     if n_languages * N_CLASSES > max_cells:
         raise ValueError(f"{n_languages} different values of lang don't fit a model of {max_cells} cells")
@@ -91,11 +94,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
     empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    schema = "doc_id bigint, lang_pred string, score double, spans array<struct<start: bigint, end: bigint, lang: string>>"
     # A batch holds one score for each of its words and each language.
     batch_bytes = 8 * _BATCH_BYTES // max(8, len(model.languages))
     texts = documents.select(document_id(), whole_text())
-    return map_texts(texts, lambda batch: _label(batch, shared.value, switch_penalty), schema, batch_bytes)
+    return map_texts(texts, lambda batch: _label(batch, shared.value, switch_penalty), _LABELS, batch_bytes)
 
 
 def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:

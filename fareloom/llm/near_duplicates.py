@@ -88,7 +88,7 @@ def _sketch(batch: pa.RecordBatch, resemblance: Resemblance) -> dict:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``bucket`` and ``node`` of all buckets with several nodes. A node's ``centrality`` counts whom it meets in them."""
+    """``bucket`` and ``node`` of all buckets with several nodes. ``centrality`` counts whom a node meets in them."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = lookup(members, members.groupBy("bucket").count().where("count > 1"), "bucket", "inner")
     return shared.select("bucket", "node", F.sum("count").over(Window.partitionBy("node")).alias("centrality"))

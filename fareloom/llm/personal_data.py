@@ -134,7 +134,8 @@ def _candidates(text: Column, kind: SpanKind) -> Column:
         def candidate(end: Column, at: Column) -> Column:
             before = F.lower(F.right(gaps[at], F.lit(_CONTEXT_CHARS)))
             after = F.lower(F.left(gaps[at + 1], F.lit(_CONTEXT_CHARS)))
-            return let(F.array(before, values[at], after), lambda seen: _candidate(kind, seen[0], seen[1], seen[2], end))
+            context = F.array(before, values[at], after)
+            return let(context, lambda seen: _candidate(kind, seen[0], seen[1], seen[2], end))
 
         advances = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
         return F.transform(running(advances), candidate)
@@ -194,7 +195,8 @@ def _redacted(text: Column, spans: Column) -> Column:
 
         def up_to(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reached, at - 1), F.lit(0))
-            return F.when(span.start >= done, F.concat(between(done, span.start), F.lit("["), F.upper(span.kind), F.lit("]")))
+            placeholder = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
+            return F.when(span.start >= done, F.concat(between(done, span.start), placeholder))
 
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), between(F.array_max(reached), F.length(text)))
 

@@ -21,7 +21,7 @@ _PARITY_WORDS = 16
 
 
 def possible_links(members: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Pairs ``a``, ``b`` of the stored ``members`` (``node``, ``component``, ``text``) that lie in different components.
+    """Pairs ``a``, ``b`` of ``members`` (``node``, ``component``, ``text``) that lie in different components.
 
     Every such pair that reaches the threshold is among them.
     """
@@ -33,7 +33,8 @@ def possible_links(members: DataFrame, resemblance: Resemblance) -> DataFrame:
     entries = checkpoint(_prefixes(members, resemblance))
     # The smaller set of a pair shares more of itself, so it has the first shared shingle within a shorter prefix.
     as_smaller = enough(F.col("rest"), 2 * F.col("size"))
-    tallies = entries.where(as_smaller).groupBy("shingle", "component").agg(F.count("*").alias("n"), F.min("size").alias("least"))
+    tallies = entries.where(as_smaller).groupBy("shingle", "component")
+    tallies = tallies.agg(F.count("*").alias("n"), F.min("size").alias("least"))
     main = F.max(F.struct("n", "component")).component.alias("main")
     entries = lookup(entries, tallies.groupBy("shingle").agg(main, F.min("least").alias("least")), "shingle", "inner")
     entries = checkpoint(entries.where(enough(F.col("rest"), F.col("size") + F.col("least"))))
@@ -63,7 +64,8 @@ def _prefixes(members: DataFrame, resemblance: Resemblance) -> DataFrame:
         sets = [each.view(np.int64) for each in shingle_sets(batch["text"], resemblance.shingle_words)]
         return {"node": batch["node"], "component": batch["component"], "set": sets, "parity": list(map(_parity, sets))}
 
-    sets = checkpoint(map_texts(members, describe, "node bigint, component bigint, set array<bigint>, parity array<bigint>"))
+    schema = "node bigint, component bigint, set array<bigint>, parity array<bigint>"
+    sets = checkpoint(map_texts(members, describe, schema))
     shingles = sets.select("node", F.explode("set").alias("shingle"))
     shared = lookup(shingles, shingles.groupBy("shingle").count().where("count > 1"), "shingle", "inner")
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")).cast("bigint")

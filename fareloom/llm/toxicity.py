@@ -132,7 +132,8 @@ def _distinct_examples(labelled: DataFrame) -> DataFrame:
         return {**dict(zip(batch.column_names, batch.columns)), "least": least}
 
     marked = map_texts(labelled, with_least_shingle, "doc_id bigint, text string, toxic int, least binary")
-    return marked.groupBy("least", "toxic").agg(F.min(F.struct("doc_id", "text")).alias("first")).select("first.*", "toxic")
+    first = F.min(F.struct("doc_id", "text")).alias("first")
+    return marked.groupBy("least", "toxic").agg(first).select("first.*", "toxic")
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +172,8 @@ def _select_terms(examples: DataFrame, min_terms: int, max_terms: int) -> np.nda
     cells = entropy_terms(toxic, n - toxic, n_toxic - toxic, n_all - n_toxic - n + toxic, n_all)
     statistic = 2 * (cells - entropy_terms(n, n_all - n, n_toxic, n_all - n_toxic))
     odds_ratio = (toxic + 0.5) * (n_all - n_toxic - n + toxic + 0.5) / (n - toxic + 0.5) / (n_toxic - toxic + 0.5)
-    tested = counted.where((toxic > 0) & (odds_ratio >= _MIN_ODDS_RATIO)).select("term", F.round(statistic, 6).alias("g"))
+    telling = counted.where((toxic > 0) & (odds_ratio >= _MIN_ODDS_RATIO))
+    tested = telling.select("term", F.round(statistic, 6).alias("g"))
     best = tested.orderBy(F.desc("g"), "term").limit(max_terms).toArrow()
     n_significant = np.count_nonzero(best["g"].to_numpy() >= 2 * math.log(counted.count() + 1))
     return best["term"].to_numpy()[: max(min_terms, n_significant)].view(np.uint64)

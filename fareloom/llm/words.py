@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, cached_property
 
 import numpy as np
@@ -102,7 +102,7 @@ def alphabetic(texts: pa.Array) -> Words:
     """The words of ``alphanumeric`` that are made of letters."""
     words = alphanumeric(texts)
     lettered = words.classes != DIGIT
-    return Words(words.symbols, words.text_starts, words.starts[lettered], words.ends[lettered], words.classes[lettered])
+    return replace(words, starts=words.starts[lettered], ends=words.ends[lettered], classes=words.classes[lettered])
 
 
 def _text_starts(texts: list[bytes] | list[str]) -> np.ndarray:

@@ -49,7 +49,8 @@ def test_exact_edited_and_partial_copies_are_found_and_placed(spark, like_a_clus
     }
     texts = {number: f"😀 {prose(number, 40 * number)} {copy} {prose(-number, 50)}" for number, copy in copies.items()}
     texts[9] = f"{prose('book', 30_000)} {ITEM}"
-    leaks = find_leaks(documents(spark, texts.items()), benchmark(spark, [(1, ITEM), (2, LONG_ITEM), (3, prose(99, 30))]))
+    items = benchmark(spark, [(1, ITEM), (2, LONG_ITEM), (3, prose(99, 30))])
+    leaks = find_leaks(documents(spark, texts.items()), items)
     found = {row["doc_id"]: row for row in rows_of(leaks)}
     assert {doc_id: row["item_id"] for doc_id, row in found.items()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 2, 9: 1}
     assert {doc_id for doc_id, row in found.items() if row["similarity"] == 1} == {1, 2, 6, 9}
@@ -64,7 +65,8 @@ def test_an_item_in_a_third_of_the_corpus_is_found_wherever_it_lies(spark, like_
 
 
 def test_odd_rows_on_both_sides(spark):
-    table = documents(spark, [(1, ITEM), (1, ITEM), (None, ITEM), (2, "say it very softly now"), (3, "yes"), *odd_rows()])
+    rows = [(1, ITEM), (1, ITEM), (None, ITEM), (2, "say it very softly now"), (3, "yes")]
+    table = documents(spark, rows + odd_rows())
     items = benchmark(spark, [(None, ITEM), (None, ITEM), (2, None), (3, ""), (4, "yes"), (5, "It very softly.")])
     kept = drop_contaminated(table, items)
     assert kept.columns == table.columns

@@ -36,14 +36,15 @@ def test_excess_is_shared_again_until_no_source_is_above_its_ceiling(spark, like
 
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     table = documents(spark, [(number, "one word more") for number in range(20_000)])
-    quality = F.when(F.col("doc_id") % 4 == 0, 3.0).when(F.col("doc_id") % 4 == 1, 1.0).when(F.col("doc_id") % 4 == 2, float("nan"))
-    drawn = Counter(doc_id % 4 for (doc_id,) in tuples_of(plan_mix(table, [1], quality, 0.03).where("copies = 1"), "doc_id"))
+    quality = F.lit([3.0, 1.0, float("nan"), None])[(F.col("doc_id") % 4).cast("int")]
+    taken = plan_mix(table, [1], quality, budget=0.03).where("copies = 1")
+    drawn = Counter(doc_id % 4 for (doc_id,) in tuples_of(taken, "doc_id"))
     assert drawn.total() == 600 and set(drawn) == {0, 1}
     assert drawn[0] / 600 == pytest.approx(0.75, abs=0.05)
 
 
 def test_odd_rows_are_repeated_as_planned_with_all_their_columns(spark):
-    rows = [*odd_rows(), *[(number, prose(number, 50), "en", ("news", None, "spam")[number % 3]) for number in range(30)]]
+    rows = odd_rows() + [(number, prose(number, 50), "en", ("news", None, "spam")[number % 3]) for number in range(30)]
     table = documents(spark, rows)
     plan = plan_mix(table, {"web": 1, "news": 1, None: 0.005}, budget=2.0)
     planned, mixed = rows_of(plan), apply_mix(table, plan)

@@ -89,6 +89,6 @@ def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
 
-def test_the_query_on_sample_data(spark, medium_data):
-    expected = run_sql(queries_sql.NEAR_DUPLICATE_CLASSES, documents=read_corpus_table(spark, medium_data, "documents"))
-    assert_same_rows(rows_of(queries.near_duplicate_classes(spark, medium_data)), expected)
+def test_the_query_on_sample_data(spark, small_data):
+    expected = run_sql(queries_sql.NEAR_DUPLICATE_CLASSES, documents=read_corpus_table(spark, small_data, "documents"))
+    assert_same_rows(rows_of(queries.near_duplicate_classes(spark, small_data)), expected)

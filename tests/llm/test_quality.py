@@ -28,7 +28,7 @@ def test_chi_square_quantiles():
 
 
 def test_counts_equal_the_plain_ones(spark):
-    draw, parts = random.Random(0), ["a", "b", "A", "ab", " ", " ", " ", "\n", "\r\n", "\x0b", "\u00a0", "😀", "#", "&&", "<"]
+    draw, parts = random.Random(0), [*"abA   \n\x0b 😀#<", "ab", "\r\n", "&&"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(80))) for _ in range(500)]
     texts += ["a a a", "a a a a", "a b c a b c", "x " * 50_000, *[row[1] for row in odd_rows()]]
     counted = count_text_features(documents(spark, enumerate(texts)))
@@ -39,7 +39,8 @@ def test_counts_equal_the_plain_ones(spark):
 
 def test_estimates_resist_a_large_cluster_of_outliers(spark, like_a_cluster):
     draw, covariance = np.random.default_rng(0), np.array([[1, 0.9], [0.9, 1]])
-    clean, tainted = draw.multivariate_normal([5, -5], covariance, 4000), draw.multivariate_normal([0, 0], covariance, 2000)
+    clean = draw.multivariate_normal([5, -5], covariance, 4000)
+    tainted = draw.multivariate_normal([0, 0], covariance, 2000)
     tainted[:600] = draw.normal([2.5, -2.5], 0.2, (600, 2))
     rows = [("clean", list(vector)) for vector in clean] + [("tainted", list(vector)) for vector in tainted]
     table = local_table(spark, rows, "stratum string, vector array<double>").repartition(3)
@@ -65,8 +66,8 @@ def test_what_is_an_outlier_depends_on_the_source(spark):
     rows = [(number, prose(number, 60 + number), "en", "web") for number in range(100)]
     rows += [(number, table_text(number), "en", None) for number in range(100, 160)]
     rows += [(200, table_text(200), "en", "web"), (201, prose(201, 100), "en", None), (202, prose(202, 100).upper())]
-    rows += [(203, table_text(203), "en", "tiny"), (204, prose(204, 100), "en", "tiny"), (205, prose(205, 50), None, None)]
-    rows += [(206, prose(206, 49)), (207, f"{prose(207, 40)} {prose(207, 40)}")]
+    rows += [(203, table_text(203), "en", "tiny"), (204, prose(204, 100), "en", "tiny")]
+    rows += [(205, prose(205, 50), None, None), (206, prose(206, 49)), (207, f"{prose(207, 40)} {prose(207, 40)}")]
     rows += [(number, table_text(0), "en", "web") for number in range(300, 500)]
     verdicts = rows_of(judge_quality(documents(spark, rows)))
     assert {row["doc_id"] for row in verdicts if row["base_failed"]} == {206, 207}

@@ -57,7 +57,8 @@ def test_deep_shallow_sorting_orders_strings_with_long_common_prefixes(changes):
 def test_equal_windows_have_equal_anchors(window):
     texts = [prose(1, 9000), "", prose(1, 40), "ab" * 300, "x" * window, "x" * (window - 1), prose(1, 9000)[777:]]
     anchors, found, n_served = find_anchors(pa.array(texts), window), {}, 0
-    for position, first, last, fingerprint in zip(anchors.positions, anchors.firsts, anchors.lasts, anchors.fingerprints):
+    runs = zip(anchors.positions, anchors.firsts, anchors.lasts, anchors.fingerprints)
+    for position, first, last, fingerprint in runs:
         for start in range(first, last + 1):
             anchor = (position - start, fingerprint)
             assert found.setdefault(anchors.data[start : start + window], anchor) == anchor
@@ -90,7 +91,7 @@ def test_repeats_at_the_threshold_within_and_across_documents(spark, like_a_clus
 @pytest.mark.parametrize("window", [9, 100])
 def test_crowded_anchors_are_salted_without_changing_the_result(spark, like_a_cluster, window):
     draw, notice = random.Random(window), prose("notice", 25)
-    rows = [(number, prose(number % 50, 20) + notice[: draw.randint(40, 170)] + prose(number % 7, 20)) for number in range(150)]
+    rows = [(n, prose(n % 50, 20) + notice[: draw.randint(40, 170)] + prose(n % 7, 20)) for n in range(150)]
     rows += [(200 + number, "".join(draw.choices(["a" * 30, "b", "\x00" * 20], k=40))) for number in range(30)]
     draw.shuffle(rows)
     assert removed_by_spark(spark, rows, window=window, group_size=4) == brute_force(rows, window)

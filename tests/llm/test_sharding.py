@@ -42,7 +42,8 @@ def test_overflow_goes_clockwise_when_one_text_holds_a_third_of_the_rows(spark,
 
 
 def test_one_more_shard_moves_few_rows(spark):
-    before, after = (tuples_of(assign_shards(documents(spark, ROWS), ring=Ring(n)), "doc_id", "shard") for n in (16, 17))
+    table = documents(spark, ROWS)
+    before, after = (tuples_of(assign_shards(table, ring=Ring(n)), "doc_id", "shard") for n in (16, 17))
     assert len(set(after) - set(before)) < 2 * len(ROWS) / 17
 
 

@@ -39,7 +39,8 @@ def corpus() -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark, corpus):
-    known = [(n, int(n % 4 == 0)) for n in range(300)] + [(0, 0), (None, 1), (301, None), (7777, 1), (9000, 0), (9006, 0)]
+    known = [(n, int(n % 4 == 0)) for n in range(300)]
+    known += [(0, 0), (None, 1), (301, None), (7777, 1), (9000, 0), (9006, 0)]
     return fit_toxicity(documents(spark, corpus + odd_rows()), labels(spark, known), min_terms=1)
 
 
