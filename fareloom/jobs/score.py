@@ -51,7 +51,8 @@ def score_uri_table(uris: DataFrame, trips: str, registry: str, output: str) ->
     models, store = Store(spark, registry), Store(spark, output)
     named = uris.select("model_uri").distinct().withColumn("run_id", run_named_by("model_uri"))
     reason = F.when(F.col("run_id").isNull(), "malformed").otherwise("no_saved_network")
-    unloaded = named.join(models.read("saved_models"), "run_id", "left_anti").select("model_uri", reason.alias("reason"))
+    missing = named.join(models.read("saved_models"), "run_id", "left_anti")
+    unloaded = missing.select("model_uri", reason.alias("reason"))
     predictions = _score_for_each(named, trips, models).select("model_uri", "trip_id", "run_id", "prediction")
     store.commit({"predictions": Replace(predictions), "unloaded_uris": Replace(unloaded)})
     return store.read("predictions")
@@ -68,7 +69,8 @@ def score_by_alias(spark: SparkSession, trips: str, registry: str, output: str,
     targets = with_run(current_aliases(models.read("alias_events"), alias), models.read("model_versions"))
     # The start of the name makes the folder easy to find, and the hash of all of it keeps models apart.
     readable = F.left(F.regexp_replace("model_name", r"[^\w.-]", "_"), F.lit(100))
-    scored = _score_for_each(targets.withColumn("model", F.concat_ws("-", readable, F.md5("model_name"))), trips, models)
+    folder = F.concat_ws("-", readable, F.md5("model_name"))
+    scored = _score_for_each(targets.withColumn("model", folder), trips, models)
     columns = ["model_name", "trip_id", "version", "run_id", "prediction"]
     store = Store(spark, output)
     store.commit({"predictions": Replace(scored.select(*columns, "model"), ["model"])})

@@ -121,7 +121,9 @@ def moments(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
     return moments_by(rows, columns, []).get(())
 
 
-def _centred_sums(rows: DataFrame, columns: Sequence[str], groups: Sequence[Column | str]) -> tuple[np.ndarray, DataFrame]:
+def _centred_sums(
+    rows: DataFrame, columns: Sequence[str], groups: Sequence[Column | str]
+) -> tuple[np.ndarray, DataFrame]:
     """The means of all rows, and per group: ``n``, the sums of the offsets from them, and those of their products.
 
     So many ``covar_pop`` states would overflow Spark's generated code. Plain sums don't, and lose no precision when
@@ -198,7 +200,7 @@ class AdditiveModel:
         """Least squares with an indicator per level; None without rows.
 
         Indicators are never materialised. Their moments follow from sums per level and counts per pair of levels,
-        to which Spark pools the sums of all combinations. Only as many rows are fetched as the model's matrix has cells.
+        to which Spark pools the sums of all combinations. At most a row for each cell of the model's matrix is fetched.
         """
         columns = [*roles.numeric, roles.label]
         levels = [F.col(name).cast("string") for name in roles.categorical]

@@ -52,7 +52,8 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
 
 def is_small(stored: DataFrame) -> bool:
     """Whether a stored table is within the small-table bounds. Spark measures it; no row is fetched."""
-    n_rows, n_bytes = stored.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(F.struct("*").cast("string"))))).first()
+    size = F.octet_length(F.struct("*").cast("string"))
+    n_rows, n_bytes = stored.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
     return n_rows <= SMALL_TABLE_ROWS and n_bytes <= SMALL_TABLE_BYTES
 
 

@@ -55,7 +55,8 @@ def check_signatures(model_signatures: DataFrame, rows: DataFrame, packed: str |
     else:
         fits = F.size(F.array_except("input_columns", F.lit(rows.columns))) == 0
     if misfit := model_signatures.where(~fits).first():
-        raise SignatureError(f"run {misfit.run_id} takes {misfit.input_columns}, or them packed as {misfit.element_type}")
+        expected = f"{misfit.input_columns}, by name or packed as {misfit.element_type}"
+        raise SignatureError(f"run {misfit.run_id} takes {expected}")
 
 
 def network_changes(spark: SparkSession, networks: Mapping[str, Network]) -> dict[str, Change]:

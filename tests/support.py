@@ -82,7 +82,8 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def final_plan(rows: DataFrame, mode: str = "simple") -> str:
     """The plan as Spark ran it. The formatted mode goes on to describe each step, the first plan's included."""
-    with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}), redirect_stdout(StringIO()) as out:
+    uncut = {"spark.sql.maxMetadataStringLength": "2000"}
+    with configured(rows.sparkSession, uncut), redirect_stdout(StringIO()) as out:
         rows.collect()
         rows.explain(mode)
     return out.getvalue() if mode == "formatted" else out.getvalue().split("== Initial Plan ==")[0]

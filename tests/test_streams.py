@@ -128,7 +128,8 @@ def test_a_batch_reads_only_the_id_ranges_it_touches_and_leaves_nothing_behind(s
     with monkeypatch.context() as patched, configured(spark, {"spark.sql.shuffle.partitions": "1"}):
         patched.setattr(Store, "read", counting)
         if table == "halves":
-            stream = errors.track_prediction_errors(spark, tmp_path / "trips", tmp_path / "quotes", output, ONE_BY_ONE, 10)
+            folders = (tmp_path / "trips", tmp_path / "quotes")
+            stream = errors.track_prediction_errors(spark, *folders, output, ONE_BY_ONE, 10)
         else:
             stream = ingest_arriving_files(spark, tmp_path / "files", output, ONE_BY_ONE, 10)
         stream.awaitTermination()
