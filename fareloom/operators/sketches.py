@@ -74,7 +74,9 @@ def frequent_points(rows: DataFrame, latitude: str, longitude: str, min_share: f
     points = located.select(latitude, longitude, F.xxhash64(latitude, longitude).alias("point"))
     n_kept, n_tracked = math.ceil(2 / min_share), math.ceil(10 / min_share)
     partial = _by_neighbours(points).agg(F.expr(f"approx_top_k_accumulate(point, {n_tracked})").alias("sketch"))
-    found = partial.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {n_kept}) as top"))
+    # Grouping by a constant keeps tasks without a sketch out of the merge, which can't take them.
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {n_kept})")
+    found = partial.groupBy(F.lit(True)).agg(top.alias("top"))
     candidates = checkpoint(found.select(F.explode("top.item").alias("point"), F.lit(True).alias("kept")))
     tagged = points.join(F.broadcast(candidates), "point", "left")
     # All other points fall into one group of nulls, which completes the total.
