@@ -3,7 +3,7 @@
 Every shard owns many virtual nodes on a ring, and a key belongs to the first node clockwise from its hash. No shard
 takes more than its capacity: keys that find it full go on clockwise to the next node whose shard has room.
 
-All keys of an *arc*, the stretch of ring before a node, take the same way round. So the overflow can be planned
+All keys of an *arc*, the stretch of ring before a node, take the same path. So the overflow can be planned
 from one count per arc, and a row needs only its rank on the ring to find its place in that plan.
 """
 
