@@ -134,7 +134,7 @@ def _centred_sums(
     offsets = rows.select(*groups, *[term - mean for term, mean in zip(terms, origin.tolist())]).toDF(*keys, *columns)
     summed = [*terms, *[a * b for a, b in combinations_with_replacement(terms, 2)]]
     sums = [F.sum(term).alias(f"sum_{index}") for index, term in enumerate(summed)]
-    return origin, offsets.groupBy(*keys).agg(F.count("*").alias("n"), *sums)
+    return origin, offsets.groupBy(*keys).agg(F.count("*").alias("n"), *sums).where("n > 0")
 
 
 def _split(row: Row, columns: Sequence[str]) -> list[np.ndarray]:
