@@ -27,11 +27,15 @@ from fareloom.llm.anchors import Anchors, anchor_length, find_anchors
 from fareloom.llm.batches import lists_of, map_groups, map_texts, offsets_of, ragged, run_starts
 from fareloom.llm.corpus import ROW_KEY_TYPE, row_key, whole_text
 from fareloom.llm.suffix_sort import suffix_array
+from fareloom.session import configured, materialize
 
 _PIECES = f"fingerprint bigint, n_salts int, row_key {ROW_KEY_TYPE}, first int, lead int, bytes binary"
 _RUNS = f"row_key {ROW_KEY_TYPE}, first int, last int, bytes binary"
 _RESULT = "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<start: bigint, end: bigint>>"
 
+# Counting anchors shuffles far more than its result holds. Spark would keep those files until it collects garbage.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def remove_repeats(documents: DataFrame, window: int = 100, group_size: int = 1_000) -> DataFrame:
     """Remove each UTF-8 byte that is covered by a string of ``window`` bytes which also starts earlier.
@@ -39,7 +43,7 @@ def remove_repeats(documents: DataFrame, window: int = 100, group_size: int = 1_
     Earlier means in a document with a smaller id, or earlier in the same one. Strings may overlap, never cross
     documents, and are judged on the input. About ``group_size`` pieces of one anchor are sorted together.
 
-    Returns, per row: ``doc_id``, ``n_bytes``, the ``kept`` bytes and the maximal ``removed`` byte ranges, end exclusive.
+    Returns, per row: ``doc_id``, ``n_bytes``, the ``kept`` bytes and the maximal ``removed`` ranges, end exclusive.
     A cut may fall inside a character; ``as_text`` mends that. A null text is empty, and texts shorter than a window
     stay whole. Rows equal in id and text are one document and get the same result. Null ids come last, and different
     texts under one id are ordered by their hash. An empty table gives no rows.
@@ -47,7 +51,9 @@ def remove_repeats(documents: DataFrame, window: int = 100, group_size: int = 1_
     if window < 8 or group_size < 1:
         raise ValueError("a window must have at least 8 bytes, and a group at least one piece")
     texts = documents.select(row_key(), whole_text()).withColumn("home", _home())
-    marked = texts.join(_repeated_anchors(texts, window, group_size), "home", "left")
+    with configured(documents.sparkSession, _FREE_SHUFFLE_FILES):
+        repeated = materialize(_repeated_anchors(texts, window, group_size), "repeated-anchors")
+    marked = texts.join(repeated, "home", "left")
 
     pieces = map_texts(marked, partial(_cut_pieces, window=window), _PIECES, 4 * 2**20)
     salted = pieces.withColumn("salt", F.pmod(F.hash("row_key", "first"), F.col("n_salts")))
