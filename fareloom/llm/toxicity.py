@@ -1,15 +1,16 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
 Texts are TF-IDF vectors over the *terms*, words and word stems, that the labels show to matter. Without that
-selection, a few insults would drown in a text's other words and its neighbours would merely share its topic. The
-nearest examples by exact cosine vote, closer ones with more weight, and a sigmoid fitted on leave-one-out votes turns
-the vote into a probability.
+selection, a few insults would drown in a text's other words and its neighbours would merely share its topic. One more
+term counts all words, so that a tirade and a passing mention point in different directions. The nearest examples by
+exact cosine vote, closer ones with more weight, and a sigmoid fitted on leave-one-out votes turns the vote into a
+probability.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, replace
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -17,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.batches import lists_of, map_texts, offsets_of
+from fareloom.llm.batches import lists_of, map_texts, offsets_of, ragged
 from fareloom.llm.block_max import BlockMaxIndex, SparseVectors
 from fareloom.llm.corpus import document_id, whole_text
 from fareloom.llm.expressions import total
 from fareloom.llm.logistic import fit_logistic, logit, sigmoid
 from fareloom.llm.minhash import shingle_sets
-from fareloom.llm.words import alphanumeric
+from fareloom.llm.words import Words, alphanumeric
 from fareloom.operators.sketches import uniform_sample
 from fareloom.schema import DEFAULT_SEED
 from fareloom.session import checkpoint, materialize
@@ -31,22 +32,37 @@ from fareloom.session import checkpoint, materialize
 # A vote weighs cosine / (distance + _NEAR), so that an identical example weighs much, but not infinitely much.
 _NEAR = 0.1
 
-# A word's first letters stand for all its inflections, in any language.
-_STEM_LETTERS = 4
+# A word's first letters stand for all its inflections, in any language. The labels decide which lengths matter.
+_STEM_LETTERS = range(4, 9)
 
 # A term has to make an example this many times likelier to be toxic.
 _MIN_ODDS_RATIO = 5
 
+# The G-test is not to be trusted for a term in fewer toxic examples.
+_MIN_TOXIC_EXAMPLES = 3
+
+# How many harmless terms may be expected to pass the test by chance.
+_CHANCE_TERMS = 0.25
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     hashes: np.ndarray
     idf: np.ndarray
 
+    @property
+    def n_terms(self) -> int:
+        return len(self.hashes) + 1
+
     def vectors(self, texts: pa.Array) -> SparseVectors:
-        """Unit vectors of (1 + ln tf) * idf."""
-        owners, terms, counts = _term_counts(texts, self.hashes)
-        weights = (1 + np.log(counts)) * self.idf[terms]
+        """Unit vectors of (1 + ln tf) * idf. A text with any of the terms also gets the last, which every word is."""
+        words = alphanumeric(texts)
+        owners, terms, counts = _term_counts(words, self.hashes)
+        marked = np.unique(owners)
+        ends = np.searchsorted(owners, marked, "right")
+        owners, terms = np.insert(owners, ends, marked), np.insert(terms, ends, len(self.hashes))
+        counts = np.insert(counts, ends, np.diff(words.offsets)[marked])
+        weights = (1 + np.log(counts)) * np.append(self.idf, 1)[terms]
         norms = np.sqrt(np.bincount(owners, weights**2))
         return SparseVectors(np.searchsorted(owners, np.arange(len(texts) + 1)), terms, weights / norms[owners])
 
@@ -83,7 +99,8 @@ def fit_toxicity(
     """Index the ``documents`` that ``labels`` (``doc_id``, ``toxic``) mark as 0 or 1.
 
     The model is broadcast, so it is bounded: at most ``max_examples`` labelled rows, drawn evenly by a hash of the id,
-    and at most ``max_terms`` terms. Inverse document frequencies are counted over all documents.
+    and at most ``max_terms`` terms. Where the labels are too few to prove any term, the best ``min_terms`` are taken.
+    Inverse document frequencies are counted over all documents.
 
     Null labels, null ids and labels without a document are ignored. An id is toxic if any of its labels says so.
     Equal texts with equal labels make one example, and so do most near copies, so that a page with many copies can't
@@ -136,53 +153,92 @@ def _distinct_examples(labelled: DataFrame) -> DataFrame:
     return marked.groupBy("least", "toxic").agg(first).select("first.*", "toxic")
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word, and of the stem of every longer word."""
-    words = alphanumeric(texts)
-    longer = np.flatnonzero(words.ends - words.starts > _STEM_LETTERS)
-    stems = replace(words, starts=words.starts[longer], ends=words.starts[longer] + _STEM_LETTERS)
-    return np.append(words.owners, words.owners[longer]), np.append(words.hashes, stems.hashes)
+def _spellings(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each word's spelling; and, ordered by spelling, its number and the hash of it and of each stem."""
+    spellings, distinct = pd.factorize(words.hashes)
+    sample = np.zeros(len(distinct), np.int64)
+    sample[spellings] = np.arange(len(spellings))
+    starts, lengths = words.starts[sample], (words.ends - words.starts)[sample]
+    spelling, place = ragged(1 + np.searchsorted(_STEM_LETTERS, lengths))
+    letters = np.where(place, np.take(_STEM_LETTERS, place - 1), lengths[spelling])
+    return spellings, spelling, replace(words, starts=starts[spelling], ends=starts[spelling] + letters).hashes
 
 
-def _term_counts(texts: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, term and count of every vocabulary term in every text, ordered by text and term."""
-    owners, found = _terms(texts)
+def _term_counts(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, term and count of each of these terms in every text, ordered by text and term."""
+    spellings, spelling, found = _spellings(words)
     terms = pd.Index(hashes).get_indexer(found)
-    pairs, counts = np.unique((owners[terms >= 0] << 32) + terms[terms >= 0], return_counts=True)
+    n_known = np.bincount(spelling[terms >= 0], minlength=len(spelling))
+    word, place = ragged(n_known[spellings])
+    occurring = terms[terms >= 0][offsets_of(n_known)[spellings[word]] + place]
+    pairs, counts = np.unique((words.owners[word] << 32) + occurring, return_counts=True)
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 def _select_terms(examples: DataFrame, min_terms: int, max_terms: int) -> np.ndarray:
-    """The terms far commoner in toxic examples, by more than a G-test puts down to chance among so many terms."""
+    """The terms far commoner in toxic examples, by more than a G-test puts down to chance among so many terms.
+
+    The insults of a small language don't stand out beside those of a large one. So the toxic examples that have none
+    of the terms so far are tested again on their own, until that brings no more.
+    """
+    harmless, unexplained = examples.where("toxic = 0"), examples.where("toxic = 1")
+    n_clean, n_toxic = examples.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
+    in_clean = checkpoint(_example_counts(harmless).toDF("term", "clean"))
+    toxic, clean = F.col("toxic"), F.col("clean")
+    odds_ratio = (toxic + 0.5) * (n_clean - clean + 0.5) / (clean + 0.5) / (n_toxic - toxic + 0.5)
+    # Rarer terms can't pass by chance, so they don't raise the bar (Tarone, 1990).
+    n_testable = in_clean.where(clean >= _MIN_TOXIC_EXAMPLES).count()
+    bar = NormalDist().inv_cdf(_CHANCE_TERMS / (n_testable + 1)) ** 2
+
+    chosen = np.empty(0, np.uint64)
+    while len(chosen) < max_terms and (n_unexplained := unexplained.count()):
+        counted = _example_counts(unexplained).toDF("term", "toxic").join(in_clean, "term", "left").fillna(0)
+        g = F.round(_g_statistic(toxic, n_unexplained, clean, n_clean), 6)
+        proven = ((g >= bar) & (toxic >= _MIN_TOXIC_EXAMPLES)).alias("proven")
+        tested = counted.where(odds_ratio >= _MIN_ODDS_RATIO).select("term", g.alias("g"), proven)
+        best = tested.orderBy(F.desc("proven"), F.desc("g"), "term").limit(max_terms - len(chosen)).toArrow()
+        terms, n_proven = best["term"].to_numpy().view(np.uint64), np.count_nonzero(best["proven"])
+        if not n_proven:
+            return chosen if len(chosen) else terms[:min_terms]
+        chosen = np.append(chosen, terms[:n_proven])
+        unexplained = checkpoint(_without_terms(unexplained, chosen))
+    return chosen
+
+
+def _example_counts(examples: DataFrame) -> DataFrame:
+    """Every ``term``, and the number ``n`` of examples that have it."""
 
     def count(batch: pa.RecordBatch) -> dict:
-        owners, found = _terms(batch["text"])
-        terms, hashes = pd.factorize(found.view(np.int64))
-        pairs = pd.unique((owners << 32) + terms)
-        terms, toxic = pairs & 0xFFFFFFFF, batch["toxic"].to_numpy()[pairs >> 32] == 1
-        return {"term": hashes, "n": np.bincount(terms), "toxic": np.bincount(terms[toxic], minlength=len(hashes))}
+        words = alphanumeric(batch["text"])
+        hashes = pd.unique(_spellings(words)[2])
+        return {"term": hashes.view(np.int64), "n": np.bincount(_term_counts(words, hashes)[1])}
+
+    return map_texts(examples, count, "term bigint, n bigint", 2**21).groupBy("term").agg(F.sum("n").alias("n"))
+
+
+def _g_statistic(toxic: Column, n_toxic: int, clean: Column, n_clean: int) -> Column:
+    """How unlikely it is by chance that a term is in ``toxic`` of ``n_toxic`` and ``clean`` of ``n_clean`` examples."""
 
     def entropy_terms(*counts: Column | int) -> Column:
         return total(F.zeroifnull(F.lit(each) * F.log(F.lit(each))) for each in counts)
 
-    counted = map_texts(examples, count, "term bigint, n bigint, toxic bigint", 4 * 2**20).groupBy("term")
-    counted = checkpoint(counted.agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")))
-    n_all, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    n, toxic = F.col("n"), F.col("toxic")
-    cells = entropy_terms(toxic, n - toxic, n_toxic - toxic, n_all - n_toxic - n + toxic, n_all)
-    statistic = 2 * (cells - entropy_terms(n, n_all - n, n_toxic, n_all - n_toxic))
-    odds_ratio = (toxic + 0.5) * (n_all - n_toxic - n + toxic + 0.5) / (n - toxic + 0.5) / (n_toxic - toxic + 0.5)
-    telling = counted.where((toxic > 0) & (odds_ratio >= _MIN_ODDS_RATIO))
-    tested = telling.select("term", F.round(statistic, 6).alias("g"))
-    best = tested.orderBy(F.desc("g"), "term").limit(max_terms).toArrow()
-    n_significant = np.count_nonzero(best["g"].to_numpy() >= 2 * math.log(counted.count() + 1))
-    return best["term"].to_numpy()[: max(min_terms, n_significant)].view(np.uint64)
+    n_all = n_toxic + n_clean
+    cells = entropy_terms(toxic, clean, n_toxic - toxic, n_clean - clean, n_all)
+    return 2 * (cells - entropy_terms(toxic + clean, n_all - toxic - clean, n_toxic, n_clean))
+
+
+def _without_terms(examples: DataFrame, hashes: np.ndarray) -> DataFrame:
+    def unmarked(batch: pa.RecordBatch) -> dict:
+        marked = _term_counts(alphanumeric(batch["text"]), hashes)[0]
+        return {"text": batch["text"].take(np.setdiff1d(np.arange(batch.num_rows), marked))}
+
+    return map_texts(examples, unmarked, "text string")
 
 
 def _inverse_document_frequencies(texts: DataFrame, hashes: np.ndarray) -> np.ndarray:
     def count(batch: pa.RecordBatch) -> dict:
         """One term beyond the vocabulary stands for all texts."""
-        frequencies = np.bincount(_term_counts(batch["text"], hashes)[1], minlength=len(hashes))
+        frequencies = np.bincount(_term_counts(alphanumeric(batch["text"]), hashes)[1], minlength=len(hashes))
         return {"term": np.arange(len(hashes) + 1), "n": np.append(frequencies, batch.num_rows)}
 
     counted = map_texts(texts, count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
@@ -206,7 +262,7 @@ def _index_examples(examples: DataFrame, vocabulary: Vocabulary, k: int) -> Toxi
     entries = table["entries"].combine_chunks()
     weights, terms = (field.to_numpy() for field in entries.flatten().flatten())
     vectors = SparseVectors(offsets_of(entries.value_lengths().to_numpy()), terms, weights)
-    index, background = BlockMaxIndex(vectors, len(vocabulary.hashes)), (blank.sum() + 0.5) / (len(blank) + 1)
+    index, background = BlockMaxIndex(vectors, vocabulary.n_terms), (blank.sum() + 0.5) / (len(blank) + 1)
     return ToxicityModel(vocabulary, index, table["doc_id"].to_numpy(), table["toxic"].to_numpy(), k, background)
 
 

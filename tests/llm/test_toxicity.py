@@ -73,11 +73,28 @@ def test_unlabelled_texts_are_scored_with_their_neighbours_as_evidence(spark, co
 
 
 def test_document_frequencies_cover_unlabelled_rows_too(corpus, model):
-    word_and_stem = model.vocabulary.vectors(pa.array(["GRULK!"])).terms
+    *word_and_stem, _ = model.vocabulary.vectors(pa.array(["GRULK!"])).terms
     n_all, n_with = len(corpus) + len(odd_rows()), sum("grulk" in text for _, text in corpus)
     assert model.vocabulary.idf[word_and_stem] == pytest.approx([1 + math.log((1 + n_all) / (1 + n_with))] * 2)
 
 
+def test_inflected_insults_of_a_small_language_are_learned_beside_a_large_one(spark, corpus):
+    inflected = [(500 + n, f"{prose(n, 60, 'wo gra shi un')} wograq{ending}") for n, ending in enumerate("aeio")]
+    harmless = [(600 + n, prose(-n, 60, "wo gra shi un")) for n in range(1, 21)]
+    known = [(n, int(n % 4 == 0)) for n in range(400)] + [(500, 1), (501, 1), (502, 1)]
+    known += [(doc_id, 0) for doc_id, _ in harmless[1:]]
+    fitted = fit_toxicity(documents(spark, corpus + inflected + harmless), labels(spark, known))
+    unseen = dict(tuples_of(score_toxicity(documents(spark, [inflected[3], harmless[0]]), fitted), "doc_id", "score"))
+    assert unseen[503] > 0.5 > unseen[601]
+
+
+def test_a_passing_mention_is_told_from_a_tirade(spark):
+    rows = [(n, f"{prose(n, 150)} {'grulk ' * {0: 6, 1: 6, 2: 1}.get(n % 10, 0)}") for n in range(330)]
+    fitted = fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n % 10 < 2)) for n in range(300)]))
+    scores = tuples_of(score_toxicity(documents(spark, rows[300:]), fitted), "doc_id", "score")
+    assert all((score >= 0.5) == (doc_id % 10 < 2) for doc_id, score in scores)
+
+
 def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark, model):
     rows = [*odd_rows(), (1, f"{prose('book', 50_000)} snarf")]
     found = rows_of(score_toxicity(documents(spark, rows), model))
