@@ -32,6 +32,9 @@ class LeakSearch:
     seed_words: int = 3
     piece_words: int = 64
 
+    seed_skip: int = 1
+    """A seed may pass over this many words, so a copy seeds although every third word was changed, dropped or added."""
+
     rare_passages: int = 100
     common_share: float = 0.25
     """A seed in more than ``rare_passages`` is dropped, if it is among this commonest share of its piece's seeds.
@@ -118,7 +121,7 @@ def _seed_hits(texts: DataFrame, seeds: DataFrame, search: LeakSearch) -> DataFr
 
     def scan(batch: pa.RecordBatch) -> dict:
         words = alphanumeric(batch["text"])
-        first, grams = words.grams(search.seed_words)
+        first, grams = words.grams(search.seed_words, search.seed_skip)
         grams = grams.view(np.int64)
         passed = np.flatnonzero((shared.value[(grams & (_FILTER_BITS - 1)) >> 6] >> (grams & 63)) & 1)
         owners = words.owners[first[passed]]
@@ -169,7 +172,7 @@ def _cut_pieces(batch: pa.RecordBatch, search: LeakSearch) -> dict:
 
 def _piece_seeds(batch: pa.RecordBatch, search: LeakSearch) -> dict:
     words = alphanumeric(batch["text"])
-    first, grams = words.grams(search.seed_words)
+    first, grams = words.grams(search.seed_words, search.seed_skip)
     return {"piece": batch["piece"].take(words.owners[first]), "seed": grams.view(np.int64)}
 
 

@@ -68,11 +68,18 @@ class Words:
         width = self.symbols.itemsize
         return hash_ranges(self.symbols.tobytes(), self.starts * width, self.ends * width)
 
-    def grams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the hash of every ``n`` consecutive words of one text."""
-        hashes = hash_windows(self.hashes, n)
-        first = np.flatnonzero(self.owners[: len(hashes)] == self.owners[n - 1 :])
-        return first, hashes[first]
+    def grams(self, n: int, max_skip: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the hash of every ``n`` words of one text that follow each other.
+
+        Up to ``max_skip`` words may be passed over before the last one. They leave no trace in the hash.
+        """
+        if n == 1:
+            return np.arange(len(self.starts)), self.hashes
+        leads, firsts, hashes = hash_windows(self.hashes, n - 1), [], []
+        for reach in range(n - 1, n + max_skip):
+            firsts.append(np.flatnonzero(self.owners[:-reach] == self.owners[reach:]))
+            hashes.append(leads[firsts[-1]] ^ self.hashes[firsts[-1] + reach])
+        return np.concatenate(firsts), np.concatenate(hashes)
 
 
 def blank_separated(texts: pa.Array) -> Words:

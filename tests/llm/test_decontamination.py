@@ -57,6 +57,28 @@ def test_exact_edited_and_partial_copies_are_found_and_placed(spark, like_a_clus
     assert all(texts[doc_id][found[doc_id]["start"] : found[doc_id]["end"]] == ITEM[:-1] for doc_id in (1, 9))
 
 
+@given(st.lists(st.lists(st.sampled_from("abc"), max_size=7), min_size=1, max_size=4))
+@settings(deadline=None)
+def test_seeds_are_equal_exactly_when_their_words_are(texts):
+    spelt = [(*text[at : at + 2], text[at + by]) for by in (2, 3) for text in texts for at in range(len(text) - by)]
+    _, hashes = alphanumeric(pa.array([" ".join(text) for text in texts])).grams(3, max_skip=1)
+    assert len(set(zip(spelt, hashes, strict=True))) == len(set(spelt)) == len(set(hashes))
+
+
+def test_copies_without_three_original_words_in_a_row_are_found(spark):
+    words = ITEM.split()
+    copies = {
+        1: edited(ITEM, range(2, 40, 3)),
+        2: " ".join(word for place, word in enumerate(words) if place % 3 != 2),
+        3: " ".join(f"{word} indeed" if place % 2 else word for place, word in enumerate(words)),
+        4: " ".join(sorted(words)),
+    }
+    table = documents(spark, [(n, f"{prose(n, 100 * n)} {copy} {prose(-n, 50)}") for n, copy in copies.items()])
+    items = benchmark(spark, [(1, ITEM)])
+    assert tuples_of(find_leaks(table, items), "doc_id") == [(1,), (2,), (3,)]
+    assert find_leaks(table, items, LeakSearch(seed_skip=0)).isEmpty()
+
+
 def test_an_item_in_a_third_of_the_corpus_is_found_wherever_it_lies(spark, like_a_cluster):
     phrase = " ".join(ITEM.split()[:5])
     rows = [(number, f"{prose(number, number)} {phrase if number % 3 else ITEM}") for number in range(420)]
