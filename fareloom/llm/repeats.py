@@ -27,12 +27,16 @@ from fareloom.llm.anchors import Anchors, anchor_length, find_anchors
 from fareloom.llm.batches import lists_of, map_groups, map_texts, offsets_of, ragged, run_starts
 from fareloom.llm.corpus import ROW_KEY_TYPE, row_key, whole_text
 from fareloom.llm.suffix_sort import suffix_array
-from fareloom.session import configured, materialize
+from fareloom.operators.keyed import lookup
+from fareloom.session import configured, materialize, scratch_tables
 
 _PIECES = f"fingerprint bigint, n_salts int, row_key {ROW_KEY_TYPE}, first int, lead int, bytes binary"
 _RUNS = f"row_key {ROW_KEY_TYPE}, first int, last int, bytes binary"
 _RESULT = "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<start: bigint, end: bigint>>"
 
+# The most documents of one batch whose ids may go to the task that counts their common anchor.
+_GATHERED_HOMES = 16
+
 # Counting anchors shuffles far more than its result holds. Spark would keep those files until it collects garbage.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -51,8 +55,9 @@ def remove_repeats(documents: DataFrame, window: int = 100, group_size: int = 1_
     if window < 8 or group_size < 1:
         raise ValueError("a window must have at least 8 bytes, and a group at least one piece")
     texts = documents.select(row_key(), whole_text()).withColumn("home", _home())
-    with configured(documents.sparkSession, _FREE_SHUFFLE_FILES):
-        repeated = materialize(_repeated_anchors(texts, window, group_size), "repeated-anchors")
+    with configured(documents.sparkSession, _FREE_SHUFFLE_FILES), scratch_tables(documents.sparkSession) as keep:
+        anchors = keep(_repeated_anchors(texts, window))
+        repeated = materialize(_by_home(anchors, group_size), "repeated-anchors")
     marked = texts.join(repeated, "home", "left")
 
     pieces = map_texts(marked, partial(_cut_pieces, window=window), _PIECES, 4 * 2**20)
@@ -73,8 +78,16 @@ def _home() -> Column:
     return F.coalesce("row_key.doc_id", "row_key.content")
 
 
-def _repeated_anchors(texts: DataFrame, window: int, group_size: int) -> DataFrame:
-    """For each ``home``, its anchors that occur more than once, and over how many salts each is to be spread."""
+def _is_crowd() -> Column:
+    return F.array_size("homes") > _GATHERED_HOMES
+
+
+def _repeated_anchors(texts: DataFrame, window: int) -> DataFrame:
+    """Each ``fingerprint`` that occurs more than once, with its count ``n`` and, batch by batch, its ``homes``.
+
+    A crowd of homes is set apart with its own count, and a row without homes stands in for it in the total. So the
+    documents that share a very common anchor never meet in one task.
+    """
 
     def count(batch: pa.RecordBatch) -> dict:
         """One row per fingerprint and batch, however often the batch has it."""
@@ -89,7 +102,17 @@ def _repeated_anchors(texts: DataFrame, window: int, group_size: int) -> DataFra
 
     schema = "fingerprint bigint, n bigint, homes array<bigint>"
     counted = map_texts(texts.select("home", "text"), count, schema, 8 * 2**20)
-    repeated = counted.withColumn("n", F.sum("n").over(Window.partitionBy("fingerprint"))).where("n > 1")
+    homes = F.col("homes")
+    with_stand_in = F.explode(F.when(_is_crowd(), F.array(homes, F.lit(None))).otherwise(F.array(homes)))
+    together = Window.partitionBy("fingerprint", F.when(_is_crowd(), homes[0]))
+    return counted.withColumn("homes", with_stand_in).withColumn("n", F.sum("n").over(together)).where("n > 1")
+
+
+def _by_home(anchors: DataFrame, group_size: int) -> DataFrame:
+    """For each ``home``, its ``repeated`` anchors, and over how many salts each is to be spread."""
+    totals = anchors.where(F.isnull("homes")).select("fingerprint", "n").distinct()
+    crowds = lookup(anchors.where(_is_crowd()).drop("n"), totals, "fingerprint", "inner")
+    repeated = anchors.where(~_is_crowd()).unionByName(crowds)
     salted = repeated.withColumn("n_salts", F.ceil(F.col("n") / group_size).cast("int"))
     by_home = salted.withColumn("home", F.explode("homes")).groupBy("home")
     return by_home.agg(F.collect_list(F.struct("fingerprint", "n_salts")).alias("repeated"))

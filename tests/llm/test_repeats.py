@@ -112,3 +112,10 @@ def test_the_query_on_sample_data(spark, small_data):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, kept, spans in brute_force(rows, 100)
     )
+
+
+def test_crowds_of_copies_in_several_batches_all_yield_to_a_lone_earlier_one(spark, like_a_cluster):
+    passage = prose("passage", 40)
+    lone, crowds = documents(spark, [(0, passage)], 1), documents(spark, [(n, passage) for n in range(1, 151)], 3)
+    found = remove_repeats(crowds.union(lone), group_size=100)
+    assert tuples_of(found, "doc_id", "kept") == [(n, b"" if n else passage.encode()) for n in range(151)]
