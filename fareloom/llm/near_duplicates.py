@@ -63,7 +63,10 @@ def find_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemb
 
 
 def drop_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """One row of each group of ``find_near_duplicates``, with all its columns. A repeated row stays only once."""
+    """One row of each group of ``find_near_duplicates``, with all its columns.
+
+    A repeated row stays only once. Of rows with one id and text, the one whose columns come first as text stays.
+    """
     verdicts = find_near_duplicates(documents, resemblance).groupBy("row_key", "kept").count()
     verdicts = checkpoint(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     single = repeat_rows(documents, row_key(), verdicts.withColumn("copies", F.lit(0)))
@@ -71,7 +74,8 @@ def drop_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemb
     if repeated.isEmpty():
         return single
     copies = documents.select(F.struct("*").alias("document"), row_key()).join(broadcast_if_few(repeated), "row_key")
-    return single.union(copies.dropDuplicates(["row_key"]).select("document.*"))
+    first = F.min_by("document", F.col("document").cast("string")).alias("document")
+    return single.union(copies.groupBy("row_key").agg(first).select("document.*"))
 
 
 def _sketch(batch: pa.RecordBatch, resemblance: Resemblance) -> dict:

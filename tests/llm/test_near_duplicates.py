@@ -85,6 +85,13 @@ def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
     assert [doc_id for (doc_id,) in tuples_of(kept, "doc_id")] == [None, None, 2, *range(9000, 9008), 9007]
 
 
+def test_which_of_two_rows_with_one_id_and_text_stays_does_not_depend_on_their_order(spark):
+    rows = [(1, prose(1, 30), "en", source) for source in ("books", "web")]
+    rows += [(2, prose(2, 30), "en", source) for source in ("web", "books")]
+    kept = drop_near_duplicates(documents(spark, rows, partitions=1))
+    assert tuples_of(kept, "doc_id", "source") == [(1, "books"), (2, "books")]
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
