@@ -55,6 +55,11 @@ def row_key(*others: str) -> Column:
     return F.struct(document_id(), content.alias("content")).alias("row_key")
 
 
+def repeated_row_salt() -> Column:
+    """A last sort key that lets a range cut through a crowd of equal rows. Their order can't show in any result."""
+    return F.spark_partition_id()
+
+
 def repeat_rows(documents: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
     """Each document as many times as ``decisions`` (one ``row_key`` and its ``copies`` a row) say, else once.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.hashing import seeded_hash
 from fareloom.functions.numeric import is_finite
-from fareloom.llm.corpus import repeat_rows, row_key, whole_text
+from fareloom.llm.corpus import repeat_rows, repeated_row_salt, row_key, whole_text
 from fareloom.llm.expressions import count_characters, count_words
 from fareloom.operators.keyed import broadcast_if_small
 from fareloom.operators.ordered import scan_groups, sort_groups, sum_before, with_rank
@@ -59,7 +59,8 @@ def plan_mix(
     sources = _weighted(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
     sources = broadcast_if_small(_with_targets(checkpoint(sources), budget, max_epochs))
 
-    drawn = sort_groups(sized.withColumn("key", _exponential_key(seed)), ["source"], ["key", "row_key"])
+    drawn = sized.withColumns({"key": _exponential_key(seed), "salt": repeated_row_salt()})
+    drawn = sort_groups(drawn, ["source"], ["key", "row_key", "salt"])
     drawn = scan_groups(drawn, ["source"], before=sum_before("size")).join(sources, "source")
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     remainder = F.col("target") - epochs * F.col("source_size")

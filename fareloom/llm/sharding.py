@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.numeric import as_column
+from fareloom.llm.corpus import repeated_row_salt
 from fareloom.operators.ordered import POSITION, SLICE, sort_groups
 from fareloom.sources.tables import local_table
 
@@ -93,13 +94,16 @@ class Ring:
 def assign_shards(rows: DataFrame, key: Column | str = "text", ring: Ring = Ring()) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in its shard, gapless from 0. Columns of these names are replaced.
 
-    Rows with equal keys, null being one, share a shard unless it fills up among them, and ``doc_id`` breaks their
-    tie. Their slots lie far apart, so a reader doesn't meet copies in a row. Every row gets a slot of its own,
-    repeated rows and those without an id too. An empty table gives no rows. Partitioning plays no part.
+    Rows with equal keys, null being one, share a shard unless it fills up among them. ``doc_id`` breaks their tie,
+    then a hash of all columns. Their slots lie far apart, so a reader doesn't meet copies in a row. Every row gets a
+    slot of its own, repeated rows and those without an id too. An empty table gives no rows. Partitioning plays no
+    part in the result.
     """
     kept = F.struct("*").alias("row")
     keyed = rows.select(kept, F.xxhash64(as_column(key)).alias("position"), F.col("doc_id").alias("tie"))
-    clockwise = sort_groups(keyed.withColumn("arc", ring.arc_of(F.col("position"))), ["arc"], ["position", "tie"])
+    content = F.xxhash64(F.col("row").cast("string"))
+    keyed = keyed.withColumns({"arc": ring.arc_of(F.col("position")), "content": content, "salt": repeated_row_salt()})
+    clockwise = sort_groups(keyed, ["arc"], ["position", "tie", "content", "salt"])
     # The plan has a row for each slice and node, and two for each shard, however many rows there are to place.
     planned = clockwise.join(F.broadcast(_plan_by_slice(clockwise, ring)), [SLICE, "arc"])
     placed = planned.where((F.col(POSITION) >= F.col("start")) & (F.col(POSITION) < F.col("end")))

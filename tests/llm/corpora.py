@@ -59,6 +59,12 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
     return table.withColumns({name: F.lit("extra") for name in CLASHING})
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that the busiest task of their last stage holds."""
+    sizes = rows.rdd.glom().map(len).collect()
+    return max(sizes) / sum(sizes)
+
+
 def run_sql(statement: str, **tables: DataFrame) -> list[dict]:
     with duckdb.connect() as connection:
         for name, table in tables.items():

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fareloom.llm import queries
 from fareloom.llm.mixing import apply_mix, plan_mix
-from tests.llm.corpora import WORD, documents, odd_rows, prose
+from tests.llm.corpora import WORD, documents, largest_task_share, odd_rows, prose
 from tests.support import rows_of, stored_rows, tuples_of
 
 
@@ -69,3 +69,9 @@ def test_the_query_on_sample_data_does_not_depend_on_partitioning(spark, medium_
     assert tuples_of(mix) == first and {row["doc_id"]: row["size"] for row in plan} == sizes
     assert sum(rows[0]["target"] for rows in by_source(plan).values()) == pytest.approx(sum(sizes.values()))
     assert_near_targets(plan)
+
+
+def test_a_crowd_of_repeated_rows_is_spread_over_tasks(spark, like_a_cluster):
+    plan = plan_mix(documents(spark, [(1, "four words in all")] * 1600, partitions=8), [1], budget=1.25)
+    assert tuples_of(plan, "copies") == [(1,)] * 1200 + [(2,)] * 400
+    assert largest_task_share(plan) < 0.3

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fareloom.llm import queries
 from fareloom.llm.sharding import Ring, assign_shards, write_shards
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, largest_task_share, odd_rows
 from tests.support import rows_of, stored_rows, tuples_of
 
 ROWS = [(number, f"text {number}") for number in range(3000)]
@@ -81,3 +81,15 @@ def test_the_query_on_sample_data_does_not_depend_on_partitioning(spark, medium_
     assert_even_and_gapless(tuples_of(placed, "shard", "slot"))
     sizes = {row["doc_id"]: len(row["text"].encode()) + 1 for row in stored_rows(medium_data, "documents")}
     assert {row["doc_id"]: row["size"] for row in rows_of(placed)} == sizes
+
+
+def test_rows_that_tie_in_key_and_id_are_placed_alike_in_any_order(spark):
+    rows = [(None, "the same text", "en", f"source {number}") for number in range(40)]
+    forward, backward = (assign_shards(documents(spark, each, partitions=1)) for each in (rows, rows[::-1]))
+    assert tuples_of(forward, "source", "shard", "slot") == tuples_of(backward, "source", "shard", "slot")
+
+
+def test_a_crowd_of_repeated_rows_is_spread_over_tasks(spark, like_a_cluster):
+    sharded = assign_shards(documents(spark, [(None, None)] * 1600, partitions=8))
+    assert tuples_of(sharded, "shard", "slot") == [(shard, slot) for shard in range(16) for slot in range(100)]
+    assert largest_task_share(sharded) < 0.3
