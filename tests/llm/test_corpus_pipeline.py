@@ -1,14 +1,27 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from fareloom.llm import robust
 from fareloom.llm.corpus import CORPUS_SCHEMAS
+from fareloom.operators import keyed
 from fareloom.session import materialize
 from fareloom.sources.tables import local_table
 from tests.llm.corpora import documents, edited, odd_rows, prose
 from tests.support import tuples_of
 
 
-def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def any_joins(request, monkeypatch):
+    """On a large corpus no list of decisions and no table of estimates is small enough to be broadcast."""
+    if request.param == "shuffled":
+        request.getfixturevalue("like_a_cluster")
+        for module in (keyed, robust):
+            monkeypatch.setattr(module, "SMALL_TABLE_ROWS", 0)
+
+
+def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, any_joins):
     item = prose("item", 30)
     local_table(spark, [(1, item)], CORPUS_SCHEMAS["benchmark"]).write.parquet(str(tmp_path / "benchmark.parquet"))
     rows = [(number, prose(number, 200), "en", "web" if number < 50 else "wiki") for number in range(60)]
