@@ -1,6 +1,6 @@
 """Benchmark decontamination by seed and extend.
 
-Documents are cut into overlapping passages, and long test items into overlapping pieces. Rare word n-grams, the
+Documents are cut into overlapping passages, and long test items into overlapping pieces. Word n-grams, the
 *seeds*, join passages to pieces. Smith-Waterman alignment then scores each such pair, so a copy is found although
 words were changed, dropped or added. Case and punctuation play no part.
 
@@ -36,10 +36,8 @@ class LeakSearch:
     """A seed may pass over this many words, so a copy seeds although every third word was changed, dropped or added."""
 
     rare_passages: int = 100
-    common_share: float = 0.25
-    """A seed in more than ``rare_passages`` is dropped, if it is among this commonest share of its piece's seeds.
-
-    The others stay however common they are, or an item that leaked a thousand times would hide itself.
+    """A seed in more passages is common: it meets the pieces once for all passages with the same common seeds.
+    This only saves work. Every seed counts, or a copy that leaked a thousand times would hide itself.
     """
 
     min_seeds: int = 2
@@ -75,9 +73,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     seeds = checkpoint(seeds.distinct())
     hits = materialize(_seed_hits(texts, seeds, search), "seed-hits")
 
-    shared = hits.join(broadcast_if_few(checkpoint(_rare_seeds(seeds, hits, search))), "seed")
-    shared = shared.groupBy("row_key", "passage", "piece", "needed").count()
-    candidates = checkpoint(shared.where(F.col("count") >= F.col("needed")).select("row_key", "passage", "piece"))
+    candidates = checkpoint(_candidates(seeds, hits, search))
     pairs = candidates.join(_passages(texts, candidates, search), ["row_key", "passage"])
     pairs = pairs.join(pieces.withColumnRenamed("text", "pattern"), "piece")
     schema = f"row_key {ROW_KEY_TYPE}, item_id bigint, score bigint, similarity double, start bigint, end bigint"
@@ -134,13 +130,32 @@ def _seed_hits(texts: DataFrame, seeds: DataFrame, search: LeakSearch) -> DataFr
     return map_texts(texts, scan, f"row_key {ROW_KEY_TYPE}, passage bigint, seed bigint")
 
 
-def _rare_seeds(seeds: DataFrame, hits: DataFrame, search: LeakSearch) -> DataFrame:
-    """``piece`` and ``seed`` without the seeds too common in the corpus, and the number ``needed`` for a candidate."""
-    piece = Window.partitionBy("piece")
-    counted = lookup(seeds, hits.groupBy("seed").count(), "seed").fillna({"count": 0})
-    commonest = F.cume_dist().over(piece.orderBy(F.desc("count"), "seed")) <= search.common_share
-    rare = counted.withColumn("common", commonest & (F.col("count") > search.rare_passages)).where("not common")
-    return rare.select("piece", "seed", F.least(F.count("*").over(piece), F.lit(search.min_seeds)).alias("needed"))
+def _candidates(seeds: DataFrame, hits: DataFrame, search: LeakSearch) -> DataFrame:
+    """Every ``row_key`` and ``passage`` with each ``piece`` that it shares enough seeds with, rare or common."""
+    needed = F.least(F.count("*").over(Window.partitionBy("piece")), F.lit(search.min_seeds))
+    spread = hits.groupBy("seed").agg((F.count("*") > search.rare_passages).alias("common"))
+    seeds = checkpoint(lookup(seeds.withColumn("needed", needed), spread, "seed", "inner"))
+    members, of_sets = _common_seed_sets(seeds.where("common"), hits)
+    enough = of_sets.where(F.col("n_common") >= F.col("needed")).select("seed_set", "piece")
+    by_common = members.join(broadcast_if_few(enough), "seed_set")
+
+    pair = ["row_key", "passage", "piece"]
+    shared = hits.join(broadcast_if_few(seeds.where("not common")), "seed")
+    shared = shared.groupBy(*pair, "needed").agg(F.size(F.collect_set("seed")).alias("n_rare"))
+    shared = shared.join(members, ["row_key", "passage"], "left").join(of_sets, ["seed_set", "piece", "needed"], "left")
+    lacking = F.col("needed") - F.zeroifnull("n_common")
+    return shared.where(lacking.between(1, F.col("n_rare"))).select(pair).union(by_common.select(pair))
+
+
+def _common_seed_sets(common: DataFrame, hits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``seed_set`` of each passage with common seeds, and the ``n_common`` that each set shares with a piece."""
+    common = broadcast_if_few(common)
+    held = hits.join(common, "seed", "left_semi").groupBy("row_key", "passage")
+    held = held.agg(F.sort_array(F.collect_set("seed")).alias("seeds"))
+    members = materialize(held.withColumn("seed_set", F.xxhash64("seeds")), "seed-sets")
+    sets = members.select("seed_set", "seeds").distinct().select("seed_set", F.explode("seeds").alias("seed"))
+    shared = sets.join(common, "seed").groupBy("seed_set", "piece", "needed").agg(F.count("*").alias("n_common"))
+    return members.drop("seeds"), materialize(shared, "shared-seeds")
 
 
 def _passages(texts: DataFrame, candidates: DataFrame, search: LeakSearch) -> DataFrame:

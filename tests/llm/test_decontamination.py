@@ -86,6 +86,23 @@ def test_an_item_in_a_third_of_the_corpus_is_found_wherever_it_lies(spark, like_
     assert tuples_of(flagged, "doc_id", "contaminated") == [(number, number % 3 == 0) for number in range(420)]
 
 
+def test_edited_and_partial_copies_are_found_however_common_they_are(spark, like_a_cluster):
+    # The items and their corrupted copies are made up for the test.
+    item = prose("quoted item", 59)
+    copies = [edited(ITEM, range(2, 40, 3)), " ".join(item.split()[20:34]), " ".join(item.split()[20:25])]
+    rows = [(n, f"{prose(n, n % 200)} {copies[n % 3]} {prose(-n - 1, 20)}") for n in range(1500)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [(0, ITEM), (1, item)]))
+    assert tuples_of(leaks, "doc_id", "item_id") == [(n, n % 3) for n in range(1500) if n % 3 < 2]
+
+
+def test_a_rare_and_a_common_seed_count_together(spark):
+    # This corrupted copy is made up for the test. Only its first three words and its last three make a seed.
+    item = prose("two seeds", 50)
+    copy = edited(item, [3, *range(4, 47, 2)])
+    rows = [(0, copy), *[(n, f"{prose(n, 20)} {' '.join(item.split()[:3])}") for n in range(1, 150)]]
+    assert tuples_of(find_leaks(documents(spark, rows), benchmark(spark, [(1, item)])), "doc_id") == [(0,)]
+
+
 def test_odd_rows_on_both_sides(spark):
     rows = [(1, ITEM), (1, ITEM), (None, ITEM), (2, "say it very softly now"), (3, "yes")]
     table = documents(spark, rows + odd_rows())
