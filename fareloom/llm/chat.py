@@ -31,7 +31,8 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_chars: int
     ``system``, which is no participant, are masked out.
 
     A dialogue is cut between turns into parts of about ``part_chars``, so that no row or task holds a huge one
-    whole. Part numbers rise from 0, and no turn is ever cut. A part has a view for everyone who speaks in it.
+    whole. Part numbers rise from 0, and no turn is ever cut. Every part has a view for every participant of the
+    dialogue, with no ``loss_spans`` where they are silent, so their parts in order add up to the whole dialogue.
 
     Repeated rows count once. Turns that tie are ordered by speaker, then by the MD5 of their text; those without a
     number come last. A null speaker is ``unknown``, a null text is empty, and null ids form one dialogue. Markers
@@ -41,13 +42,13 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_chars: int
     order = F.struct(F.isnull("turn").alias("last"), "turn", name.alias("speaker"), F.md5(whole_text()).alias("md5"))
     size = F.length(whole_text()) + F.length(name) + len(TURN_START + TURN_END)
     said = turns.select(F.struct("conv_id").alias("dialogue"), order.alias("order"), size.alias("size"), whole_text())
+    of_long = _turns_of_long_dialogues(said, part_chars)
     parts = (
-        said.join(broadcast_if_small(_later_parts(said, part_chars)), ["dialogue", "order"], "left")
+        said.join(broadcast_if_small(_later_parts(of_long, part_chars)), ["dialogue", "order"], "left")
         .groupBy("dialogue", F.zeroifnull("part").alias("part"))
         .agg(F.sort_array(F.collect_set(F.struct("order", "text"))).alias("turns"))
     )
-    participants = F.array_except("turns.order.speaker", F.lit([SYSTEM]))
-    views = parts.withColumn("assistant", F.explode(participants))
+    views = _for_each_participant(parts, of_long)
     views = views.withColumn("messages", F.transform("turns", lambda turn: _message(turn, F.col("assistant"))))
     rendered = F.transform("messages", lambda message: F.concat(message.header, message.body, F.lit("\n")))
     return views.select(
@@ -60,16 +61,29 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_chars: int
     )
 
 
-def _later_parts(said: DataFrame, part_chars: int) -> DataFrame:
-    """The ``part`` of every turn that starts beyond the first part. It is found from sizes, without moving text."""
+def _turns_of_long_dialogues(said: DataFrame, part_chars: int) -> DataFrame:
+    """The ``order`` and ``size`` of every turn of the dialogues that outgrow a part, sorted without moving text."""
     sizes = said.groupBy("dialogue").agg(F.sum("size").alias("size"))
     long = broadcast_if_small(sizes.where(F.col("size") > part_chars).select("dialogue"))
     of_long = said.join(long, "dialogue", "left_semi").select("dialogue", "order", "size").distinct()
-    placed = scan_groups(sort_groups(of_long, ["dialogue"], ["order"]), ["dialogue"], before=sum_before("size"))
+    return sort_groups(of_long, ["dialogue"], ["order"])
+
+
+def _later_parts(of_long: DataFrame, part_chars: int) -> DataFrame:
+    """The ``part`` of every turn that starts beyond the first part."""
+    placed = scan_groups(of_long, ["dialogue"], before=sum_before("size"))
     parts = placed.select("dialogue", "order", F.floor(F.col("before") / part_chars).alias("part"))
     return parts.where(F.col("part") > 0)
 
 
+def _for_each_participant(parts: DataFrame, of_long: DataFrame) -> DataFrame:
+    """Each part once for every ``assistant`` of its dialogue. The one part of a short dialogue names them all."""
+    speakers = of_long.select("dialogue", "order.speaker").distinct()
+    joined = parts.join(broadcast_if_small(speakers), "dialogue", "left")
+    names = F.when(F.isnull("speaker"), F.col("turns.order.speaker")).otherwise(F.array("speaker"))
+    return joined.withColumn("assistant", F.explode(F.array_except(names, F.lit([SYSTEM]))))
+
+
 def _message(turn: Column, assistant: Column) -> Column:
     speaker = turn.order.speaker
     named_user = F.concat(F.lit("user name="), F.regexp_replace(_defused(speaker), r"\R", " "))

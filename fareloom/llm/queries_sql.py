@@ -39,16 +39,16 @@ WITH said AS (
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     )
 ), views AS (
-    SELECT DISTINCT conv_id, part, speaker AS assistant FROM placed WHERE speaker <> 'system'
+    SELECT DISTINCT conv_id, speaker AS assistant FROM placed WHERE speaker <> 'system'
 ), messages AS (
-    SELECT views.*, place, speaker = assistant AS trained,
+    SELECT views.*, part, place, speaker = assistant AS trained,
         '<|im_start|>' || CASE speaker WHEN assistant THEN 'assistant' WHEN 'system' THEN 'system' ELSE
             'user name=' || regexp_replace(
                 replace(speaker, '<|im_', '< |im_'), '\r\n|[\n-\r\x{85}\x{2028}\x{2029}]', ' ', 'g'
             )
         END || chr(10) AS header,
         replace(text, '<|im_', '< |im_') || '<|im_end|>' AS body
-    FROM views JOIN placed ON views.conv_id IS NOT DISTINCT FROM placed.conv_id AND views.part = placed.part
+    FROM views JOIN placed ON views.conv_id IS NOT DISTINCT FROM placed.conv_id
 ), measured AS (
     SELECT *,
         sum(length(header) + length(body) + 1) OVER (PARTITION BY conv_id, part, assistant ORDER BY place) - 1 AS stop
@@ -56,7 +56,9 @@ WITH said AS (
 )
 SELECT conv_id, part, assistant, count(*)::INT AS n_turns,
     string_agg(header || body || chr(10), '' ORDER BY place) AS text,
-    list({'start': (stop - length(body))::INT, 'end': stop::INT} ORDER BY place) FILTER (trained) AS loss_spans
+    coalesce(
+        list({'start': (stop - length(body))::INT, 'end': stop::INT} ORDER BY place) FILTER (trained), []
+    ) AS loss_spans
 FROM measured
 GROUP BY conv_id, part, assistant
 """
