@@ -79,14 +79,15 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document, in 16 shards whose row counts are at most one apart."""
-    described = read_corpus_table(spark, data_dir, "documents").select(
+    return assign_shards(read_corpus_table(spark, data_dir, "documents"), F.xxhash64(whole_text())).select(
         "doc_id",
         (F.octet_length(whole_text()).cast("bigint") + 1).alias("size"),
         F.crc32(whole_text()).alias("text_crc32"),
         F.lit("rows").alias("law"),
-        F.xxhash64(whole_text()).alias("text_hash"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return assign_shards(described, "text_hash").drop("text_hash").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:

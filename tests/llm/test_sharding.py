@@ -1,5 +1,6 @@
 from bisect import bisect_left
 from collections import Counter
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,18 @@ def test_the_query_on_sample_data_does_not_depend_on_partitioning(spark, medium_
     assert {row["doc_id"]: row["size"] for row in rows_of(placed)} == sizes
 
 
+def test_the_query_describes_the_documents_that_come_out_of_sharding(spark, tmp_path, monkeypatch):
+    def shard_and_mark(rows, key):
+        assert rows.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+        return assign_shards(rows, key).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(queries, "assign_shards", shard_and_mark)
+    documents(spark, [(1, "é"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    placed = queries.document_shards(spark, str(tmp_path))
+    assert placed.columns == ["doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"]
+    assert tuples_of(placed, "doc_id", "size", "text_crc32") == [(1, 4, crc32("é!".encode())), (2, 1, 0)]
+
+
 def test_rows_that_tie_in_key_and_id_are_placed_alike_in_any_order(spark):
     rows = [(None, "the same text", "en", f"source {number}") for number in range(40)]
     forward, backward = (assign_shards(documents(spark, each, partitions=1)) for each in (rows, rows[::-1]))
