@@ -92,15 +92,15 @@ def fit_toxicity(
     labels: DataFrame,
     k: int = 10,
     max_examples: int = 20_000,
-    max_terms: int = 1_000,
+    max_terms: int | None = None,
     min_terms: int = 20,
     seed: int = DEFAULT_SEED,
 ) -> ToxicityModel:
     """Index the ``documents`` that ``labels`` (``doc_id``, ``toxic``) mark as 0 or 1.
 
-    The model is broadcast, so it is bounded: at most ``max_examples`` labelled rows, drawn evenly by a hash of the id,
-    and at most ``max_terms`` terms. Where the labels are too few to prove any term, the best ``min_terms`` are taken.
-    Inverse document frequencies are counted over all documents.
+    The model is broadcast, so it rests on at most ``max_examples`` labelled rows, drawn evenly by a hash of the id.
+    Every term that they prove is kept, unless the caller sets ``max_terms``. Where the labels are too few to prove any
+    term, the best ``min_terms`` are taken. Inverse document frequencies are counted over all documents.
 
     Null labels, null ids and labels without a document are ignored. An id is toxic if any of its labels says so.
     Equal texts with equal labels make one example, and so do most near copies, so that a page with many copies can't
@@ -175,7 +175,7 @@ def _term_counts(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _select_terms(examples: DataFrame, min_terms: int, max_terms: int) -> np.ndarray:
+def _select_terms(examples: DataFrame, min_terms: int, max_terms: int | None) -> np.ndarray:
     """The terms far commoner in toxic examples, by more than a G-test puts down to chance among so many terms.
 
     The insults of a small language don't stand out beside those of a large one. So the toxic examples that have none
@@ -191,20 +191,22 @@ def _select_terms(examples: DataFrame, min_terms: int, max_terms: int) -> np.nda
     bar = NormalDist().inv_cdf(_CHANCE_TERMS / (n_testable + 1)) ** 2
 
     chosen = np.empty(0, np.uint64)
-    while len(chosen) < max_terms and (n_unexplained := unexplained.count()):
+    while (max_terms is None or len(chosen) < max_terms) and (n_unexplained := unexplained.count()):
         counted = _example_counts(unexplained).toDF("term", "toxic").join(in_clean, "term", "left").fillna(0)
         g = F.round(_g_statistic(toxic, n_unexplained, clean, n_clean), 6)
-        proven = ((g >= bar) & (toxic >= _MIN_TOXIC_EXAMPLES)).alias("proven")
-        tested = counted.where(odds_ratio >= _MIN_ODDS_RATIO).select("term", g.alias("g"), proven)
-        best = tested.orderBy(F.desc("proven"), F.desc("g"), "term").limit(max_terms - len(chosen)).toArrow()
-        terms, n_proven = best["term"].to_numpy().view(np.uint64), np.count_nonzero(best["proven"])
-        if not n_proven:
-            return chosen if len(chosen) else terms[:min_terms]
-        chosen = np.append(chosen, terms[:n_proven])
+        ranked = counted.where(odds_ratio >= _MIN_ODDS_RATIO).orderBy(g.desc(), "term")
+        proven = _hashes_of(ranked.where((g >= bar) & (toxic >= _MIN_TOXIC_EXAMPLES)))
+        if not len(proven):
+            return chosen if len(chosen) else _hashes_of(ranked.limit(min_terms))[:max_terms]
+        chosen = np.append(chosen, proven)[:max_terms]
         unexplained = checkpoint(_without_terms(unexplained, chosen))
     return chosen
 
 
+def _hashes_of(terms: DataFrame) -> np.ndarray:
+    return terms.select("term").toArrow()["term"].to_numpy().view(np.uint64)
+
+
 def _example_counts(examples: DataFrame) -> DataFrame:
     """Every ``term``, and the number ``n`` of examples that have it."""
 

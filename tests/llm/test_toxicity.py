@@ -88,6 +88,17 @@ def test_inflected_insults_of_a_small_language_are_learned_beside_a_large_one(sp
     assert unseen[503] > 0.5 > unseen[601]
 
 
+def test_a_wide_vocabulary_is_learned_whole_and_leaves_room_for_a_small_language(spark):
+    # These insults are made up for the test. Each is six terms: itself and five stems.
+    insults = ["".join(random.Random(n).choices("cfghjqwxy", k=10)) for n in range(300)]
+    toxic = [" ".join(insults[n % 10 :: 10]) for n in range(300)] + ["фуфел"] * 3
+    rows = [(n, " ".join(f"{word} {prose((n, word), 3)}" for word in text.split())) for n, text in enumerate(toxic)]
+    rows += [(n, prose(n, 120)) for n in range(1000, 1300)]
+    fitted = fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n < 1000)) for n, _ in rows]))
+    scored = rows_of(score_toxicity(documents(spark, enumerate([*insults, "фуфел"])), fitted))
+    assert sum(bool(row["evidence"]) and row["score"] > 0.5 for row in scored) == 301
+
+
 def test_a_passing_mention_is_told_from_a_tirade(spark):
     rows = [(n, f"{prose(n, 150)} {'grulk ' * {0: 6, 1: 6, 2: 1}.get(n % 10, 0)}") for n in range(330)]
     fitted = fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n % 10 < 2)) for n in range(300)]))
